@@ -52,3 +52,31 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(current)
     return current
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per context).
+
+    Jobs that run NumPy code in tasks need it on every executor; the package
+    is zipped into the shared folder (or a fresh local folder when none is
+    set, as in a local session) and added with ``addPyFile``."""
+    sc = spark.sparkContext
+    ident = (id(sc), sc.applicationId)
+    if ident in _SHIPPED:
+        return
+    import shutil
+    import tempfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    try:
+        base = shared_dir(spark)
+    except RuntimeError:
+        base = tempfile.mkdtemp(prefix="lacuna-code-")
+    os.makedirs(base, exist_ok=True)
+    stem = os.path.join(base, f"lacuna-code-{sc.applicationId}")
+    archive = shutil.make_archive(stem, "zip", os.path.dirname(package_dir), os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(ident)
