@@ -62,7 +62,12 @@ def column_distinct_report(df: DataFrame, exclude: Sequence[str] = ()) -> DataFr
     names = [c for c in df.columns if c not in set(exclude)]
 
     def as_text(c: str) -> Column:
-        v = clean(col(c)) if types[c] in ("double", "float") else col(c)
+        if types[c] in ("double", "float"):
+            v = clean(col(c))
+            # -0.0 equals 0.0 but prints differently
+            v = F.when(v == F.lit(0.0), F.lit(0.0)).otherwise(v)
+        else:
+            v = col(c)
         return v.cast("string")
 
     long = df.select(

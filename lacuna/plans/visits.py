@@ -248,3 +248,235 @@ def missingness_profile(spark: SparkSession, root: str) -> DataFrame:
         .withColumn("missing_fraction", F.col("missing") / F.col("rows"))
     )
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states what the exact jobs above return; the tests compare the two.
+
+def _nn(x: str) -> str:
+    return f"(CASE WHEN (NOT isfinite({x}) AND abs({x}) <> 'inf'::DOUBLE) THEN NULL ELSE {x} END)"
+
+
+def _miss(x: str) -> str:
+    return f"({x} IS NULL OR (NOT isfinite({x}) AND abs({x}) <> 'inf'::DOUBLE))"
+
+
+def _bounds(kind: str) -> str:
+    return ", ".join(
+        f"(SELECT {kind}_lo FROM variables WHERE variable = '{f}') AS {f}_lo, "
+        f"(SELECT {kind}_hi FROM variables WHERE variable = '{f}') AS {f}_hi"
+        for f in FEATURES
+    )
+
+
+def _outside(f: str) -> str:
+    v = _nn(f"v.{f}")
+    return (
+        f"coalesce(({v} < b.{f}_lo AND b.{f}_lo IS NOT NULL AND NOT (NOT isfinite(b.{f}_lo) AND abs(b.{f}_lo) <> 'inf'::DOUBLE)) "
+        f"OR ({v} > b.{f}_hi AND b.{f}_hi IS NOT NULL AND NOT (NOT isfinite(b.{f}_hi) AND abs(b.{f}_hi) <> 'inf'::DOUBLE)), false)"
+    )
+
+
+def _mean(f: str) -> str:
+    return f"(SELECT avg({_nn(f)}) FROM visits)"
+
+
+def _unpivot(select_cell: str, source: str = "visits") -> str:
+    return " UNION ALL ".join(select_cell.format(f=f, nn=_nn(f), miss=_miss(f)) for f in FEATURES).replace("__SRC__", source)
+
+
+FLAG_OUTLIERS_SQL = (
+    f"SELECT v.visit_id, {', '.join(_outside(f) + f' AS {f}_outlier_flag' for f in FEATURES)} "
+    f"FROM visits v, (SELECT {_bounds('acceptable')}) b"
+)
+
+FILTER_INVALID_SQL = (
+    f"SELECT v.visit_id, v.patient_id, {', '.join('v.' + f for f in FEATURES)}, v.dementia "
+    f"FROM visits v, (SELECT {_bounds('acceptable')}) b "
+    f"WHERE NOT ({' OR '.join(_outside(f) for f in ('mmse', 'etiv', 'nwbv'))})"
+)
+
+NULL_OUT_OF_RANGE_SQL = (
+    f"SELECT v.visit_id, "
+    + ", ".join(f"CASE WHEN {_outside(f)} THEN NULL ELSE {_nn('v.' + f)} END AS {f}" for f in FEATURES)
+    + f" FROM visits v, (SELECT {_bounds('non_null')}) b"
+)
+
+REMOVE_NULLS_SQL = (
+    "SELECT visit_id, patient_id, mmse, dementia FROM visits WHERE dementia IS NOT NULL AND mmse IS NOT NULL AND NOT (NOT isfinite(mmse) AND abs(mmse) <> 'inf'::DOUBLE)"
+)
+
+_VISIT_COLUMNS = ["patient_id", "visit_ts", "site", "scanner", *FEATURES, "cdr", "dementia"]
+DROP_CONSTANT_COLUMNS_SQL = " UNION ALL ".join(
+    (
+        f"SELECT '{c}' AS column_name, CAST(count(DISTINCT {_nn(c)}) + max(CASE WHEN {_miss(c)} THEN 1 ELSE 0 END) AS BIGINT) AS distinct_values, "
+        f"count(DISTINCT {_nn(c)}) + max(CASE WHEN {_miss(c)} THEN 1 ELSE 0 END) >= 2 AS kept FROM visits"
+    )
+    if c in (*FEATURES, "cdr")
+    else (
+        f"SELECT '{c}' AS column_name, CAST(count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS distinct_values, "
+        f"count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) >= 2 AS kept FROM visits"
+    )
+    for c in _VISIT_COLUMNS
+)
+
+RECODE_VALUES_SQL = (
+    "SELECT patient_id, CASE WHEN sex IN (' Male', 'male', 'MALE', 'M') THEN 'Male' "
+    "WHEN sex IN ('female', 'F') THEN 'Female' WHEN sex = 'Unknown' THEN NULL ELSE sex END AS sex FROM patients"
+)
+
+BINARIZE_CATEGORY_SQL = (
+    "SELECT patient_id, CASE WHEN sex IS NULL THEN NULL WHEN sex IN ('Male', 'male', 'MALE', 'M') THEN 1.0 ELSE 0.0 END AS sex_male FROM patients"
+)
+
+RESTRICT_COHORT_SQL = (
+    "SELECT visit_id, patient_id, visit_ts FROM visits WHERE patient_id IN (SELECT patient_id FROM patients WHERE site = 'north')"
+)
+
+_LATEST_SIGNAL = (
+    "(SELECT visit_id, lower(trim(variable)) AS var, arg_max(signal, (assessed_ts, signal)) AS signal "
+    "FROM quality WHERE signal IS NOT NULL GROUP BY ALL)"
+)
+
+ATTACH_QUALITY_SQL = (
+    "SELECT v.visit_id, "
+    + ", ".join(f"max(CASE WHEN q.var = '{f}' THEN q.signal END) AS {f}_signal" for f in FEATURES)
+    + f" FROM visits v LEFT JOIN {_LATEST_SIGNAL} q ON v.visit_id = q.visit_id GROUP BY v.visit_id"
+)
+
+FLAG_MISSING_SQL = (
+    "SELECT visit_id, " + ", ".join(f"{_nn(f)} AS {f}" for f in FEATURES) + ", "
+    + ", ".join(f"{_miss(f)} AS {f}__missing" for f in FEATURES) + " FROM visits"
+)
+
+FLAG_AND_ZERO_FILL_SQL = (
+    "SELECT visit_id, " + ", ".join(f"CASE WHEN {_miss(f)} THEN 0.0 ELSE {f} END AS {f}" for f in FEATURES) + ", "
+    + ", ".join(f"{_miss(f)} AS {f}__missing" for f in FEATURES) + " FROM visits"
+)
+
+IMPUTE_MEAN_SQL = "SELECT visit_id, " + ", ".join(f"coalesce({_nn(f)}, {_mean(f)}) AS {f}" for f in FEATURES) + " FROM visits"
+
+
+def _spec_stat(f: str, where: str = "") -> str:
+    return (
+        f"(SELECT CASE (SELECT impute_mode FROM variables WHERE variable = '{f}') "
+        f"WHEN 'mean' THEN avg({_nn(f)}) WHEN 'median' THEN quantile_cont({_nn(f)}, 0.5) END FROM __SRC__ {where})"
+    )
+
+
+IMPUTE_BY_SPEC_SQL = (
+    "SELECT visit_id, " + ", ".join(f"coalesce({_nn(f)}, {_spec_stat(f).replace('__SRC__', 'visits')}) AS {f}" for f in FEATURES) + " FROM visits"
+)
+
+_MASKED = (
+    "(SELECT v.*, "
+    + ", ".join(f"({_miss('v.' + f)} OR coalesce(q.{f}_signal > 0.5, false)) AS {f}__m" for f in FEATURES)
+    + f" FROM visits v LEFT JOIN ({ATTACH_QUALITY_SQL}) q ON v.visit_id = q.visit_id)"
+)
+
+IMPUTE_MASKED_SQL = (
+    f"WITH m AS {_MASKED} SELECT visit_id, "
+    + ", ".join(
+        f"CASE WHEN {f}__m THEN (SELECT CASE (SELECT impute_mode FROM variables WHERE variable = '{f}') "
+        f"WHEN 'mean' THEN avg({f}) WHEN 'median' THEN quantile_cont({f}, 0.5) END FROM m WHERE NOT {f}__m) ELSE {_nn(f)} END AS {f}"
+        for f in FEATURES
+    )
+    + " FROM m"
+)
+
+HISTOGRAM_SQL = (
+    "WITH cells AS ("
+    + _unpivot("SELECT '{f}' AS variable, {nn} AS x FROM __SRC__")
+    + "), r AS (SELECT variable, CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo, "
+    "CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM cells WHERE x IS NOT NULL GROUP BY variable), "
+    "b AS (SELECT r.variable, CAST(i AS INTEGER) AS bin, r.lo + i * (r.hi - r.lo) / 10 AS lo, "
+    "CASE WHEN i < 9 THEN r.lo + (i + 1) * (r.hi - r.lo) / 10 ELSE r.hi END AS hi FROM r, range(10) t(i)), "
+    "c AS (SELECT cells.variable, CAST(least(floor((x - r.lo) * 10.0 / (r.hi - r.lo)), 9) AS INTEGER) AS bin, count(*) AS n "
+    "FROM cells JOIN r ON cells.variable = r.variable WHERE x IS NOT NULL GROUP BY ALL) "
+    "SELECT b.variable, b.bin, b.lo, b.hi, CAST(coalesce(c.n, 0) AS BIGINT) AS count FROM b LEFT JOIN c ON b.variable = c.variable AND b.bin = c.bin"
+)
+
+FIT_MEAN_STD_SQL = _unpivot(
+    "SELECT '{f}' AS variable, avg({nn}) AS offset, stddev_samp({nn}) AS scale, count({nn}) AS n FROM __SRC__"
+)
+
+FIT_MIN_MAX_SQL = _unpivot("SELECT '{f}' AS variable, min({nn}) AS offset, max({nn}) - min({nn}) AS scale FROM __SRC__")
+
+APPLY_SCALING_SQL = (
+    "SELECT visit_id, "
+    + ", ".join(
+        f"CASE WHEN {_miss(f)} THEN 0.0 ELSE ({f} - (SELECT avg({_nn(f)}) FROM visits)) / "
+        f"nullif((SELECT stddev_samp({_nn(f)}) FROM visits), 0) END AS {f}"
+        for f in FEATURES
+    )
+    + " FROM visits"
+)
+
+MISSINGNESS_PROFILE_SQL = (
+    "WITH c AS ("
+    + _unpivot("SELECT 'visits' AS table_name, '{f}' AS variable, {miss} AS m FROM __SRC__")
+    + " UNION ALL SELECT 'observations', upper(trim(code)), (value IS NULL OR (NOT isfinite(value) AND abs(value) <> 'inf'::DOUBLE)) FROM observations) "
+    "SELECT table_name, variable, count(*) AS rows, CAST(sum(CASE WHEN m THEN 1 ELSE 0 END) AS BIGINT) AS missing, "
+    "sum(CASE WHEN m THEN 1 ELSE 0 END) / count(*) AS missing_fraction FROM c GROUP BY ALL"
+)
+
+ONE_HOT_ENCODE_SQL = (
+    "SELECT visit_id, "
+    + ", ".join(f"CAST(coalesce(site = '{lv}', false) AS INTEGER) AS site_{lv}" for lv in ("central", "east", "north", "south", "west"))
+    + ", CAST(site IS NULL AS INTEGER) AS site_nan FROM visits"
+)
+
+ONE_HOT_WITH_FLAGS_SQL = (
+    "SELECT v.visit_id, l.level, CAST(coalesce(v.scanner = l.level, false) AS INTEGER) AS indicator, v.scanner IS NULL AS missing "
+    "FROM visits v, (SELECT DISTINCT scanner AS level FROM visits WHERE scanner IS NOT NULL) l"
+)
+
+ORDINAL_ENCODE_SQL = (
+    "SELECT v.visit_id, CAST(coalesce(l.code, -1) AS INTEGER) AS scanner_code FROM visits v LEFT JOIN "
+    "(SELECT scanner, row_number() OVER (ORDER BY scanner) - 1 AS code FROM (SELECT DISTINCT scanner FROM visits WHERE scanner IS NOT NULL)) l "
+    "ON v.scanner = l.scanner"
+)
+
+ASSEMBLE_FEATURES_SQL = (
+    f"WITH q AS ({ATTACH_QUALITY_SQL}), o AS ({ORDINAL_ENCODE_SQL}) "
+    "SELECT v.visit_id, [" + ", ".join(_nn("v." + f) for f in FEATURES) + "] AS numeric, "
+    "[CAST(o.scanner_code AS DOUBLE)] AS categorical, [" + ", ".join(f"q.{f}_signal" for f in FEATURES) + ", 1.0] AS signal, "
+    "CAST(v.dementia AS DOUBLE) AS label FROM visits v JOIN q ON v.visit_id = q.visit_id JOIN o ON v.visit_id = o.visit_id "
+    "WHERE v.dementia IS NOT NULL"
+)
+
+
+def _threshold(f: str, q: float, source: str = "visits") -> str:
+    return f"(SELECT quantile_cont({_nn(f)}, {q}) FROM {source})"
+
+
+CENSOR_QUANTILE_SQL = (
+    "SELECT visit_id, " + ", ".join(f"CASE WHEN {_nn(f)} > {_threshold(f, 0.75)} THEN NULL ELSE {_nn(f)} END AS {f}" for f in FEATURES) + " FROM visits"
+)
+
+QUANTILE_DAMAGE_SWEEP_SQL = " UNION ALL ".join(
+    f"SELECT CAST({q} AS DOUBLE) AS quantile, '{f}' AS variable, {_threshold(f, q)} AS threshold, count({_nn(f)}) AS present, "
+    f"count(CASE WHEN {_nn(f)} > {_threshold(f, q)} THEN 1 END) AS removed, "
+    f"(count({_nn(f)}) - count(CASE WHEN {_nn(f)} > {_threshold(f, q)} THEN 1 END)) / count({_nn(f)}) AS remaining_fraction FROM visits"
+    for q in (0.2, 0.4, 0.6, 0.8)
+    for f in FEATURES
+)
+
+MASK_QUANTILE_SQL = (
+    "WITH z AS (SELECT visit_id, "
+    + ", ".join(f"CASE WHEN {_miss(f)} THEN 0.0 ELSE {f} END AS {f}, {_miss(f)} AS {f}__missing" for f in FEATURES)
+    + " FROM visits) SELECT visit_id, "
+    + ", ".join(f"CASE WHEN {f} < (SELECT quantile_cont({f}, 0.2) FROM z) THEN 0.0 ELSE {f} END AS {f}" for f in FEATURES)
+    + ", "
+    + ", ".join(f"({f}__missing OR {f} < (SELECT quantile_cont({f}, 0.2) FROM z)) AS {f}__missing" for f in FEATURES)
+    + " FROM z"
+)
+
+MASK_FEATURES_SQL = (
+    "SELECT visit_id, "
+    + ", ".join(("0.0" if i < 2 else f"CASE WHEN {_miss(f)} THEN 0.0 ELSE {f} END") + f" AS {f}" for i, f in enumerate(FEATURES))
+    + ", "
+    + ", ".join(("true" if i < 2 else _miss(f)) + f" AS {f}__missing" for i, f in enumerate(FEATURES))
+    + " FROM visits"
+)
