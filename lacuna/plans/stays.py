@@ -79,3 +79,124 @@ def dose_totals_per_stay(spark: SparkSession, root: str) -> DataFrame:
 def current_observations(spark: SparkSession, root: str) -> DataFrame:
     """The deduplicated, normalised observation table (not written)."""
     return observations.current_observations(read_table(spark, root, "observations"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names) for
+# the jobs above; the tests compare the two.
+
+def _nan(x: str) -> str:
+    return f"(NOT isfinite({x}) AND abs({x}) <> 'inf'::DOUBLE)"
+
+
+def _minutes(start: str, end: str) -> str:
+    return f"CAST(trunc((epoch_us({end}) - epoch_us({start})) / 60000000.0) AS INTEGER)"
+
+
+INDEX_BY_MINUTE_SQL = (
+    f"SELECT obs_id, stay_id, code, minute, value FROM (SELECT o.obs_id, o.stay_id, o.code, {_minutes('a.admit_ts', 'o.charted_ts')} AS minute, "
+    f"o.value FROM observations o JOIN admissions a ON o.stay_id = a.stay_id WHERE o.value IS NOT NULL AND NOT {_nan('o.value')}) "
+    "WHERE minute >= 0"
+)
+
+EXPAND_MINUTE_GRID_SQL = (
+    f"SELECT stay_id, CAST(unnest(range(d)) AS INTEGER) AS minute FROM (SELECT stay_id, {_minutes('admit_ts', 'discharge_ts')} AS d "
+    "FROM admissions WHERE discharge_ts IS NOT NULL) WHERE d >= 1"
+)
+
+ASSEMBLE_SEQUENCES_SQL = (
+    "SELECT stay_id, count(*) AS n_rows, list({'minute': minute, 'code': code, 'value': value} ORDER BY minute, obs_id, value, code) "
+    f"AS sequence FROM ({INDEX_BY_MINUTE_SQL}) GROUP BY stay_id"
+)
+
+ASSEMBLE_VARIABLES_SQL = (
+    f"SELECT a.stay_id, o.obs_id, CASE WHEN {_nan('o.value')} THEN NULL ELSE o.value END AS value FROM admissions a LEFT JOIN "
+    "(SELECT * FROM observations WHERE upper(trim(code)) IN (SELECT upper(trim(unnest(codes))) FROM variables WHERE variable = 'lactate')) o "
+    "ON a.stay_id = o.stay_id"
+)
+
+_NUMBER = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'"
+
+
+def _number(x: str) -> str:
+    return f"CASE WHEN regexp_matches(trim({x}), {_NUMBER}) THEN CAST(trim({x}) AS DOUBLE) END"
+
+
+def _before(text: str, unit: str) -> str:
+    return _number(f"regexp_split_to_array(trim(split_part({text}, '{unit}', 1)), '\\s+')[-1]")
+
+
+_READINGS = "(SELECT DISTINCT ON (reading_id) * FROM readings)"
+
+STANDARDIZE_MEASUREMENTS_SQL = (
+    f"SELECT reading_id, patient_id, {_before('height_text', 'cm')} AS height_cm, {_before('weight_text', 'kg')} AS weight_kg, "
+    f"{_number('string_split(pressure_text, chr(47))[1]')} AS systolic, {_number('string_split(pressure_text, chr(47))[-1]')} AS diastolic "
+    f"FROM {_READINGS}"
+)
+
+_TAKEN = (
+    "CASE WHEN regexp_matches(taken_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN CAST(try_strptime(taken_date, '%Y-%m-%d') AS DATE) "
+    "WHEN regexp_matches(taken_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}') "
+    "THEN CAST(try_strptime(substr(taken_date, 1, 10), '%Y-%m-%d') AS DATE) "
+    "WHEN regexp_matches(taken_date, '^[0-9]{2}/[0-9]{2}/[0-9]{4}$') THEN CAST(try_strptime(taken_date, '%d/%m/%Y') AS DATE) END"
+)
+
+DERIVE_BODY_MEASURES_SQL = (
+    f"WITH m AS (SELECT r.reading_id, r.patient_id, r.sex_text, {_TAKEN} AS taken, s.height_cm, s.weight_kg FROM {_READINGS} r "
+    f"JOIN ({STANDARDIZE_MEASUREMENTS_SQL}) s ON r.reading_id = s.reading_id) "
+    "SELECT m.reading_id, date_diff('day', p.birth_date, m.taken) / 365.2425 AS age_years, "
+    "m.weight_kg / power(m.height_cm / 100.0, 2) AS bmi, "
+    "2.3 / 2.54 * (m.height_cm - 152.4) + CASE WHEN m.sex_text = 'Male' THEN 50.0 ELSE 45.5 END AS ideal_weight "
+    "FROM m LEFT JOIN patients p ON m.patient_id = p.patient_id"
+)
+
+
+def _pairs_values() -> str:
+    from lacuna.operators.measures import conversion_pairs
+
+    return ", ".join(f"('{a}', '{b}', {f!r})" for (a, b), f in conversion_pairs().items())
+
+
+_MASS = "('mg', 'g', 'mcg', 'ng', 'lbs')"
+_KNOWN = "('ml', 'cc', 'mcl', 'fl', '10 ml', 'mg', 'g', 'mcg', 'ng', 'lbs', 'u', 'iu', 'miu')"
+
+STANDARDIZE_DOSES_SQL = (
+    "WITH std AS (SELECT DISTINCT lower(unnest(codes)) AS drug, standard_unit FROM variables WHERE category = 'medication'), "
+    f"pairs(src, dst, f) AS (VALUES {_pairs_values()}), "
+    "d AS (SELECT d.dose_id, d.stay_id, lower(d.drug) AS drug, d.amount, d.unit, s.standard_unit, p.weight_kg, "
+    "string_split(lower(d.unit), '/') AS parts, (epoch_us(d.end_ts) - epoch_us(d.start_ts)) / 60000000.0 AS minutes "
+    "FROM doses d JOIN std s ON lower(d.drug) = s.drug LEFT JOIN patients p ON d.patient_id = p.patient_id), "
+    f"t AS (SELECT d.*, CASE WHEN parts[1] IN {_MASS} AND lower(standard_unit) = 'puffs' THEN 'mg' ELSE lower(standard_unit) END AS target FROM d) "
+    "SELECT t.dose_id, t.stay_id, t.drug, CASE WHEN t.unit IS NULL THEN NULL ELSE t.amount "
+    "* (CASE WHEN list_contains(t.parts, 'kg') THEN t.weight_kg ELSE 1.0 END) "
+    f"* (CASE WHEN t.parts[1] IN {_KNOWN} THEN pairs.f WHEN t.parts[1] IN ('pack', 'drop') THEN 0.0 ELSE 1.0 END) "
+    "* (CASE t.parts[-1] WHEN 'min' THEN t.minutes / 1.0 WHEN 'h' THEN t.minutes / 60.0 WHEN 'day' THEN t.minutes / 1440.0 "
+    "WHEN 'week' THEN t.minutes / 10080.0 ELSE 1.0 END) END AS amount_std, "
+    "t.standard_unit, CASE WHEN t.unit LIKE '%/%' THEN 1.0 ELSE 0.0 END AS periodic "
+    "FROM t LEFT JOIN pairs ON pairs.src = t.parts[1] AND pairs.dst = t.target"
+)
+
+DOSE_TOTALS_PER_STAY_SQL = (
+    "SELECT stay_id, drug, count(*) AS n_doses, sum(amount_std) AS total_std, any_value(standard_unit) AS standard_unit, "
+    f"count(CASE WHEN periodic = 1.0 THEN 1 END) AS periodic_doses FROM ({STANDARDIZE_DOSES_SQL}) GROUP BY ALL"
+)
+
+
+def _no_bound(b: str) -> str:
+    return f"({b} IS NULL OR {_nan(b)})"
+
+
+APPLY_VARIABLE_SPEC_SQL = (
+    "WITH spec AS (SELECT DISTINCT variable, upper(trim(unnest(codes))) AS code, category, acceptable_lo, acceptable_hi, "
+    "non_null_lo, non_null_hi, operations FROM variables WHERE source_table = 'observations'), "
+    "o AS (SELECT o.stay_id, o.obs_id, o.charted_ts, o.value, s.* EXCLUDE (code) FROM observations o JOIN spec s "
+    f"ON upper(trim(o.code)) = s.code WHERE o.stay_id IS NOT NULL AND o.value IS NOT NULL AND NOT {_nan('o.value')}), "
+    f"m AS (SELECT o.*, a.admit_ts, {_minutes('a.admit_ts', 'o.charted_ts')} AS m FROM o LEFT JOIN admissions a ON o.stay_id = a.stay_id), "
+    "k AS (SELECT *, CASE WHEN category = 'interop' THEN m END AS minute, "
+    "CASE WHEN list_contains(operations, 'log') THEN (CASE WHEN value > 0 THEN ln(value) END) ELSE value END AS v "
+    "FROM m WHERE category <> 'interop' OR (admit_ts IS NOT NULL AND m >= 0)) "
+    "SELECT stay_id, obs_id, variable, minute, "
+    f"CASE WHEN ({_no_bound('non_null_lo')} OR v >= non_null_lo) AND ({_no_bound('non_null_hi')} OR v <= non_null_hi) THEN v END AS value, "
+    f"coalesce((NOT {_no_bound('acceptable_lo')} AND v < acceptable_lo) OR (NOT {_no_bound('acceptable_hi')} AND v > acceptable_hi), false) "
+    "AS outlier_flag FROM k"
+)
