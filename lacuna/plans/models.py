@@ -144,3 +144,14 @@ def cross_validate(spark: SparkSession, root: str, n_splits: int = 3) -> DataFra
     return metrics.ranking_metrics(metrics.score_counts(logged, g), g).select(
         "split", F.col("n_rows").alias("n_validation"), "auroc", "average_precision"
     )
+
+
+def preprocess(spark: SparkSession, root: str) -> DataFrame:
+    """One stratified split of the labelled visits prepared with the flag
+    strategy: features scaled by training-row statistics (a missing cell
+    becomes the scaled zero), masks, scanner indicators with repeated
+    masks, the label and the split side."""
+    from lacuna.operators.prepare import preprocess as prepare
+
+    v = labelled_split(spark, root)
+    return prepare(v, "visit_id", FEATURES, ["scanner"], "dementia", "is_train", strategy="flag")

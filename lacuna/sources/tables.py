@@ -77,3 +77,51 @@ def load_table(spark: SparkSession, path: str, key: str | None = None) -> DataFr
     if lower.endswith(".json") or lower.endswith(".jsonl"):
         return spark.read.json(path)
     raise ValueError(f"no reader for {path!r}; use .parquet, .csv or .json")
+
+
+def ingest_labelled_csv(spark: SparkSession, path: str) -> tuple[DataFrame, dict]:
+    """A CSV whose first column is the key and last column the output.
+
+    Returns the rows (numeric columns as double, NaN read as null) and a
+    catalogue of variables: every column but the key and the last."""
+    from pyspark.sql import functions as F
+
+    df = spark.read.option("header", True).option("inferSchema", True).csv(path)
+    key, *variables, output = df.columns
+    exprs = {c: F.when(~F.isnan(F.col(c)), F.col(c)) for c, t in df.dtypes if t in ("double", "float")}
+    catalogue = {"key": key, "output": output, "variables": {v: {"name": v, "source": "csv"} for v in variables}}
+    return df.withColumns(exprs), catalogue
+
+
+def read_database(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    key: str,
+    columns: list[str],
+    properties: dict | None = None,
+    code_column: str | None = None,
+    codes: list[str] | None = None,
+    num_partitions: int = 1,
+    bounds: tuple[int, int] | None = None,
+) -> DataFrame:
+    """The key and chosen columns of a database table over JDBC.
+
+    With ``bounds`` the read is split into ``num_partitions`` ranges of the
+    (numeric) key; a code filter is pushed to the database as a predicate."""
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if bounds is not None:
+        reader = (
+            reader.option("partitionColumn", key)
+            .option("lowerBound", bounds[0])
+            .option("upperBound", bounds[1])
+            .option("numPartitions", num_partitions)
+        )
+    from pyspark.sql import functions as F
+
+    df = reader.load()
+    if code_column and codes is not None:
+        df = df.filter(F.col(code_column).isin(list(codes)))
+    return df.select(key, *[c for c in columns if c != key])
