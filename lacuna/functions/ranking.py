@@ -61,16 +61,22 @@ def _score_bucket(score: str):
 
 
 def descending_running_counts(
-    counts: DataFrame, group_cols: list[str], score: str, pos: str = "pos", neg: str = "neg"
+    counts: DataFrame, group_cols: list[str], score: str, pos: str = "pos", neg: str = "neg", cut: bool = True
 ) -> DataFrame:
     """Cumulative positives and negatives at or above each distinct score.
 
     ``counts`` holds one row per group and distinct score with the positive
     and negative weight at that score. Adds ``tp``, ``fp`` (sums over scores
-    >= this one) and the group totals ``P``, ``N``.
+    >= this one) and the group totals ``P``, ``N``. The bucketed counts feed
+    both the bucket offsets and the in-bucket window, so with ``cut`` they
+    are checkpointed once instead of being recomputed from the scan.
     """
     b = "__sb"
     with_b = counts.withColumn(b, _score_bucket(score))
+    if cut:
+        from lacuna.session import materialize
+
+        with_b = materialize(with_b)
     totals = with_b.groupBy(*group_cols, b).agg(F.sum(pos).alias("__bp"), F.sum(neg).alias("__bn"))
     higher = Window.partitionBy(*group_cols).orderBy(F.col(b).desc()).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*group_cols)

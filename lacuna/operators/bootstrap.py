@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lacuna.functions.keyed import uniform
 from lacuna.functions.ranking import rank_by_uniform
+from lacuna.session import materialize
 from lacuna.operators.metrics import ranking_metrics, score_counts
 
 
@@ -25,7 +26,7 @@ def resample_weights(rows: DataFrame, group_cols: Sequence[str], key: str, repli
     sizes = rows.groupBy(*g).agg(F.count(F.lit(1)).alias("__n"))
     n_total = sum(r["__n"] for r in sizes.collect())
     indexed = rank_by_uniform(rows.withColumn("__u", uniform(seed, "order", *[F.col(c) for c in g], F.col(key))), g, "__u", [key], n_total, "__idx")
-    indexed = indexed.join(sizes, g)
+    indexed = materialize(indexed.join(sizes, g))
     draws = indexed.select(
         *g, "__n", "__idx", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("bootstrap")
     ).select(
@@ -33,6 +34,7 @@ def resample_weights(rows: DataFrame, group_cols: Sequence[str], key: str, repli
         "bootstrap",
         F.floor(uniform(seed, "draw", *[F.col(c) for c in g], F.col("bootstrap"), F.col("__idx")) * F.col("__n")).cast("long").alias("__idx"),
     )
+    # Draws meet the indexed rows by key, then count per replicate and row.
     counts = draws.groupBy(*g, "bootstrap", "__idx").agg(F.count(F.lit(1)).alias("w"))
     return counts.join(indexed.drop("__u", "__n"), [*g, "__idx"])
 

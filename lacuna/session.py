@@ -80,3 +80,15 @@ def ship_package(spark: SparkSession) -> None:
     archive = shutil.make_archive(stem, "zip", os.path.dirname(package_dir), os.path.basename(package_dir))
     sc.addPyFile(archive)
     _SHIPPED.add(ident)
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate feeds several branches of a plan (which
+    would otherwise recompute it from the scan) or is costly to rebuild
+    after an executor loss."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)
