@@ -49,12 +49,11 @@ def spec_statistics(
         *[F.when(~masked[f], clean(col(f))).alias(f) if f in masked else clean(col(f)).alias(f) for f in means + meds]
     )
     out: dict[str, float | None] = {f: None for f in features}
-    if means or meds:
-        aggs = [F.avg(col(f)).alias(f) for f in means] + [
-            F.percentile(col(f), F.lit(0.5)).alias(f) for f in meds
-        ]
-        row = view.agg(*aggs).first()
-        out.update({f: row[f] for f in means + meds})
+    if means:
+        row = view.agg(*[F.avg(col(f)).alias(f) for f in means]).first()
+        out.update({f: row[f] for f in means})
+    if meds:
+        out.update({f: v[0] for f, v in quantiles(view, meds, [0.5]).items()})
     return out
 
 

@@ -184,3 +184,26 @@ def test_keyed_uniform_matches_its_definition(spark):
     xs = spark.range(0, 20000).select(uniform(3, "t", F.col("id")).alias("u"))
     r = xs.agg(F.avg("u"), F.min("u"), F.max("u")).first()
     assert abs(r[0] - 0.5) < 0.01 and r[1] >= 0.0 and r[2] < 1.0
+
+
+def test_distributed_selection_equals_exact_percentile(spark, monkeypatch):
+    import numpy as np
+
+    from lacuna.functions import stats
+    from lacuna.functions.columns import clean as nan_to_null
+
+    # Made-up values: many distinct, a large tie, a long tail, a null and a NaN.
+    rng = np.random.default_rng(0)
+    vals = np.concatenate([rng.normal(size=4000), np.full(600, 2.5), rng.exponential(size=1000) * 1e6])
+    rows = [(float(v), float(round(v, 1))) for v in vals] + [(None, None), (float("nan"), 1.0)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    monkeypatch.setattr(stats, "LEAF_DISTINCT", 50)
+    monkeypatch.setattr(stats, "SELECTION_BUCKETS", 16)
+    qs = [0.0, 0.1, 0.5, 0.75, 0.999, 1.0]
+    got = stats.selected_quantiles(df, ["a", "b"], qs)
+    ref = df.agg(*[F.percentile(nan_to_null(F.col(c)), qs).alias(c) for c in ["a", "b"]]).first()
+    for c in ["a", "b"]:
+        assert np.allclose(got[c], ref[c], rtol=1e-12, atol=0)
+    monkeypatch.setattr(stats, "MAX_MAP_DISTINCT", 10)
+    routed = stats.quantiles(df, ["a"], [0.5])
+    assert math.isclose(routed["a"][0], ref["a"][2])
