@@ -43,15 +43,16 @@ def score_counts(
     )
 
 
-def curve_points(counts: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    return descending_running_counts(counts, list(group_cols), "score")
+def curve_points(counts: DataFrame, group_cols: Sequence[str], cut: bool = True) -> DataFrame:
+    return descending_running_counts(counts, list(group_cols), "score", cut=cut)
 
 
-def ranking_metrics(counts: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+def ranking_metrics(counts: DataFrame, group_cols: Sequence[str], cut: bool = True) -> DataFrame:
     """Per group: n_rows, AUROC (ties count half) and average precision
     (step-wise: sum of recall steps times precision). A group without both
-    classes gets a null AUROC; without positives a null average precision."""
-    pts = curve_points(counts, group_cols)
+    classes gets a null AUROC; without positives a null average precision.
+    ``cut=False`` skips the checkpoint, for small inputs that are cached."""
+    pts = curve_points(counts, group_cols, cut)
     return pts.groupBy(*group_cols).agg(
         (F.first("P") + F.first("N")).cast("long").alias("n_rows"),
         F.try_divide(
