@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lacuna.functions.columns import clean, col, is_missing, lit_double, missing_name
+from lacuna.functions.columns import any_of, clean, col, is_missing, lit_double, missing_name
 from lacuna.functions.stats import moments
 from lacuna.operators.encoding import indicator_names, vocabulary
 from lacuna.operators.missing import spec_statistics
@@ -89,3 +89,48 @@ def select_split(df: DataFrame, side: str = "training", train_col: str = "is_tra
     rows = df.filter(col(train_col) if side == "training" else ~col(train_col))
     size = rows.select(col(entity)).distinct().count() if entity else rows.count()
     return rows, size
+
+
+def degrade_validation(
+    prepared: DataFrame,
+    key: str,
+    numeric: Sequence[str],
+    random_p: float | None = None,
+    quantile: float | None = None,
+    n_features: int | None = None,
+    seed: int = 0,
+) -> DataFrame:
+    """Damage the validation rows of a prepared table, in this order:
+    random removal with probability ``random_p``, masking of cells below
+    the ``quantile`` of the validation rows (fill values included), and
+    masking of the first ``n_features`` features. Masked cells become 0.0
+    and their masks are OR-ed with the existing ones; training rows are
+    untouched. Validation rows with every feature masked by the random
+    step are dropped."""
+    from lacuna.operators import degrade
+
+    train = prepared.filter(F.col("is_train"))
+    valid = prepared.filter(~F.col("is_train"))
+    old = {f: f"__was_{f}" for f in numeric}
+    valid = valid.withColumns({old[f]: col(missing_name(f)) for f in numeric})
+    if random_p is not None:
+        drawn = degrade.drawn_columns(valid, key, numeric, random_p, seed)
+        valid = valid.withColumns(
+            {**{f: F.when(drawn[f], F.lit(0.0)).otherwise(col(f)) for f in numeric},
+             **{missing_name(f): col(missing_name(f)) | drawn[f] for f in numeric}}
+        )
+        valid = valid.filter(any_of(~col(missing_name(f)) for f in numeric))
+    if quantile is not None:
+        from lacuna.functions.stats import quantiles
+
+        thr = {f: v[0] for f, v in quantiles(valid, numeric, [quantile]).items()}
+        hits = {f: F.coalesce(col(f) < lit_double(thr[f]), F.lit(False)) for f in numeric}
+        valid = valid.withColumns(
+            {**{f: F.when(hits[f], F.lit(0.0)).otherwise(col(f)) for f in numeric},
+             **{missing_name(f): col(missing_name(f)) | hits[f] for f in numeric}}
+        )
+    if n_features:
+        first = list(numeric)[:n_features]
+        valid = valid.withColumns({**{f: F.lit(0.0) for f in first}, **{missing_name(f): F.lit(True) for f in first}})
+    valid = valid.withColumns({missing_name(f): col(missing_name(f)) | col(old[f]) for f in numeric}).drop(*old.values())
+    return train.unionByName(valid)

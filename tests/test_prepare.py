@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from lacuna.operators.prepare import preprocess, select_split
+from lacuna.operators.prepare import degrade_validation, preprocess, select_split
 from lacuna.operators.spec import VariableSpec
 from lacuna.sources.tables import ingest_labelled_csv
 from tests.compare import assert_rows
@@ -54,3 +54,24 @@ def test_labelled_csv_round_trip(spark, data_dir, scratch):
     assert cat["key"] == "visit_id" and cat["output"] == "dementia" and list(cat["variables"]) == ["age", "mmse", "nwbv"]
     clean = v.withColumn("nwbv", F.when(~F.isnan("nwbv"), F.col("nwbv")))
     assert_rows(back.select(*v.columns), [tuple(r) for r in clean.collect()])
+
+
+def test_validation_damage_keeps_training_rows_and_old_masks(spark):
+    prepared = preprocess(_rows(spark), "id", ["x"], [], "y", "t", strategy="flag")
+    out = degrade_validation(prepared, "id", ["x"], n_features=1)
+    got = {r["id"]: r for r in out.collect()}
+    assert got[5]["x"] == 0.0 and got[5]["x__missing"]
+    assert got[1]["x"] == -1.0 and not got[1]["x__missing"] and got[4]["x__missing"]
+    kept = degrade_validation(prepared, "id", ["x"], random_p=0.0)
+    assert kept.count() == 5
+
+
+def test_rate_schedules():
+    from lacuna.operators.modulated import FitConfig
+
+    assert FitConfig(rate=1.0, schedule="step", schedule_args={"step": 2, "gamma": 0.5}).rate_at(5, []) == 0.25
+    assert FitConfig(rate=1.0, schedule="multi_step", schedule_args={"milestones": [1, 3]}).rate_at(3, []) == 0.1 ** 2
+    assert math.isclose(FitConfig(rate=1.0, rounds=4, schedule="cosine").rate_at(2, []), 0.5)
+    assert FitConfig(rate=1.0, schedule="lambda", schedule_args={"fn": lambda k: 1 / (k + 1)}).rate_at(3, []) == 0.25
+    plateau = FitConfig(rate=1.0, schedule="plateau", schedule_args={"patience": 1, "gamma": 0.5})
+    assert plateau.rate_at(4, [0.7, 0.6, 0.6, 0.5]) == 0.5
