@@ -55,7 +55,10 @@ def fit_random_forest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_gradient_boosting(spark: SparkSession, root: str) -> DataFrame:
-    return _fit_and_predict(spark, root, "gradient_boosting", complete_only=True, trees=100, depth=3)
+    # A small rate, leaf size and row subsampling keep 100 trees from overfitting few complete rows.
+    return _fit_and_predict(
+        spark, root, "gradient_boosting", complete_only=True, trees=100, depth=3, rate=0.05, min_instances=10, subsample=0.8
+    )
 
 
 def fit_boosting_with_nulls(spark: SparkSession, root: str) -> DataFrame:
