@@ -9,8 +9,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 LOG_COLUMNS = ["run_id", "model", "split", "epoch", "visit_id", "prediction", "target", "log_probs", "logged_ts"]
+LOG_KEY = ["model", "split", "epoch", "visit_id"]
+PARTITIONS = ["model", "split", "epoch"]
+# Declared on read so that partition values keep their types (a model named
+# like a number stays a string).
+LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.StringType()),
+        T.StructField("visit_id", T.LongType()),
+        T.StructField("prediction", T.DoubleType()),
+        T.StructField("target", T.DoubleType()),
+        T.StructField("log_probs", T.ArrayType(T.DoubleType())),
+        T.StructField("logged_ts", T.TimestampType()),
+        T.StructField("model", T.StringType()),
+        T.StructField("split", T.IntegerType()),
+        T.StructField("epoch", T.IntegerType()),
+    ]
+)
 
 
 def log_predictions(preds: DataFrame, path: str, run_id: str, model: str, split: int, epoch: int) -> None:
@@ -24,18 +42,24 @@ def log_predictions(preds: DataFrame, path: str, run_id: str, model: str, split:
     }
     if "log_probs" not in preds.columns:
         cols["log_probs"] = F.lit(None).cast("array<double>")
-    out = preds.withColumns(cols).select(*LOG_COLUMNS)
+    write_log(preds.withColumns(cols), path)
+
+
+def write_log(rows: DataFrame, path: str) -> None:
+    """Write rows that carry every log column, replacing exactly the
+    model/split/epoch slices they contain and leaving the others."""
     (
-        out.write.mode("overwrite")
+        rows.select(*LOG_COLUMNS)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("model", "split", "epoch")
+        .partitionBy(*PARTITIONS)
         .parquet(path)
     )
 
 
 def read_predictions(spark: SparkSession, path: str, model: str | None = None, split: int | None = None, epoch: int | None = None) -> DataFrame:
     """Read the log, or one slice of it (pruned to the matching partitions)."""
-    df = spark.read.parquet(path)
+    df = spark.read.schema(LOG_SCHEMA).parquet(path)
     if model is not None:
         df = df.filter(F.col("model") == F.lit(model))
     if split is not None:

@@ -6,6 +6,8 @@ when files are added, and lets Parquet prune columns and push filters.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -66,17 +68,28 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def load_table(spark: SparkSession, path: str, key: str | None = None) -> DataFrame:
     """Load a user table by file extension (Parquet, CSV with header, JSON lines).
 
-    For CSV the first column is the key and every numeric-looking column is
-    read as double; an unknown extension is an error.
+    The first column is the key. For CSV every numeric-looking column is read
+    as a number; in every format NaN cells come back as null. An unknown
+    extension is an error.
     """
+    from pyspark.sql import functions as F
+
     lower = path.lower().rstrip("/")
     if lower.endswith(".parquet") or lower.endswith(".pq"):
-        return spark.read.parquet(path)
-    if lower.endswith(".csv"):
-        return spark.read.option("header", True).option("inferSchema", True).csv(path)
-    if lower.endswith(".json") or lower.endswith(".jsonl"):
-        return spark.read.json(path)
-    raise ValueError(f"no reader for {path!r}; use .parquet, .csv or .json")
+        df = spark.read.parquet(path)
+    elif lower.endswith(".csv"):
+        df = spark.read.option("header", True).option("inferSchema", True).csv(path)
+    elif lower.endswith(".json") or lower.endswith(".jsonl"):
+        df = spark.read.json(path)
+        # Inference sorts fields by name; the first record gives the file's order.
+        first = spark.read.text(path).filter(F.trim("value") != "").first()
+        if first is not None:
+            order = [k for k in json.loads(first[0], object_pairs_hook=lambda kv: dict(kv)) if k in df.columns]
+            df = df.select(*order, *[c for c in df.columns if c not in order])
+    else:
+        raise ValueError(f"no reader for {path!r}; use .parquet, .csv or .json")
+    nan_to_null = {c: F.when(~F.isnan(F.col(c)), F.col(c)) for c, t in df.dtypes if t in ("double", "float")}
+    return df.withColumns(nan_to_null)
 
 
 def ingest_labelled_csv(spark: SparkSession, path: str) -> tuple[DataFrame, dict]:

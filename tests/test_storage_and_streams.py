@@ -1,13 +1,17 @@
 """Bundles, the prediction log and the streaming jobs survive restarts."""
 
 import glob
+import json
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
+from lacuna.plans import experiments, storage
+
 from lacuna.sources.bundle import load_dataset, save_dataset
 from lacuna.sources.prediction_log import log_predictions, read_predictions
-from lacuna.sources.tables import read_table
+from lacuna.sources.tables import load_table, read_table
 from lacuna.streaming import observations as streams
 from lacuna.operators.observations import current_observations
 
@@ -84,3 +88,49 @@ def test_minute_series_stream_restarts_exactly_once(spark, data_dir, scratch):
     got = spark.read.parquet(sink)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_load_table_reads_by_extension_with_nan_as_null(spark, scratch):
+    # Made-up rows: a NaN cell, a null cell and a key written as text in JSON.
+    df = spark.createDataFrame(
+        [(1, float("nan"), "a"), (2, None, None), (3, 4.5, "c")], "visit_id long, age double, site string"
+    )
+    df.write.parquet(f"{scratch}/t.parquet")
+    df.write.option("header", True).csv(f"{scratch}/t.csv")
+    # JSON lines as Python writes them: NaN as a bare token, fields in key-first order.
+    with open(f"{scratch}/t.json", "w") as fh:
+        for r in df.collect():
+            fh.write(json.dumps({"visit_id": r["visit_id"], "age": r["age"], "site": r["site"]}) + "\n")
+    for name in ("t.parquet", "t.csv", "t.json"):
+        back = load_table(spark, f"{scratch}/{name}")
+        assert back.columns[0] == "visit_id"
+        got = {r["visit_id"]: r["age"] for r in back.collect()}
+        assert got[1] is None and got[2] is None and got[3] == 4.5, name
+    with pytest.raises(ValueError):
+        load_table(spark, f"{scratch}/t.xlsx")
+
+
+def test_prediction_log_job_round_trips_and_prunes(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    back = storage.log_predictions(spark, root)
+    preds = read_table(spark, root, "predictions")
+    assert back.count() == preds.dropDuplicates(["model", "split", "epoch", "visit_id"]).count()
+    model = preds.select("model").first()[0]
+    path = back.inputFiles()[0].split("/model=")[0]
+    one = read_predictions(spark, path, model, 0, 0)
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "isnotnull(model" in plan
+    assert one.count() == preds.filter((F.col("model") == model) & (F.col("split") == 0) & (F.col("epoch") == 0)).dropDuplicates(
+        ["visit_id"]
+    ).count()
+
+
+def test_select_split_reads_the_training_side_of_the_bundle(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    side = storage.select_split(spark, root).cache()
+    full = experiments.build_visit_dataset(spark, root)
+    expected = full.filter("train_split_0").drop("train_split_0")
+    assert side.drop("side_rows").exceptAll(expected).count() == 0
+    assert expected.exceptAll(side.drop("side_rows")).count() == 0
+    assert {r[0] for r in side.select("side_rows").distinct().collect()} == {expected.count()}
+    side.unpersist()
