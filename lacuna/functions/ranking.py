@@ -60,8 +60,20 @@ def _score_bucket(score: str):
     ).cast("int")
 
 
+# Groups known to hold at most this many distinct scores are summed by one
+# window per group: a task sorts that many rows easily, and the bucket
+# totals, offsets and join are skipped.
+SINGLE_TASK_ROWS = 1_000_000
+
+
 def descending_running_counts(
-    counts: DataFrame, group_cols: list[str], score: str, pos: str = "pos", neg: str = "neg", cut: bool = True
+    counts: DataFrame,
+    group_cols: list[str],
+    score: str,
+    pos: str = "pos",
+    neg: str = "neg",
+    cut: bool = True,
+    max_group_rows: int | None = None,
 ) -> DataFrame:
     """Cumulative positives and negatives at or above each distinct score.
 
@@ -70,7 +82,19 @@ def descending_running_counts(
     >= this one) and the group totals ``P``, ``N``. The bucketed counts feed
     both the bucket offsets and the in-bucket window, so with ``cut`` they
     are checkpointed once instead of being recomputed from the scan.
+    ``max_group_rows``, when the caller knows it, bounds the rows of any
+    group; at most ``SINGLE_TASK_ROWS`` selects the plain per-group window.
     """
+    if max_group_rows is not None and max_group_rows <= SINGLE_TASK_ROWS:
+        run = Window.partitionBy(*group_cols).orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = Window.partitionBy(*group_cols)
+        return counts.select(
+            "*",
+            F.sum(pos).over(whole).alias("P"),
+            F.sum(neg).over(whole).alias("N"),
+            F.sum(pos).over(run).alias("tp"),
+            F.sum(neg).over(run).alias("fp"),
+        )
     b = "__sb"
     with_b = counts.withColumn(b, _score_bucket(score))
     if cut:

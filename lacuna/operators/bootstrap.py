@@ -5,6 +5,12 @@ distributed rank; every row emits B draws (replicate b, draw j) whose
 target index is floor(u * n); counting the draws per (b, index) gives each
 row's multiplicity in each replicate, which becomes the weight of the
 shared weighted-metric plan. No group is ever collected into one task.
+
+When all resampled rows together number at most ``BROADCAST_ROWS`` (a
+bound on the broadcast's size: key, index, score and label per row), the
+draws instead look up their row in a broadcast copy and go straight to the
+per-score counts, which saves two shuffles of B x n rows. The draws are the
+same either way, so both paths give identical replicates.
 """
 
 from __future__ import annotations
@@ -20,35 +26,76 @@ from lacuna.session import materialize
 from lacuna.operators.metrics import ranking_metrics, score_counts
 
 
-def resample_weights(rows: DataFrame, group_cols: Sequence[str], key: str, replicates: int, seed: int) -> DataFrame:
-    """One row per group, replicate and drawn row with its draw count ``w``."""
-    g = list(group_cols)
+BROADCAST_ROWS = 1_000_000
+
+
+def _indexed(rows: DataFrame, g: list[str], key: str, seed: int) -> tuple[DataFrame, int, int]:
+    """Rows with a dense index ``__idx`` per group and the group size ``__n``;
+    also the total and the largest group size."""
     sizes = rows.groupBy(*g).agg(F.count(F.lit(1)).alias("__n"))
-    n_total = sum(r["__n"] for r in sizes.collect())
+    counted = [r["__n"] for r in sizes.collect()]
+    n_total = sum(counted)
     indexed = rank_by_uniform(rows.withColumn("__u", uniform(seed, "order", *[F.col(c) for c in g], F.col(key))), g, "__u", [key], n_total, "__idx")
-    indexed = materialize(indexed.join(sizes, g))
-    draws = indexed.select(
+    return materialize(indexed.join(sizes, g)), n_total, max(counted, default=0)
+
+
+def _draws(indexed: DataFrame, g: list[str], replicates: int, seed: int) -> DataFrame:
+    """B draws per group row: replicate ``bootstrap`` and drawn index ``__idx``."""
+    return indexed.select(
         *g, "__n", "__idx", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("bootstrap")
     ).select(
         *g,
         "bootstrap",
         F.floor(uniform(seed, "draw", *[F.col(c) for c in g], F.col("bootstrap"), F.col("__idx")) * F.col("__n")).cast("long").alias("__idx"),
     )
+
+
+def resample_weights(rows: DataFrame, group_cols: Sequence[str], key: str, replicates: int, seed: int) -> DataFrame:
+    """One row per group, replicate and drawn row with its draw count ``w``."""
+    g = list(group_cols)
+    indexed, _, _ = _indexed(rows, g, key, seed)
     # Draws meet the indexed rows by key, then count per replicate and row.
-    counts = draws.groupBy(*g, "bootstrap", "__idx").agg(F.count(F.lit(1)).alias("w"))
+    counts = _draws(indexed, g, replicates, seed).groupBy(*g, "bootstrap", "__idx").agg(F.count(F.lit(1)).alias("w"))
     return counts.join(indexed.drop("__u", "__n"), [*g, "__idx"])
 
 
+def resample_counts(
+    rows: DataFrame,
+    group_cols: Sequence[str],
+    key: str,
+    replicates: int,
+    seed: int,
+    score: str = "prediction",
+    label: str = "target",
+    broadcast_rows: int = BROADCAST_ROWS,
+) -> DataFrame:
+    """Per group, replicate and distinct score: positive and negative draw
+    counts; also the largest group size, which bounds every replicate's rows."""
+    g = list(group_cols)
+    indexed, n_total, n_max = _indexed(rows, g, key, seed)
+    if n_total <= broadcast_rows:
+        lookup = F.broadcast(indexed.select(*g, "__idx", score, label))
+        hits = _draws(indexed, g, replicates, seed).join(lookup, [*g, "__idx"])
+        return score_counts(hits, [*g, "bootstrap"], score, label), n_max
+    counts = _draws(indexed, g, replicates, seed).groupBy(*g, "bootstrap", "__idx").agg(F.count(F.lit(1)).alias("w"))
+    weighted = counts.join(indexed.drop("__u", "__n"), [*g, "__idx"])
+    return score_counts(weighted, [*g, "bootstrap"], score, label, weight="w"), n_max
+
+
 def bootstrap_metrics(
-    rows: DataFrame, group_cols: Sequence[str], replicates: int = 1000, seed: int = 42, key: str = "visit_id"
+    rows: DataFrame,
+    group_cols: Sequence[str],
+    replicates: int = 1000,
+    seed: int = 42,
+    key: str = "visit_id",
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Per group and kept replicate: AUROC and average precision of the
     resample. Replicates with one class only are skipped and the rest are
     numbered from 0 without gaps."""
     g = list(group_cols)
-    weighted = resample_weights(rows, g, key, replicates, seed)
-    counts = score_counts(weighted, [*g, "bootstrap"], weight="w")
-    per = ranking_metrics(counts, [*g, "bootstrap"]).filter(F.col("auroc").isNotNull())
+    counts, n_max = resample_counts(rows, g, key, replicates, seed, broadcast_rows=broadcast_rows)
+    per = ranking_metrics(counts, [*g, "bootstrap"], max_group_rows=n_max).filter(F.col("auroc").isNotNull())
     order = Window.partitionBy(*g).orderBy("bootstrap")
     return per.select(
         *g,

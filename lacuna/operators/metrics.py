@@ -43,16 +43,18 @@ def score_counts(
     )
 
 
-def curve_points(counts: DataFrame, group_cols: Sequence[str], cut: bool = True) -> DataFrame:
-    return descending_running_counts(counts, list(group_cols), "score", cut=cut)
+def curve_points(counts: DataFrame, group_cols: Sequence[str], cut: bool = True, max_group_rows: int | None = None) -> DataFrame:
+    return descending_running_counts(counts, list(group_cols), "score", cut=cut, max_group_rows=max_group_rows)
 
 
-def ranking_metrics(counts: DataFrame, group_cols: Sequence[str], cut: bool = True) -> DataFrame:
+def ranking_metrics(counts: DataFrame, group_cols: Sequence[str], cut: bool = True, max_group_rows: int | None = None) -> DataFrame:
     """Per group: n_rows, AUROC (ties count half) and average precision
     (step-wise: sum of recall steps times precision). A group without both
     classes gets a null AUROC; without positives a null average precision.
-    ``cut=False`` skips the checkpoint, for small inputs that are cached."""
-    pts = curve_points(counts, group_cols, cut)
+    ``cut=False`` skips the checkpoint, for small inputs that are cached;
+    ``max_group_rows`` is a known bound on any group's rows (see
+    ``descending_running_counts``)."""
+    pts = curve_points(counts, group_cols, cut, max_group_rows)
     return pts.groupBy(*group_cols).agg(
         (F.first("P") + F.first("N")).cast("long").alias("n_rows"),
         F.try_divide(

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from lacuna.functions.keyed import uniform
-from lacuna.operators import clean, degrade, encoding, measures, metrics, series, splits
+from lacuna.operators import bootstrap, clean, degrade, encoding, measures, metrics, series, splits
 from tests.compare import assert_rows
 
 
@@ -22,6 +22,24 @@ def test_auroc_and_average_precision_with_ties(spark):
     assert r["n_rows"] == 7
 
 
+def test_per_group_window_equals_bucketed_running_counts(spark):
+    # Made-up scores in three groups: ties, one class only, and spread values.
+    rows = [(g, float(i % 7) / 7 if g != 2 else i / 50.0, float((i * g) % 3 == 0)) for g in range(3) for i in range(40)]
+    df = spark.createDataFrame(rows, "g int, prediction double, target double")
+    counts = metrics.score_counts(df, ["g"])
+    a = metrics.ranking_metrics(counts, ["g"], cut=False)
+    b = metrics.ranking_metrics(counts, ["g"], cut=False, max_group_rows=40)
+    assert_rows(b, [tuple(r) for r in a.collect()])
+
+
+def test_bootstrap_paths_agree(spark):
+    df = _scores(spark).unionByName(_scores(spark).withColumn("g", F.lit(2)).withColumn("visit_id", F.col("visit_id") + 10))
+    small = bootstrap.bootstrap_metrics(df, ["g"], replicates=50, seed=3)
+    large = bootstrap.bootstrap_metrics(df, ["g"], replicates=50, seed=3, broadcast_rows=0)
+    assert small.count() > 0
+    assert_rows(small, [tuple(r) for r in large.collect()])
+
+
 def test_metrics_unchanged_by_increasing_transform_and_partitioning(spark):
     df = _scores(spark)
     moved = df.withColumn("prediction", F.exp(F.col("prediction") * 3) - 5).repartition(5)
