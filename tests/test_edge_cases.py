@@ -225,3 +225,15 @@ def test_distributed_selection_equals_exact_percentile(spark, monkeypatch):
     monkeypatch.setattr(stats, "MAX_MAP_DISTINCT", 10)
     routed = stats.quantiles(df, ["a"], [0.5])
     assert math.isclose(routed["a"][0], ref["a"][2])
+
+
+def test_ordinal_codes_by_join_equal_literal_codes(spark):
+    # Made-up levels: mixed case, digits, a repeated value and nulls.
+    values = ["b", "B", "a", "10", "9", None, "b", "zz", "Z", None, "a1"] * 3
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "k long, s string").repartition(4)
+    literal = encoding.ordinal_encode(df, "s", "code")
+    joined = encoding.ordinal_encode(df, "s", "code", max_levels=2)
+    assert joined.columns == literal.columns
+    assert_rows(joined, [tuple(r) for r in literal.collect()])
+    expected = {v: i for i, v in enumerate(sorted({v for v in values if v is not None}))}
+    assert {r["s"]: r["code"] for r in joined.collect()} == {**expected, None: -1}
