@@ -1,11 +1,17 @@
 """Keep observation tables current as rows arrive as a stream.
 
 ``upsert_stream`` merges every micro-batch into a versioned target table
-by obs_id: batch ``k`` reads the last committed version, keeps per obs_id
-the row with the greatest recorded_ts from either side, and writes version
-``k``. A replayed batch (after a failure or restart) rewrites the same
+by obs_id. The table is split into ``BUCKETS`` hash buckets of obs_id, and
+a version holds only the buckets its batch touched: batch ``k`` finds the
+buckets of its rows, reads each of them from the newest committed version
+before ``k`` that holds it, keeps per obs_id the row with the greatest
+recorded_ts from either side, and writes version ``k`` (one folder per
+touched bucket). The current table is every bucket read from its newest
+committed version, so a batch costs the buckets it touches, not the whole
+table. A replayed batch (after a failure or restart) rewrites the same
 version from the same inputs, so rows are never lost or doubled; the
-stream's own checkpoint records which batches are done.
+stream's own checkpoint records which batches are done. Versions that no
+bucket reads any more may be removed by the table's owner.
 
 ``minute_series_stream`` appends each batch's minute-indexed rows to a
 Parquet sink, whose commit log gives exactly-once output across restarts.
@@ -42,6 +48,16 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+# Buckets of a target table; size them as the table's bytes over about a
+# gigabyte, so that a batch touching few obs_ids rewrites little.
+BUCKETS = 64
+BUCKET_PREFIX = "bucket="
+
+
+def bucket_of(obs_id, buckets: int = BUCKETS):
+    return F.pmod(F.xxhash64(obs_id), F.lit(buckets)).cast("int")
+
+
 def committed_versions(spark: SparkSession, target: str) -> list[int]:
     """Versions of the target table whose write completed."""
     fs, root = _fs(spark, target)
@@ -55,33 +71,62 @@ def committed_versions(spark: SparkSession, target: str) -> list[int]:
     return sorted(out)
 
 
-def read_current(spark: SparkSession, target: str) -> DataFrame:
-    """The latest committed version of an upserted table."""
-    versions = committed_versions(spark, target)
-    if not versions:
+def bucket_paths(spark: SparkSession, target: str, before: int | None = None, only: set[int] | None = None) -> list[str]:
+    """Per bucket, its folder in the newest committed version (before
+    ``before`` when given) that holds it; ``only`` restricts the buckets."""
+    fs, _ = _fs(spark, target)
+    newest: dict[int, str] = {}
+    for v in committed_versions(spark, target):
+        if before is not None and v >= before:
+            continue
+        for st in fs.listStatus(_fs(spark, f"{target}/{VERSION_PREFIX}{v}")[1]):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith(BUCKET_PREFIX):
+                b = int(name[len(BUCKET_PREFIX):])
+                if only is None or b in only:
+                    newest[b] = f"{target}/{VERSION_PREFIX}{v}/{name}"
+    return [newest[b] for b in sorted(newest)]
+
+
+def _read_buckets(spark: SparkSession, paths: list[str]) -> DataFrame:
+    if not paths:
         return spark.createDataFrame([], SCHEMAS["observations"]).select(*CURRENT_COLUMNS)
-    return spark.read.schema(SCHEMAS["observations"]).parquet(f"{target}/{VERSION_PREFIX}{versions[-1]}").select(*CURRENT_COLUMNS)
+    return spark.read.schema(SCHEMAS["observations"]).parquet(*paths).select(*CURRENT_COLUMNS)
+
+
+def read_current(spark: SparkSession, target: str) -> DataFrame:
+    """The current upserted table: every bucket from its newest committed version."""
+    return _read_buckets(spark, bucket_paths(spark, target))
 
 
-def _merge_batch(target: str):
+def _merge_batch(target: str, buckets: int):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = [v for v in committed_versions(spark, target) if v < batch_id]
-        updates = normalise(batch.select(*CURRENT_COLUMNS))
-        if earlier:
-            current = spark.read.schema(SCHEMAS["observations"]).parquet(f"{target}/{VERSION_PREFIX}{earlier[-1]}")
-            merged = merge_latest(current, updates)
-        else:
-            merged = merge_latest(updates.limit(0), updates)
-        merged.write.mode("overwrite").parquet(f"{target}/{VERSION_PREFIX}{batch_id}")
+        updates = normalise(batch.select(*CURRENT_COLUMNS)).withColumn("__bucket", bucket_of(F.col("obs_id"), buckets))
+        updates = updates.persist()
+        try:
+            touched = {r[0] for r in updates.select("__bucket").distinct().collect()}
+            if not touched:
+                return
+            current = _read_buckets(spark, bucket_paths(spark, target, before=batch_id, only=touched))
+            merged = merge_latest(current, updates.drop("__bucket"))
+            (
+                merged.withColumn("bucket", bucket_of(F.col("obs_id"), buckets))
+                .write.mode("overwrite")
+                .partitionBy("bucket")
+                .parquet(f"{target}/{VERSION_PREFIX}{batch_id}")
+            )
+        finally:
+            updates.unpersist()
 
     return merge
 
 
-def upsert_stream(stream: DataFrame, target: str, checkpoint: str):
-    """Start merging ``stream`` into ``target``; returns the running query."""
+def upsert_stream(stream: DataFrame, target: str, checkpoint: str, buckets: int = BUCKETS):
+    """Start merging ``stream`` into ``target``; returns the running query.
+    ``buckets`` must stay the same for the life of the target."""
     return (
-        stream.writeStream.foreachBatch(_merge_batch(target))
+        stream.writeStream.foreachBatch(_merge_batch(target, buckets))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

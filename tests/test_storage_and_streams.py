@@ -134,3 +134,35 @@ def test_select_split_reads_the_training_side_of_the_bundle(spark, data_dir):
     assert expected.exceptAll(side.drop("side_rows")).count() == 0
     assert {r[0] for r in side.select("side_rows").distinct().collect()} == {expected.count()}
     side.unpersist()
+
+
+def test_upsert_batch_rewrites_only_touched_buckets(spark, scratch):
+    # Made-up observations: two arrivals, the second a late correction of one obs_id.
+    cols = "obs_id long, patient_id long, stay_id long, code string, value double, unit string, charted_ts timestamp, recorded_ts timestamp, source string"
+    first = [(i, 1, 1, " hr ", float(i), "bpm", None, None, "m") for i in range(40)]
+    import datetime as dt
+
+    t0, t1 = dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 5)
+    first = [r[:6] + (t0, t0, r[8]) for r in first]
+    late = [(7, 1, 1, "hr", float("nan"), "bpm", t0, t1, "m")]
+    landing, target, ckpt = f"{scratch}/in", f"{scratch}/t", f"{scratch}/c"
+    import os
+
+    os.makedirs(landing)
+
+    def deliver(rows, name):
+        spark.createDataFrame(rows, cols).coalesce(1).write.parquet(f"{scratch}/stage-{name}")
+        for i, f in enumerate(sorted(glob.glob(f"{scratch}/stage-{name}/*.parquet"))):
+            shutil.copy(f, f"{landing}/{name}-{i}.parquet")
+
+    deliver(first, "a")
+    streams.upsert_stream(streams.observation_stream(spark, landing), target, ckpt, buckets=8).awaitTermination()
+    deliver(late, "b")
+    streams.upsert_stream(streams.observation_stream(spark, landing), target, ckpt, buckets=8).awaitTermination()
+    versions = streams.committed_versions(spark, target)
+    assert len(versions) == 2
+    last = glob.glob(f"{target}/version={versions[-1]}/bucket=*")
+    assert len(last) == 1
+    got = {r["obs_id"]: r for r in streams.read_current(spark, target).collect()}
+    assert len(got) == 40 and got[7]["value"] is None and got[7]["recorded_ts"] == t1
+    assert got[3]["code"] == "HR" and got[3]["value"] == 3.0
