@@ -9,6 +9,8 @@ from lacuna.functions.columns import is_missing
 
 MICROS_PER_MINUTE = 60_000_000
 GRID_CHUNK = 10_000
+# Time span of one sorted piece of a stay's sequence (one day).
+SEQUENCE_PIECE_MINUTES = 1440
 
 
 def whole_minutes(start: Column, end: Column) -> Column:
@@ -49,14 +51,33 @@ def expand_minute_grid(admissions: DataFrame, chunk: int = GRID_CHUNK) -> DataFr
     return chunks.select("stay_id", F.explode(F.sequence(lo, hi)).alias("minute"))
 
 
-def assemble_sequences(indexed: DataFrame) -> DataFrame:
-    """One row per stay: its row count and all rows as (minute, code, value),
-    ordered by minute, then obs_id, then value; repeats kept."""
+def sequence_pieces(indexed: DataFrame, piece_minutes: int = SEQUENCE_PIECE_MINUTES) -> DataFrame:
+    """Per stay and span of ``piece_minutes`` minutes: its row count and its
+    rows as (minute, obs_id, value, code), sorted.
+
+    This is the bounded form of a stay's sequence: a stay holding a large
+    share of all rows is cut by time, so its rows are sorted by many tasks
+    and no single row grows with the whole stay."""
     item = F.struct("minute", "obs_id", "value", "code")
-    return indexed.groupBy("stay_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
+    piece = F.floor(F.col("minute") / F.lit(piece_minutes)).cast("long").alias("piece")
+    return indexed.groupBy("stay_id", piece).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.array_sort(F.collect_list(item)).alias("rows")
+    )
+
+
+def assemble_sequences(indexed: DataFrame, piece_minutes: int = SEQUENCE_PIECE_MINUTES) -> DataFrame:
+    """One row per stay: its row count and all rows as (minute, code, value),
+    ordered by minute, then obs_id, then value; repeats kept.
+
+    Rows are first sorted within (stay, time piece) groups; the second step
+    only orders each stay's pieces by their start and concatenates them, so
+    the sort of a very large stay is spread over many tasks."""
+    pieces = sequence_pieces(indexed, piece_minutes)
+    ordered = F.array_sort(F.collect_list(F.struct("piece", "rows")))
+    return pieces.groupBy("stay_id").agg(
+        F.sum("n_rows").alias("n_rows"),
         F.transform(
-            F.array_sort(F.collect_list(item)),
+            F.flatten(F.transform(ordered, lambda p: p["rows"])),
             lambda s: F.struct(s["minute"].alias("minute"), s["code"].alias("code"), s["value"].alias("value")),
         ).alias("sequence"),
     )

@@ -237,3 +237,19 @@ def test_ordinal_codes_by_join_equal_literal_codes(spark):
     assert_rows(joined, [tuple(r) for r in literal.collect()])
     expected = {v: i for i, v in enumerate(sorted({v for v in values if v is not None}))}
     assert {r["s"]: r["code"] for r in joined.collect()} == {**expected, None: -1}
+
+
+def test_sequences_cross_pieces_in_order(spark):
+    # Made-up indexed rows: minutes on both sides of piece edges, ties on
+    # minute broken by obs_id then value, and a repeated row.
+    rows = [
+        (1, 5, "HR", 0, 70.0), (1, 4, "SBP", 2, 120.0), (1, 3, "HR", 2, 71.0), (1, 3, "HR", 2, 69.0),
+        (1, 9, "RR", 3, 12.0), (1, 9, "RR", 3, 12.0), (1, 1, "HR", 7, 80.0), (1, 2, "LAC", 3, 1.5),
+        (2, 7, "HR", 6, 60.0), (2, 6, "HR", 1, 61.0),
+    ]
+    df = spark.createDataFrame(rows, "stay_id long, obs_id long, code string, minute int, value double")
+    out = {r["stay_id"]: r for r in series.assemble_sequences(df, piece_minutes=3).collect()}
+    for stay in (1, 2):
+        mine = sorted((m, o, v, c) for s, o, c, m, v in rows if s == stay)
+        assert out[stay]["n_rows"] == len(mine)
+        assert [(e["minute"], e["code"], e["value"]) for e in out[stay]["sequence"]] == [(m, c, v) for m, _, v, c in mine]
