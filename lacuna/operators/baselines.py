@@ -62,7 +62,7 @@ def baseline_pipeline(kind: str, features: Sequence[str], label: str, n_train: i
         cols = [c for f in features for c in (f + "__lo", f + "__hi")]
         gbt = GBTClassifier(
             labelCol=label, featuresCol="features", maxIter=opts.get("trees", 100), maxDepth=opts.get("depth", 6),
-            stepSize=opts.get("rate", 0.3), seed=opts.get("seed", 42),
+            stepSize=opts.get("rate", 0.3), seed=opts.get("seed", 42), minInfoGain=opts.get("min_gain", 0.0),
         )
         return Pipeline(stages=[split, *_assembled(cols, False), gbt])
     if kind == "gradient_boosting":

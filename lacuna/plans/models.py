@@ -62,7 +62,9 @@ def fit_gradient_boosting(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_boosting_with_nulls(spark: SparkSession, root: str) -> DataFrame:
-    return _fit_and_predict(spark, root, "boosting_with_nulls", trees=100, depth=6, rate=0.3)
+    # A minimum gain per split (the counterpart of a minimum split loss) keeps
+    # 100 deep trees at rate 0.3 from fitting noise in the residuals.
+    return _fit_and_predict(spark, root, "boosting_with_nulls", trees=100, depth=6, rate=0.3, min_gain=0.01)
 
 
 def fit_linear_svm(spark: SparkSession, root: str) -> DataFrame:

@@ -95,7 +95,7 @@ def test_bootstrap(spark, root):
         assert r["p025"] <= r["mean"] <= r["p975"]
 
 
-@pytest.mark.parametrize("job", ["fit_logistic", "fit_linear_svm", "fit_modulated"])
+@pytest.mark.parametrize("job", ["fit_logistic", "fit_linear_svm", "fit_modulated", "fit_decision_tree", "fit_boosting_with_nulls"])
 def test_fitted_models_rank_validation_visits(spark, root, job):
     out = getattr(models, job)(spark, root).cache()
     split = models.labelled_split(spark, root)
