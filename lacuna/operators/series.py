@@ -9,8 +9,9 @@ from lacuna.functions.columns import is_missing
 
 MICROS_PER_MINUTE = 60_000_000
 GRID_CHUNK = 10_000
+MINUTES_PER_DAY = 1440
 # Time span of one sorted piece of a stay's sequence (one day).
-SEQUENCE_PIECE_MINUTES = 1440
+SEQUENCE_PIECE_MINUTES = MINUTES_PER_DAY
 
 
 def whole_minutes(start: Column, end: Column) -> Column:
@@ -76,8 +77,10 @@ def assemble_sequences(indexed: DataFrame, piece_minutes: int = SEQUENCE_PIECE_M
     ordered = F.array_sort(F.collect_list(F.struct("piece", "rows")))
     return pieces.groupBy("stay_id").agg(
         F.sum("n_rows").alias("n_rows"),
-        F.transform(
-            F.flatten(F.transform(ordered, lambda p: p["rows"])),
-            lambda s: F.struct(s["minute"].alias("minute"), s["code"].alias("code"), s["value"].alias("value")),
-        ).alias("sequence"),
+        sequence_items(F.flatten(F.transform(ordered, lambda p: p["rows"]))).alias("sequence"),
     )
+
+
+def sequence_items(rows: Column) -> Column:
+    """Sorted (minute, obs_id, value, code) rows as (minute, code, value) items."""
+    return F.transform(rows, lambda s: F.struct(s["minute"].alias("minute"), s["code"].alias("code"), s["value"].alias("value")))

@@ -27,6 +27,14 @@ def assemble_sequences(spark: SparkSession, root: str) -> DataFrame:
     return series.assemble_sequences(index_by_minute(spark, root))
 
 
+def daily_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Per stay and whole day since admission, that day's observation rows
+    in time order: the bounded form of a stay's sequence, whose rows do not
+    grow with the length of the stay."""
+    pieces = series.sequence_pieces(index_by_minute(spark, root), series.MINUTES_PER_DAY)
+    return pieces.select("stay_id", F.col("piece").alias("day"), "n_rows", series.sequence_items(F.col("rows")).alias("sequence"))
+
+
 def assemble_variables(spark: SparkSession, root: str) -> DataFrame:
     """Every stay left-joined to its lactate observations."""
     codes = _spec(spark, root)["lactate"].codes
@@ -109,6 +117,12 @@ ASSEMBLE_SEQUENCES_SQL = (
     f"AS sequence FROM ({INDEX_BY_MINUTE_SQL}) GROUP BY stay_id"
 )
 
+DAILY_SEQUENCES_SQL = (
+    "SELECT stay_id, CAST(minute // 1440 AS BIGINT) AS day, count(*) AS n_rows, "
+    "list({'minute': minute, 'code': code, 'value': value} ORDER BY minute, obs_id, value, code) "
+    f"AS sequence FROM ({INDEX_BY_MINUTE_SQL}) GROUP BY stay_id, day"
+)
+
 ASSEMBLE_VARIABLES_SQL = (
     f"SELECT a.stay_id, o.obs_id, CASE WHEN {_nan('o.value')} THEN NULL ELSE o.value END AS value FROM admissions a LEFT JOIN "
     "(SELECT * FROM observations WHERE upper(trim(code)) IN (SELECT upper(trim(unnest(codes))) FROM variables WHERE variable = 'lactate')) o "
