@@ -104,6 +104,7 @@ def train_modulated_and_validate(spark: SparkSession, root: str, max_epochs: int
     base = _new_dir(spark, "runs")
     log, ckpt = f"{base}/predictions", f"{base}/checkpoints"
     valid = rows.filter(~F.col("is_train")).cache()
+    n_valid = valid.count()
     best = {"auc": None, "epoch": -1, "params": None, "bad": 0}
 
     def on_epoch(epoch: int, params: dict) -> bool:
@@ -112,7 +113,7 @@ def train_modulated_and_validate(spark: SparkSession, root: str, max_epochs: int
         spark.createDataFrame([(epoch, network.params_to_json(params), cfg.to_json())], "epoch int, params string, config string") \
             .coalesce(1).write.mode("overwrite").json(f"{ckpt}/epoch={epoch}")
         logged = read_predictions(spark, log, "modulated", 0, epoch)
-        auc = metrics.ranking_metrics(metrics.score_counts(logged, []), []).first()["auroc"]
+        auc = metrics.ranking_metrics(metrics.score_counts(logged, []), [], cut=False, max_group_rows=n_valid).first()["auroc"]
         if auc is not None and (best["auc"] is None or auc > best["auc"]):
             best.update(auc=auc, epoch=epoch, params={k: x.copy() for k, x in params.items()}, bad=0)
         else:
