@@ -7,6 +7,7 @@ class quotas by largest remainder) and predicts the validation visits.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -128,19 +129,31 @@ def score_modulated_plus(spark: SparkSession, root: str) -> DataFrame:
     return modulated.score(rows, cfg, params, "visit_id", ["dementia"]).select(*OUT_COLUMNS)
 
 
-def cross_validate(spark: SparkSession, root: str, n_splits: int = 3) -> DataFrame:
+def cross_validate(spark: SparkSession, root: str, n_splits: int = 3, parallelism: int | None = None) -> DataFrame:
     """Per stored split: mean-impute and scale from that split's training
     rows, fit a fresh class-weighted logistic model, log its validation
-    predictions, and report validation metrics."""
+    predictions, and report validation metrics.
+
+    The split models are fitted by up to ``parallelism`` (default: all
+    splits) concurrent Spark jobs, as MLlib's cross-validator does, so the
+    many short jobs of each fit overlap; the log is then written one split
+    at a time."""
     v = read_table(spark, root, "visits").filter(F.col("dementia").isNotNull())
     marked = splits.stratified_splits(v, "visit_id", "dementia", 0.8, n_splits, SPLIT_SEED, keep=FEATURES).cache()
     log = f"{shared_dir(spark)}/predictions/cross-validate-{uuid.uuid4().hex}"
     run_id = uuid.uuid4().hex
+
+    def part(s: int) -> DataFrame:
+        return marked.filter(F.col("split") == F.lit(s))
+
+    def fit(s: int):
+        return baselines.fit_baseline("logistic", part(s).filter("is_train"), FEATURES, "dementia", balance=True)
+
     try:
-        for s in range(n_splits):
-            part = marked.filter(F.col("split") == F.lit(s))
-            model = baselines.fit_baseline("logistic", part.filter("is_train"), FEATURES, "dementia", balance=True)
-            preds = baselines.positive_probability(model, part.filter(~F.col("is_train")), ["visit_id", "dementia"])
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism or n_splits, n_splits))) as pool:
+            fitted = list(pool.map(fit, range(n_splits)))
+        for s, model in enumerate(fitted):
+            preds = baselines.positive_probability(model, part(s).filter(~F.col("is_train")), ["visit_id", "dementia"])
             log_predictions(preds.withColumn("target", F.col("dementia").cast("double")), log, run_id, "logistic", s, 0)
     finally:
         marked.unpersist()
