@@ -4,6 +4,7 @@ validation and logging, and robustness studies under damage and noise."""
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,13 +140,22 @@ QUANTILE_LEVELS = (0.2, 0.4, 0.6, 0.8)
 FEATURE_LEVELS = (1, 2, 3, 4, 5)
 
 
+def _fit_both(net_rows: DataFrame, base_rows: DataFrame, cfg, fit, key: str):
+    """Fit the network and the logistic baseline as concurrent Spark jobs
+    (the two fits are independent); returns the network's parameters and
+    the baseline model."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        net = pool.submit(modulated.fit_early_stopping, net_rows, cfg, fit, key)
+        base = pool.submit(baselines.fit_baseline, "logistic", base_rows, FEATURES, "dementia", balance=True)
+        return net.result()[0], base.result()
+
+
 def _fitted_models(spark, root):
     v = labelled_split(spark, root)
     rows, d = network_rows(spark, root, v, v.filter("is_train"))
     cfg = network.NetworkConfig(n_inputs=d, **PRESET)
     fit = modulated.FitConfig(rounds=40, local_epochs=2, rate=0.01, seed=MODEL_SEED, patience=3)
-    params, _, _ = modulated.fit_early_stopping(rows.filter("is_train"), cfg, fit, "visit_id")
-    logistic = baselines.fit_baseline("logistic", v.filter("is_train"), FEATURES, "dementia", balance=True)
+    params, logistic = _fit_both(rows.filter("is_train"), v.filter("is_train"), cfg, fit, "visit_id")
     return v, rows, cfg, params, logistic
 
 
@@ -255,8 +265,7 @@ def noise_robustness_evaluation(spark: SparkSession, root: str, replicates: int
     cfg = network.NetworkConfig(n_inputs=len(FEATURES) + 1, **PRESET)
     fit = modulated.FitConfig(rounds=40, local_epochs=2, rate=0.01, seed=MODEL_SEED, patience=3)
     train = rows.filter(F.col("level") < 0)
-    net_params, _, _ = modulated.fit_early_stopping(train, cfg, fit, "row_key")
-    logistic = baselines.fit_baseline("logistic", train, FEATURES, "dementia", balance=True)
+    net_params, logistic = _fit_both(train, train, cfg, fit, "row_key")
     test = rows.filter(F.col("level") >= 0)
     net = modulated.score(test, cfg, net_params, "row_key", ["visit_id", "level", "dementia"]).select(
         F.lit("modulated").alias("model"), "visit_id", "level", "dementia", "prediction"
