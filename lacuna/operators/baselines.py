@@ -71,6 +71,7 @@ def baseline_pipeline(kind: str, features: Sequence[str], label: str, n_train: i
             labelCol=label, featuresCol="features", maxIter=opts.get("trees", 100), maxDepth=opts.get("depth", 3),
             stepSize=opts.get("rate", 0.1), seed=opts.get("seed", 42),
             minInstancesPerNode=opts.get("min_instances", 1), subsamplingRate=opts.get("subsample", 1.0),
+            minInfoGain=opts.get("min_gain", 0.0),
         )
         return Pipeline(stages=[*_assembled(cols, False), gbt])
     pre, cols = _imputed(features)

@@ -56,9 +56,11 @@ def fit_random_forest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_gradient_boosting(spark: SparkSession, root: str) -> DataFrame:
-    # A small rate, leaf size and row subsampling keep 100 trees from overfitting few complete rows.
+    # A small rate, leaf size, row subsampling and a minimum split gain keep
+    # 100 trees from overfitting few complete rows.
     return _fit_and_predict(
-        spark, root, "gradient_boosting", complete_only=True, trees=100, depth=3, rate=0.05, min_instances=10, subsample=0.8
+        spark, root, "gradient_boosting", complete_only=True, trees=100, depth=3, rate=0.05, min_instances=10, subsample=0.8,
+        min_gain=0.01,
     )
 
 
