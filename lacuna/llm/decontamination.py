@@ -20,13 +20,13 @@ nothing is hit; an empty table gives an empty result.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
 from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.llm.batches import with_computed
+from lacuna.llm.suffix_automaton import SuffixAutomaton
 
 WINDOW = 10
 #: Words of items that one automaton holds: about 200 bytes each in every task.
@@ -42,84 +42,29 @@ def item_words(text: str) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").translate(_NORMAL).split()
 
 
-@dataclass
-class ItemAutomaton:
-    """Generalised suffix automaton over word numbers, with the windows marked in it."""
-
-    vocabulary: dict[bytes, int]
-    next: list[dict[int, int]]
-    link: list[int]
-    length: list[int]
-    #: State -> {window length: items with such a window that ends there}.
-    windows: dict[int, dict[int, list[int]]]
-    items: list[str]
-    shortest: int
-
-    @classmethod
-    def build(cls, items: list[tuple[str, str]], window: int = WINDOW) -> ItemAutomaton:
-        a = cls({}, [{}], [-1], [0], {}, [str(i) for i, _ in items], window)
-        texts = [[a.vocabulary.setdefault(w, len(a.vocabulary)) for w in item_words(t)] for _, t in items]
-        for words in texts:
-            last = 0
-            for w in words:
-                last = a._extend(last, w)
-        for k, words in enumerate(texts):
+class ItemAutomaton(SuffixAutomaton):
+    """Automaton over the word numbers of items, with the items' windows marked in it."""
+
+    def __init__(self, items: list[tuple[str | None, str]], window: int = WINDOW):
+        super().__init__()
+        self.vocabulary: dict[bytes, int] = {}
+        self.items = ["" if i is None else str(i) for i, _ in items]
+        #: State -> {window length: items with such a window that ends there}.
+        self.windows: dict[int, dict[int, list[int]]] = {}
+        self.shortest = window
+        numbered = [[self.vocabulary.setdefault(w, len(self.vocabulary)) for w in item_words(t)] for _, t in items]
+        for words in numbered:
+            self.add(words)
+        for k, words in enumerate(numbered):
             size = min(window, len(words))
-            if not size:
-                continue
-            a.shortest = min(a.shortest, size)
+            self.shortest = min(self.shortest, size or window)
             state, n = 0, 0
             for w in words:
-                state, n = a.step(state, n, w)
+                state, n = self.step(state, n, w)
                 if n >= size:
-                    held = a.windows.setdefault(a.state_of(state, size), {}).setdefault(size, [])
+                    held = self.windows.setdefault(self.state_of(state, size), {}).setdefault(size, [])
                     if k not in held[-1:]:
                         held.append(k)
-        return a
-
-    def _extend(self, last: int, w: int) -> int:
-        known = self.next[last].get(w)
-        if known is not None and self.length[known] == self.length[last] + 1:
-            return known
-        if known is not None:
-            return self._split(last, w, known)
-        new = self._state({}, self.length[last] + 1, 0)
-        while last >= 0 and w not in self.next[last]:
-            self.next[last][w] = new
-            last = self.link[last]
-        if last >= 0:
-            known = self.next[last][w]
-            self.link[new] = known if self.length[known] == self.length[last] + 1 else self._split(last, w, known)
-        return new
-
-    def _split(self, at: int, w: int, known: int) -> int:
-        """Give the shorter sequences of ``known`` a state of their own."""
-        copy = self._state(dict(self.next[known]), self.length[at] + 1, self.link[known])
-        self.link[known] = copy
-        while at >= 0 and self.next[at].get(w) == known:
-            self.next[at][w] = copy
-            at = self.link[at]
-        return copy
-
-    def _state(self, following: dict[int, int], length: int, link: int) -> int:
-        self.next.append(following)
-        self.length.append(length)
-        self.link.append(link)
-        return len(self.next) - 1
-
-    def step(self, state: int, n: int, w: int) -> tuple[int, int]:
-        """The longest match that ends with word ``w``, after one of ``n`` words at ``state``."""
-        while state and w not in self.next[state]:
-            state = self.link[state]
-            n = self.length[state]
-        to = self.next[state].get(w)
-        return (0, 0) if to is None else (to, n + 1)
-
-    def state_of(self, state: int, size: int) -> int:
-        """The state of the last ``size`` words of a match."""
-        while self.length[self.link[state]] >= size:
-            state = self.link[state]
-        return state
 
     def hits(self, words: list[bytes]) -> tuple[list[list[int]], set[int]]:
         """Merged spans of hit words as [first, end), and the items that have them."""
@@ -168,11 +113,11 @@ def automata(items: DataFrame, window: int = WINDOW) -> list[ItemAutomaton]:
     for item_id, text in items.select("item_id", "text").where("text IS NOT NULL").orderBy("item_id", "text").toLocalIterator():
         n = len(item_words(text))
         if held and words + n > AUTOMATON_WORDS:
-            out.append(ItemAutomaton.build(held, window))
+            out.append(ItemAutomaton(held, window))
             held, words = [], 0
         held.append((item_id, text))
         words += n
-    return [*out, *([ItemAutomaton.build(held, window)] if held else [])]
+    return [*out, *([ItemAutomaton(held, window)] if held else [])]
 
 
 def _merged(spans: list[list[int]]) -> list[list[int]]:

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lacuna.llm import curve_shards, decontamination, language_id, mixing, quality_rules, token_counts
+from lacuna.llm import byte_repeats, curve_shards, decontamination, jaccard_join, language_id, mixing, passage_dedup, quality_rules, token_counts
 from lacuna.llm.tables import written
 
 
@@ -72,3 +72,18 @@ def identify_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = documents(spark, root).select("doc_id", "text", "lang", F.coalesce(fold == 0, F.lit(False)).alias("held_out"))
     model = language_id.fit(docs.where(fold != 0).select("doc_id", "text", "lang"))
     return language_id.predict(docs.drop("lang"), model).drop("text")
+
+
+def remove_earlier_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document without passages that an earlier one has."""
+    return passage_dedup.passage_digests(documents(spark, root))
+
+
+def remove_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document without long byte strings that occur more than once."""
+    return byte_repeats.repeat_digests(documents(spark, root))
+
+
+def link_similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's class of documents that overlap with one another."""
+    return jaccard_join.linked_classes(documents(spark, root)).select("doc_id", "n_shingles", "component_id")

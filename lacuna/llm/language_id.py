@@ -55,6 +55,11 @@ def features(word: str) -> list[int]:
     return slots + [BUCKETS] * (SLOTS - len(slots))
 
 
+def emissions(scores: np.ndarray) -> np.ndarray:
+    """Each word's scores as factors, the best language's being 1."""
+    return np.exp(np.maximum(scores - scores.max(axis=1, keepdims=True), -200.0))
+
+
 def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per word and language, the weight of all labellings up to it, and of all from it on.
 
@@ -62,7 +67,7 @@ def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.nd
     none 0) their sizes. All sequences step forward together. Each word's
     weights are scaled on their own."""
     starts = np.concatenate([[0], np.cumsum(lengths)[:-1]]).astype(np.int64)
-    emit = np.exp(scores - scores.max(axis=1, keepdims=True))
+    emit = emissions(scores)
     move = np.exp(transitions - transitions.max())
     ahead, back = np.empty_like(emit), np.ones_like(emit)
     active = np.searchsorted(-lengths, -np.arange(int(lengths[0]) if len(lengths) else 0), side="left")
@@ -80,7 +85,7 @@ def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.nd
 def marginals(ahead: np.ndarray, behind: np.ndarray, scores: np.ndarray) -> np.ndarray:
     """Probability of each language at each word."""
     # Both sides hold the word's own score; take it out of one.
-    out = ahead * behind / np.exp(scores - scores.max(axis=1, keepdims=True))
+    out = ahead * behind / emissions(scores)
     return out / out.sum(axis=1, keepdims=True)
 
 

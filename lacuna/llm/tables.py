@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lacuna.session import CHECKPOINT_KEY
 
@@ -26,3 +27,16 @@ def written(df: DataFrame) -> DataFrame:
     path = f"{shared_folder(spark)}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+#: Keys that are sent to all tasks at once: 8 bytes each, some 30 MB in memory.
+BROADCAST_KEYS = 1_000_000
+
+
+def rows_of_keys(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``key`` (a long) is in ``keys``.
+
+    Few keys go to the rows; if there are more than ``BROADCAST_KEYS``, both
+    sides are shuffled."""
+    keys = written(keys.select("key").distinct())
+    return df.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, "key", "left_semi")
