@@ -11,7 +11,6 @@ all text it covers, is a slice, and one row stands for all of its windows.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 
@@ -41,23 +40,26 @@ class Windows:
         return raw[start:end] if words is None else b" ".join(words[start:end])
 
 
-@lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Random value of each byte, powers of the base, and of its inverse, modulo 2**64."""
-    values = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    up, down = np.full(n, _BASE, np.uint64), np.full(n, pow(_BASE, -1, 1 << 64), np.uint64)
-    up[0] = down[0] = 1
-    return values, np.multiply.accumulate(up), np.multiply.accumulate(down)
+class Hasher:
+    """Hashes all stretches of byte buffers, each in constant time; the same in every task."""
 
+    def __init__(self, size: int = 1 << 20):
+        #: Random odd value of each byte; powers of the base and of its inverse, modulo 2**64.
+        self.values = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        self.grow(size)
 
-class Hashes:
-    """64-bit hashes of all stretches of a buffer, each in constant time."""
+    def grow(self, size: int) -> None:
+        self.up, self.down = np.full(size, _BASE, np.uint64), np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)
+        for powers in (self.up, self.down):
+            powers[0] = 1
+            np.multiply.accumulate(powers, out=powers)
 
-    def __init__(self, raw: bytes):
-        size = 1 << max(20, len(raw).bit_length())
-        values, up, self.down = _powers(size)
+    def read(self, raw: bytes) -> None:
+        """Take ``raw`` as the buffer that ``of`` hashes."""
+        if len(raw) >= len(self.up):
+            self.grow(2 * len(raw))
         self.sums = np.zeros(len(raw) + 1, np.uint64)
-        np.cumsum(values[np.frombuffer(raw, np.uint8)] * up[: len(raw)], out=self.sums[1:])
+        np.cumsum(self.values[np.frombuffer(raw, np.uint8)] * self.up[: len(raw)], out=self.sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         h = (self.sums[ends] - self.sums[starts]) * self.down[starts]
@@ -75,7 +77,7 @@ def smallest_in_windows(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (size - reach)], values[size - reach :])
 
 
-def slices_of(texts: list[bytes], spec: Windows) -> dict[str, np.ndarray]:
+def slices_of(texts: list[bytes], spec: Windows, hashes: Hasher) -> dict[str, np.ndarray]:
     """All slices of some texts: ``text`` (its number), ``start`` (unit), ``n``
     (windows), ``at`` (units before the anchor), ``anchor`` and ``slice`` (hashes)."""
     raw = b"\n".join(texts) if spec.unit == "word" else b"".join(texts)
@@ -92,7 +94,7 @@ def slices_of(texts: list[bytes], spec: Windows) -> dict[str, np.ndarray]:
     n_windows = len(starts) - spec.window + 1
     if n_windows < 1:
         return {c: np.zeros(0, np.int64) for c in ("text", "start", "n", "at", "anchor", "slice")}
-    hashes = Hashes(raw)
+    hashes.read(raw)
     grams = hashes.of(starts[: len(starts) - spec.gram + 1], stops[spec.gram - 1 :])
     # The place in the low bits breaks ties to the left and says where the smallest was.
     placed = (grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64)

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 
+def send(df: DataFrame, value) -> Callable[[], object]:
+    """Send a value of any class to all tasks; the result gives it there."""
+    held = df.sparkSession.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: pickle.loads(held.value)
+
+
 def with_computed(
     df: DataFrame, inputs: list[str], added: str, prepare: Callable[[], Callable[..., list[tuple]]], drop: tuple[str, ...] = ()
 ) -> DataFrame:

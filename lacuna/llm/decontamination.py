@@ -25,7 +25,7 @@ from hashlib import sha256
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lacuna.llm.batches import with_computed
+from lacuna.llm.batches import send, with_computed
 from lacuna.llm.suffix_automaton import SuffixAutomaton
 
 WINDOW = 10
@@ -144,11 +144,10 @@ def without_words(text: str, spans: list[list[int]]) -> str:
 def find_items(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """Add to each document (column ``text``) its ``n_words``, ``n_hit``, ``n_items``,
     ``items_sha256`` and ``hit_spans``, the first and next-after-last word of each hit span."""
-    broadcast = docs.sparkSession.sparkContext.broadcast
-    parts = [broadcast(a) for a in automata(items, window)]
+    parts = [send(docs, a) for a in automata(items, window)]
 
     def prepare():
-        held = [p.value for p in parts]
+        held = [part() for part in parts]
 
         def find(texts: list[str | None]) -> list[tuple]:
             rows = []

@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lacuna.llm.anchors import CHUNK, Hashes
+from lacuna.llm.anchors import CHUNK, Hasher
 from lacuna.llm.components import component_labels
 from lacuna.llm.tables import rows_of_keys, written
 
@@ -54,7 +54,7 @@ class Similar:
         return n + 1 + -self.percent * n // 100 if n else 0
 
 
-def shingle_sets(texts: list[str | None], shingle: int) -> list[np.ndarray]:
+def shingle_sets(texts: list[str | None], shingle: int, hashes: Hasher) -> list[np.ndarray]:
     """Each text's distinct shingles as sorted hashes."""
     out, held, size = [], [], 0
 
@@ -63,7 +63,8 @@ def shingle_sets(texts: list[str | None], shingle: int) -> list[np.ndarray]:
         buffer = np.frombuffer(raw, np.uint8)
         stops = np.append(np.flatnonzero((buffer == 32) | (buffer == 10)), len(raw))
         starts = np.concatenate([[0], stops[:-1] + 1])
-        hashes, at = Hashes(raw), 0
+        hashes.read(raw)
+        at = 0
         for t in held:
             n = t.count(b" ") + 1
             k = min(n, shingle)
@@ -83,9 +84,9 @@ def count_cells(texts: DataFrame, shingle: int) -> np.ndarray:
     """About how many documents have each shingle, by the hash's low bits."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CELLS, np.int64)
+        total, hasher = np.zeros(CELLS, np.int64), Hasher()
         for batch in batches:
-            for s in shingle_sets(batch.column("text").to_pylist(), shingle):
+            for s in shingle_sets(batch.column("text").to_pylist(), shingle, hasher):
                 total += 0 if not len(s) else np.bincount((s % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
         parts = total.reshape(PARTS, -1)
         yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array([p.tobytes() for p in parts])], ["part", "counts"])
@@ -108,10 +109,10 @@ def indexed_sets(keyed: DataFrame, rules: Similar) -> DataFrame:
     counts = keyed.sparkSession.sparkContext.broadcast(count_cells(keyed, rules.shingle).astype(np.uint32))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = counts.value
+        common, hasher = counts.value, Hasher()
         for batch in batches:
             sizes, sets, firsts = [], [], []
-            for s in shingle_sets(batch.column("text").to_pylist(), rules.shingle):
+            for s in shingle_sets(batch.column("text").to_pylist(), rules.shingle, hasher):
                 order = np.lexsort((s, common[s % np.uint64(CELLS)]))[: rules.prefix(len(s))]
                 sizes.append(len(s))
                 sets.append(int((s * (s >> np.uint64(17) | np.uint64(1))).sum(dtype=np.uint64).view(np.int64)))
@@ -156,8 +157,9 @@ def linked_classes(docs: DataFrame, rules: Similar = Similar()) -> DataFrame:
     sources = rows_of_keys(keyed, sets.join(held, "set"))
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher()
         for batch in batches:
-            found = [s.view(np.int64) for s in shingle_sets(batch.column("text").to_pylist(), rules.shingle)]
+            found = [s.view(np.int64) for s in shingle_sets(batch.column("text").to_pylist(), rules.shingle, hasher)]
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(found, pa.list_(pa.int64()))], ["key", "shingles"])
 
     read = sources.select("key", "text").mapInArrow(shingles, "key bigint, shingles array<bigint>").dropDuplicates(["key"])

@@ -28,7 +28,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lacuna.llm.batches import with_computed
+from lacuna.llm.batches import send, with_computed
 
 BUCKETS = 1 << 16
 #: Features of a word: itself, six affixes, and its first nine trigrams.
@@ -145,10 +145,10 @@ def fit(labelled: DataFrame, per_language: int = 150) -> LanguageField:
 
 def predict(docs: DataFrame, field: LanguageField, words_at_once: int = 300_000) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the share of the text's words in that language."""
-    model = docs.sparkSession.sparkContext.broadcast(field)
+    model = send(docs, field)
 
     def prepare():
-        held = model.value
+        held = model()
         known: dict[str, np.ndarray] = {}
 
         def scores_of(words: list[str]) -> np.ndarray:

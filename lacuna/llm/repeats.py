@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lacuna.llm.anchors import CHUNK, Windows, slices_of
+from lacuna.llm.anchors import CHUNK, Hasher, Windows, slices_of
 from lacuna.llm.tables import rows_of_keys, written
 
 #: Longer texts are hashed in overlapping pieces.
@@ -45,13 +45,13 @@ def occurrences(keyed: DataFrame, spec: Windows) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def hashed(held: list[tuple]) -> pa.RecordBatch:
-            found = slices_of([raw for *_, raw in held], spec)
+            found = slices_of([raw for *_, raw in held], spec, hasher)
             own = found["text"]
             key, doc, offset = (np.array(c, dtype=np.int64)[own] for c in list(zip(*held, strict=True))[:3])
             found["start"] = found["start"] + offset
             return pa.RecordBatch.from_arrays([pa.array(x) for x in (key, doc, *(found[f].astype(np.int64) for f in _FIELDS))], names)
 
-        held, size = [], 0
+        hasher, held, size = Hasher(), [], 0
         for batch in batches:
             for key, doc, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 for offset, raw in pieces(spec.units(text), spec):

@@ -7,15 +7,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lacuna.session import CHECKPOINT_KEY
-
-
-def shared_folder(spark) -> str:
-    """The folder that all executors reach, as the session names it."""
-    path = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
-    return path.rstrip("/")
+from lacuna.session import shared_dir
 
 
 def written(df: DataFrame) -> DataFrame:
@@ -24,7 +16,7 @@ def written(df: DataFrame) -> DataFrame:
     Cuts the lineage, so that a lost executor costs a read and not a new
     run of all earlier steps, and lets later steps read single columns."""
     spark = df.sparkSession
-    path = f"{shared_folder(spark)}/tables/{uuid.uuid4().hex}"
+    path = f"{shared_dir(spark)}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

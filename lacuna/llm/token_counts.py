@@ -25,7 +25,6 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -105,7 +104,6 @@ class PrefixCounts(dict):
         return states[1:]
 
 
-@lru_cache(maxsize=2)
 def load_pieces(model: bytes) -> dict[str, float]:
     """Pieces and scores that text can become, from a sentencepiece model's bytes."""
     from sentencepiece import sentencepiece_model_pb2 as proto
