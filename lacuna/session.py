@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-import os
+import sys
+import tempfile
 
+from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -27,17 +29,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The folder named by ``spark.checkpoint.dir``, which every executor reaches.
 
     Jobs that write intermediate tables, bundles or stream checkpoints put
-    them here, so that they survive the loss of any executor. The setting is
-    read from the session; it is an error to run such a job without it.
-    """
+    them here, so that they survive the loss of any executor. A local session
+    without the setting gets a new folder of its own; on a cluster the
+    setting is required."""
     path = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
-    if path.startswith("file:"):
-        path = path[len("file:"):]
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
+        path = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="lacuna-"))
     return path.rstrip("/")
 
 
@@ -45,41 +47,18 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or ``fallback`` where none is set."""
     current = spark.conf.get(CHECKPOINT_KEY, None)
     if not current:
-        os.makedirs(fallback, exist_ok=True)
-        spark.conf.set(CHECKPOINT_KEY, fallback)
-        spark.sparkContext.setCheckpointDir(fallback)
         current = fallback
-    elif not spark.sparkContext.getCheckpointDir():
+        spark.conf.set(CHECKPOINT_KEY, fallback)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(current)
     return current
 
 
-_SHIPPED: set = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (once per context).
-
-    Jobs that run NumPy code in tasks need it on every executor; the package
-    is zipped into the shared folder (or a fresh local folder when none is
-    set, as in a local session) and added with ``addPyFile``."""
-    sc = spark.sparkContext
-    ident = (id(sc), sc.applicationId)
-    if ident in _SHIPPED:
-        return
-    import shutil
-    import tempfile
-
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    try:
-        base = shared_dir(spark)
-    except RuntimeError:
-        base = tempfile.mkdtemp(prefix="lacuna-code-")
-    os.makedirs(base, exist_ok=True)
-    stem = os.path.join(base, f"lacuna-code-{sc.applicationId}")
-    archive = shutil.make_archive(stem, "zip", os.path.dirname(package_dir), os.path.basename(package_dir))
-    sc.addPyFile(archive)
-    _SHIPPED.add(ident)
+def ship_package() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Executors then need NumPy and Arrow, but no copy of the package."""
+    register_pickle_by_value(sys.modules[__package__])
 
 
 def materialize(df):
