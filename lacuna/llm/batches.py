@@ -17,13 +17,25 @@ def send(df: DataFrame, value) -> Callable[[], object]:
     return lambda: pickle.loads(held.value)
 
 
+def small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in parts: Python objects take many times the memory of Arrow data."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def with_computed(
-    df: DataFrame, inputs: list[str], added: str, prepare: Callable[[], Callable[..., list[tuple]]], drop: tuple[str, ...] = ()
+    df: DataFrame,
+    inputs: list[str],
+    added: str,
+    prepare: Callable[[], Callable[..., list[tuple]]],
+    drop: tuple[str, ...] = (),
+    at_once: int = 500,
 ) -> DataFrame:
     """``df`` with the ``added`` columns (a DDL string), which replace columns of the same name.
 
     ``prepare`` runs once per task and gives the function that takes lists of
-    the ``inputs`` and returns a tuple of the added values for each row.
+    the ``inputs`` and returns a tuple of the added values for each row, ``at_once`` rows at a time.
     Columns in ``drop`` are inputs only. All others pass through as Arrow
     data, so their values and types stay as they are."""
     from pyspark.sql.pandas.types import to_arrow_schema
@@ -36,7 +48,7 @@ def with_computed(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = prepare()
-        for batch in batches:
+        for batch in small(batches, at_once):
             rows = compute(*[batch.column(c).to_pylist() for c in inputs])
             values = list(zip(*rows, strict=True)) or [()] * len(types)
             columns = [pa.array(v, t) for v, t in zip(values, types, strict=True)]

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.llm.anchors import Windows
-from lacuna.llm.batches import with_computed
+from lacuna.llm.batches import small, with_computed
 from lacuna.llm.repeats import compared, merged, occurrences, repeated, spans
 
 #: Slices of one anchor that a shard takes; more are dealt string by string.
@@ -139,7 +139,7 @@ def find_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
     )
 
     def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches, 5000):
             by_shard: dict[int, list[tuple]] = {}
             for shard, at, piece, *entry in zip(*(batch.column(c).to_pylist() for c in ["shard", "at", "piece", *_ENTRY]), strict=True):
                 by_shard.setdefault(shard, []).append((piece[at:], piece[:at][::-1], *entry))

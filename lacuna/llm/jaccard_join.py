@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.llm.anchors import CHUNK, Hasher
+from lacuna.llm.batches import small
 from lacuna.llm.components import component_labels
 from lacuna.llm.tables import rows_of_keys, written
 
@@ -85,7 +86,7 @@ def count_cells(texts: DataFrame, shingle: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, hasher = np.zeros(CELLS, np.int64), Hasher()
-        for batch in batches:
+        for batch in small(batches):
             for s in shingle_sets(batch.column("text").to_pylist(), shingle, hasher):
                 total += 0 if not len(s) else np.bincount((s % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
         parts = total.reshape(PARTS, -1)
@@ -110,7 +111,7 @@ def indexed_sets(keyed: DataFrame, rules: Similar) -> DataFrame:
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, hasher = counts.value, Hasher()
-        for batch in batches:
+        for batch in small(batches):
             sizes, sets, firsts = [], [], []
             for s in shingle_sets(batch.column("text").to_pylist(), rules.shingle, hasher):
                 order = np.lexsort((s, common[s % np.uint64(CELLS)]))[: rules.prefix(len(s))]
@@ -158,7 +159,7 @@ def linked_classes(docs: DataFrame, rules: Similar = Similar()) -> DataFrame:
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
-        for batch in batches:
+        for batch in small(batches):
             found = [s.view(np.int64) for s in shingle_sets(batch.column("text").to_pylist(), rules.shingle, hasher)]
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(found, pa.list_(pa.int64()))], ["key", "shingles"])
 

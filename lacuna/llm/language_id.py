@@ -185,4 +185,4 @@ def predict(docs: DataFrame, field: LanguageField, words_at_once: int = 300_000)
 
         return all_texts
 
-    return with_computed(docs, ["text"], "lang_pred string, score double", prepare)
+    return with_computed(docs, ["text"], "lang_pred string, score double", prepare, at_once=4000)

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.llm.anchors import CHUNK, Hasher, Windows, slices_of
+from lacuna.llm.batches import small
 from lacuna.llm.tables import rows_of_keys, written
 
 #: Longer texts are hashed in overlapping pieces.
@@ -52,7 +53,7 @@ def occurrences(keyed: DataFrame, spec: Windows) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(x) for x in (key, doc, *(found[f].astype(np.int64) for f in _FIELDS))], names)
 
         hasher, held, size = Hasher(), [], 0
-        for batch in batches:
+        for batch in small(batches):
             for key, doc, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 for offset, raw in pieces(spec.units(text), spec):
                     held.append((key, doc, offset, raw))
@@ -95,7 +96,7 @@ def compared(again: DataFrame, keyed: DataFrame, spec: Windows, hot: int) -> tup
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             rows = []
             for doc, text, slices in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "slices")), strict=True):
                 raw = spec.units(text)
@@ -118,9 +119,8 @@ def compared(again: DataFrame, keyed: DataFrame, spec: Windows, hot: int) -> tup
     kinds += [("windows", "bigint"), ("alone", "boolean"), ("piece", "binary")]
     types = {"bigint": pa.int64(), "boolean": pa.bool_(), "binary": pa.binary()}
     arrow = pa.schema([(n, types[t]) for n, t in kinds])
-    # One row per text, also where the table repeats it.
-    sources = texts.groupBy("key").agg(F.first("doc_id").alias("doc_id"), F.first("text").alias("text"))
-    slices = sources.join(wanted, "key").mapInArrow(cut, ", ".join(f"{n} {t}" for n, t in kinds))
+    # ``texts`` meets its spans by the same key later, so that it is shuffled once for both joins.
+    slices = texts.join(wanted, "key").mapInArrow(cut, ", ".join(f"{n} {t}" for n, t in kinds))
     shard_key = F.when(F.col("alone"), F.xxhash64("piece")).otherwise(F.col("anchor"))
     return distinct, texts, slices.withColumn("shard_key", shard_key)
 
