@@ -87,8 +87,8 @@ def count_cells(texts: DataFrame, shingle: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, hasher = np.zeros(CELLS, np.int64), Hasher()
         for batch in small(batches):
-            for s in shingle_sets(batch.column("text").to_pylist(), shingle, hasher):
-                total += 0 if not len(s) else np.bincount((s % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+            found = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column("text").to_pylist(), shingle, hasher)])
+            total += np.bincount((found % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
         parts = total.reshape(PARTS, -1)
         yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array([p.tobytes() for p in parts])], ["part", "counts"])
 
@@ -133,14 +133,29 @@ def can_link(x: str, y: str, rules: Similar) -> Column:
     return (100 + rules.percent) * most >= rules.percent * (size[0] + size[1])
 
 
-def compare(pairs: DataFrame, contents: DataFrame) -> DataFrame:
-    """Add ``shared`` and ``all``, the sizes of intersection and union, to pairs of sets ``a`` and ``b``."""
+def compare(pairs: DataFrame, sets: DataFrame, keyed: DataFrame, rules: Similar) -> DataFrame:
+    """Pairs of sets ``a`` and ``b`` with ``shared`` and ``all``, the sizes of intersection and union.
+
+    Only texts of these sets are read again; ``sets`` has the key of one for each."""
+    pairs = written(pairs)
+    held = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    wanted = written(sets.select("key", "set").join(held, "set"))
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher()
+        for batch in small(batches):
+            found = [s.view(np.int64) for s in shingle_sets(batch.column("text").to_pylist(), rules.shingle, hasher)]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(found, pa.list_(pa.int64()))], ["key", "shingles"])
+
+    read = rows_of_keys(keyed, wanted).select("key", "text").mapInArrow(shingles, "key bigint, shingles array<bigint>")
+    contents = written(read).join(wanted, "key")
     one, other = (contents.select(F.col("set").alias(c), F.col("shingles").alias(f"in_{c}")) for c in "ab")
     shared = F.size(F.array_intersect("in_a", "in_b")).cast("long")
     return (
         pairs.join(one, "a")
         .join(other, "b")
         .select("a", "b", shared.alias("shared"), (F.size("in_a") + F.size("in_b") - shared).alias("all"))
+        .distinct()  # repeated rows bring a set more than once
     )
 
 
@@ -148,30 +163,18 @@ def linked_classes(docs: DataFrame, rules: Similar = Similar()) -> DataFrame:
     """Per document: ``key``, ``doc_id``, ``n_shingles`` and ``component_id``, the smallest doc_id of its class."""
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
     members = written(indexed_sets(keyed, rules))
-    sets = members.where("size > 0").groupBy("set").agg(F.min(F.struct("key", "size", "first")).alias("s")).select("set", "s.*")
-    places = sets.select("set", "size", F.posexplode("first").alias("pos", "shingle"))
+    distinct = members.where("size > 0").groupBy("set").agg(F.min(F.struct("key", "size", "first")).alias("s"))
+    sets = distinct.select("set", "s.key", "s.size")
+    places = distinct.select("set", "s.*").select("set", "size", F.posexplode("first").alias("pos", "shingle"))
     often = places.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle")
     lists = written(places.join(often, "shingle"))
 
-    # The texts of all sets that stand in a list, once per set.
-    held = lists.select("set").distinct()
-    sources = rows_of_keys(keyed, sets.join(held, "set"))
-
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = Hasher()
-        for batch in small(batches):
-            found = [s.view(np.int64) for s in shingle_sets(batch.column("text").to_pylist(), rules.shingle, hasher)]
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(found, pa.list_(pa.int64()))], ["key", "shingles"])
-
-    read = sources.select("key", "text").mapInArrow(shingles, "key bigint, shingles array<bigint>").dropDuplicates(["key"])
-    contents = written(read.join(sets.select("key", "set"), "key").select("set", "shingles"))
-
     # Every set against the pivots of its lists.
     pivots = lists.groupBy("shingle").agg(F.min(F.struct("pos", "set", "size")).alias("p"))
     entry = F.struct("set", "size", "pos")
     near = lists.select("shingle", entry.alias("x")).join(pivots, "shingle").where("x.set <> p.set")
     stars = near.where(can_link("x", "p", rules)).select(F.col("p.set").alias("a"), F.col("x.set").alias("b")).distinct()
-    compared = written(compare(stars, contents))
+    compared = written(compare(stars, sets, keyed, rules))
     link = 100 * F.col("shared") >= rules.percent * F.col("all")
     labels = written(component_labels(compared.where(link)))
 
@@ -200,7 +203,7 @@ def linked_classes(docs: DataFrame, rules: Similar = Similar()) -> DataFrame:
         .select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b"))
         .distinct()
     )
-    more = compare(rest, contents).where(link)
+    more = compare(rest, sets, keyed, rules).where(link)
     ties = labels.select(F.col("node").alias("a"), F.col("label").alias("b")).union(more.select("a", "b"))
     final = component_labels(ties)
     named = members.join(final.withColumnRenamed("node", "set"), "set", "left").withColumn("label", F.coalesce("label", "set"))

@@ -70,7 +70,8 @@ def occurrences(keyed: DataFrame, spec: Windows) -> DataFrame:
 
 def repeated(found: DataFrame, twice: Column) -> DataFrame:
     """The occurrences whose anchor meets ``twice``, an aggregate over all of the anchor's."""
-    anchors = found.groupBy("anchor").agg(twice.alias("twice")).where("twice").select("anchor")
+    # As a table of its own, so that Spark can split a hot anchor's rows in the join.
+    anchors = written(found.groupBy("anchor").agg(twice.alias("twice")).where("twice").select("anchor"))
     return written(found.join(anchors, "anchor"))
 
 
