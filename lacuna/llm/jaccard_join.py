@@ -140,33 +140,34 @@ def compare(pairs: DataFrame, sets: DataFrame, keyed: DataFrame, rules: Similar)
     pairs = written(pairs)
     held = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     wanted = written(sets.select("key", "set").join(held, "set"))
+    texts = written(rows_of_keys(keyed, wanted).join(wanted, "key").select("set", "text"))
 
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
-        for batch in small(batches):
-            found = [s.view(np.int64) for s in shingle_sets(batch.column("text").to_pylist(), rules.shingle, hasher)]
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(found, pa.list_(pa.int64()))], ["key", "shingles"])
-
-    read = rows_of_keys(keyed, wanted).select("key", "text").mapInArrow(shingles, "key bigint, shingles array<bigint>")
-    contents = written(read).join(wanted, "key")
-    one, other = (contents.select(F.col("set").alias(c), F.col("shingles").alias(f"in_{c}")) for c in "ab")
-    shared = F.size(F.array_intersect("in_a", "in_b")).cast("long")
-    return (
-        pairs.join(one, "a")
-        .join(other, "b")
-        .select("a", "b", shared.alias("shared"), (F.size("in_a") + F.size("in_b") - shared).alias("all"))
-        .distinct()  # repeated rows bring a set more than once
+        for batch in small(batches, 200):
+            one, other = (shingle_sets(batch.column(c).to_pylist(), rules.shingle, hasher) for c in ("one", "other"))
+            shared = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(one, other, strict=True)]
+            union = [len(x) + len(y) - n for x, y, n in zip(one, other, shared, strict=True)]
+            columns = [batch.column("a"), batch.column("b"), pa.array(shared, pa.int64()), pa.array(union, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "shared", "all"])
+
+    one, other = texts.alias("one"), texts.alias("other")
+    both = (
+        pairs.join(one, F.col("a") == F.col("one.set"))
+        .join(other, F.col("b") == F.col("other.set"))
+        .select("a", "b", F.col("one.text").alias("one"), F.col("other.text").alias("other"))
     )
+    # Repeated rows bring a set more than once.
+    return both.mapInArrow(count, "a bigint, b bigint, shared bigint, all bigint").distinct()
 
 
 def linked_classes(docs: DataFrame, rules: Similar = Similar()) -> DataFrame:
     """Per document: ``key``, ``doc_id``, ``n_shingles`` and ``component_id``, the smallest doc_id of its class."""
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
     members = written(indexed_sets(keyed, rules))
-    distinct = members.where("size > 0").groupBy("set").agg(F.min(F.struct("key", "size", "first")).alias("s"))
-    sets = distinct.select("set", "s.key", "s.size")
-    places = distinct.select("set", "s.*").select("set", "size", F.posexplode("first").alias("pos", "shingle"))
-    often = places.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle")
+    sets = written(members.where("size > 0").groupBy("set").agg(F.min("key").alias("key")))
+    places = rows_of_keys(members, sets).select("set", "size", F.posexplode("first").alias("pos", "shingle"))
+    often = places.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     lists = written(places.join(often, "shingle"))
 
     # Every set against the pivots of its lists.
@@ -179,13 +180,15 @@ def linked_classes(docs: DataFrame, rules: Similar = Similar()) -> DataFrame:
     labels = written(component_labels(compared.where(link)))
 
     # Pairs in a list that are not in one class yet: those outside the list's largest class against all.
+    # The pivot has met all others, so only lists of three and more have such pairs.
     away = compared.select(F.col("a").alias("pivot"), F.col("b").alias("set"), (1 - F.col("shared") / F.col("all")).alias("away"))
     marked = (
-        lists.join(labels.withColumnRenamed("node", "set"), "set", "left")
-        .withColumn("label", F.coalesce("label", "set"))
+        lists.where("n > 2")
         .join(pivots.select("shingle", F.col("p.set").alias("pivot")), "shingle")
+        .where("set <> pivot")
+        .join(labels.withColumnRenamed("node", "set"), "set", "left")
+        .withColumn("label", F.coalesce("label", "set"))
         .join(away, ["pivot", "set"], "left")
-        .withColumn("away", F.when(F.col("set") == F.col("pivot"), 0.0).otherwise(F.col("away")))
     )
     classes = marked.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("n"))
     mixed = classes.groupBy("shingle").agg(F.max(F.struct("n", "label")).alias("most"), F.count(F.lit(1)).alias("n")).where("n > 1")
