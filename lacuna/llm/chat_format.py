@@ -71,7 +71,7 @@ class ChatTemplate:
 
 
 def escape(text: Column, template: ChatTemplate) -> Column:
-    return F.regexp_replace(text, template.pattern(""), r"\\\\")
+    return F.regexp_replace(text, template.pattern(""), r"\\")
 
 
 def unescape(text: Column, template: ChatTemplate) -> Column:
