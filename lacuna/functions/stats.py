@@ -105,29 +105,27 @@ def selected_quantiles(df: DataFrame, features: Sequence[str], qs: Sequence[floa
             bucket = F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(width) * b), F.lit(b - 1)).cast("int")
             exprs.append(F.when(inside, F.struct(F.lit(i).alias("t"), bucket.alias("b"))))
         tagged = counts.select("x", "n", F.explode(F.filter(F.array(*exprs), lambda e: e.isNotNull())).alias("k"))
-        hist = tagged.groupBy("k.t", "k.b").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("d")).collect()
+        hist = tagged.groupBy("k.t", "k.b").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("d"), F.min("x").alias("lo"), F.max("x").alias("hi")).collect()
         per: dict[int, list] = {}
         for r in hist:
-            per.setdefault(r["t"], []).append((r["b"], r["n"], r["d"]))
+            per.setdefault(r["t"], []).append((r["b"], r["n"], r["d"], r["lo"], r["hi"]))
         leaves = []
         for i, ((f, rank), (lo, hi, below)) in enumerate(open_):
             acc = below
-            for bk, n, d in sorted(per.get(i, [])):
+            for _, n, d, new_lo, new_hi in sorted(per.get(i, [])):
                 if acc + n > rank:
-                    width = (hi - lo) or 1.0
-                    new_lo = lo + bk * width / b
-                    new_hi = hi if bk == b - 1 else lo + (bk + 1) * width / b
-                    if d <= LEAF_DISTINCT or new_lo == lo and new_hi == hi:
-                        leaves.append((f, rank, new_lo, new_hi, acc, bk == b - 1))
+                    # The bucket's own values bound the next range, so rounding can't move one out of it.
+                    if d <= LEAF_DISTINCT:
+                        leaves.append((f, rank, new_lo, new_hi, acc))
                         del targets[(f, rank)]
                     else:
                         targets[(f, rank)] = [new_lo, new_hi, acc]
                     break
                 acc += n
-        for f, rank, lo, hi, below, last in leaves:
-            upper = F.col("x") <= F.lit(hi) if last else F.col("x") < F.lit(hi)
+        for f, rank, lo, hi, below in leaves:
+            inside = (F.col("var") == F.lit(f)) & (F.col("x") >= F.lit(lo)) & (F.col("x") <= F.lit(hi))
             rows = sorted(
-                (r["x"], r["n"]) for r in counts.filter((F.col("var") == F.lit(f)) & (F.col("x") >= F.lit(lo)) & upper).collect()
+                (r["x"], r["n"]) for r in counts.filter(inside).collect()
             )
             acc = below
             for x, n in rows:

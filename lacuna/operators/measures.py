@@ -45,7 +45,7 @@ def parse_reading_date(text: Column) -> Column:
     """YYYY-MM-DD, the date part of YYYY-MM-DDTHH:MM:SS, or DD/MM/YYYY; else null."""
     t = text
     iso = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    iso_time = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}")
+    iso_time = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$")
     dmy = t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$")
     return (
         F.when(iso, F.try_to_date(t, "yyyy-MM-dd"))

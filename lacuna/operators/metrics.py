@@ -157,7 +157,7 @@ def epoch_summary(preds: DataFrame) -> DataFrame:
     binary = rank.join(mean_squared_error(b, GROUP), list(GROUP)).select(
         *GROUP, F.col("auroc"), F.col("average_precision").alias("auprc"), F.col("mse").alias("loss")
     )
-    m = multiclass_rows(preds)
+    m = multiclass_rows(preds).filter(~F.coalesce(F.isnan("prediction"), F.lit(False)))
     mc = multiclass_auroc(m.filter(F.col("log_probs").isNotNull()), GROUP).join(
         multiclass_log_loss(m, GROUP), list(GROUP), "full"
     ).select(*GROUP, F.col("multiclass_auroc").alias("auroc"), F.lit(None).cast("double").alias("auprc"), F.col("log_loss").alias("loss"))

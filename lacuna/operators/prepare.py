@@ -124,7 +124,7 @@ def degrade_validation(
         from lacuna.functions.stats import quantiles
 
         thr = {f: v[0] for f, v in quantiles(valid, numeric, [quantile]).items()}
-        hits = {f: F.coalesce(col(f) < lit_double(thr[f]), F.lit(False)) for f in numeric}
+        hits = {f: F.coalesce(col(f) > lit_double(thr[f]), F.lit(False)) for f in numeric}
         valid = valid.withColumns(
             {**{f: F.when(hits[f], F.lit(0.0)).otherwise(col(f)) for f in numeric},
              **{missing_name(f): col(missing_name(f)) | hits[f] for f in numeric}}

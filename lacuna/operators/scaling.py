@@ -98,8 +98,8 @@ def histogram(df: DataFrame, features: Sequence[str], bins: int = 10) -> DataFra
     cells = []
     for f, (lo, hi) in ranges.items():
         v = clean(col(f))
-        # least() skips nulls, so a missing value must not reach it
-        b = F.when(v.isNotNull(), F.least(F.floor((v - F.lit(lo)) * F.lit(float(bins)) / F.lit(hi - lo)), F.lit(bins - 1)).cast("int"))
+        # The number of later bins' lower bounds, as returned, that the value reaches.
+        b = sum(((v >= F.lit(lo + i * (hi - lo) / bins)).cast("int") for i in range(1, bins)), F.when(v.isNotNull(), F.lit(0)))
         cells.append(F.struct(F.lit(f).alias("variable"), b.alias("bin")))
     counted = (
         df.select(F.explode(F.array(*cells)).alias("c"))

@@ -100,7 +100,7 @@ def train_modulated_and_validate(spark: SparkSession, root: str, max_epochs: int
     rows, d = network_rows(spark, root, v, v.filter("is_train"))
     rows = rows.withColumn("target", F.col("dementia").cast("double"))
     cfg = network.NetworkConfig(n_inputs=d, **PRESET)
-    fit = modulated.FitConfig(rounds=max_epochs, local_epochs=2, rate=0.01, seed=MODEL_SEED, patience=patience)
+    fit = modulated.FitConfig(rounds=max_epochs, local_epochs=1, rate=0.01, seed=MODEL_SEED, patience=patience)
     run = uuid.uuid4().hex
     base = _new_dir(spark, "runs")
     log, ckpt = f"{base}/predictions", f"{base}/checkpoints"
@@ -117,6 +117,8 @@ def train_modulated_and_validate(spark: SparkSession, root: str, max_epochs: int
         auc = metrics.ranking_metrics(metrics.score_counts(logged, []), [], cut=False, max_group_rows=n_valid).first()["auroc"]
         if auc is not None and (best["auc"] is None or auc > best["auc"]):
             best.update(auc=auc, epoch=epoch, params={k: x.copy() for k, x in params.items()}, bad=0)
+        elif auc is not None and auc == best["auc"]:
+            best["bad"] = 0
         else:
             best["bad"] += 1
         return best["bad"] > patience
@@ -134,7 +136,7 @@ def train_modulated_and_validate(spark: SparkSession, root: str, max_epochs: int
 
 
 # Damage levels of the robustness sweep: random removal shares, quantile
-# levels (cells below are masked; lower is harsher) and masked feature counts.
+# levels (cells above are masked; lower is harsher) and masked feature counts.
 RANDOM_LEVELS = (0.0, 0.2, 0.4, 0.6, 0.8)
 QUANTILE_LEVELS = (0.2, 0.4, 0.6, 0.8)
 FEATURE_LEVELS = (1, 2, 3, 4, 5)
@@ -213,10 +215,10 @@ def robustness_evaluation(spark: SparkSession, root: str, replicates: int = BOOT
         for j, q in enumerate(QUANTILE_LEVELS):
             t = thresholds[f][j]
             q_thr = F.when(F.col("level") == F.lit(float(q)), F.lit(t)).otherwise(q_thr)
-        below = F.coalesce(xs[i] < q_thr, F.lit(False))
+        above = F.coalesce(xs[i] > q_thr, F.lit(False))
         masks.append(
             F.when(F.col("paradigm") == "random", drawn)
-            .when(F.col("paradigm") == "quantile", below)
+            .when(F.col("paradigm") == "quantile", above)
             .otherwise(F.lit(float(i)) < F.col("level"))
         )
     x2 = F.array(*[F.when(masks[i], F.lit(0.0)).otherwise(xs[i]) for i in range(n)], F.col("x")[n])
@@ -248,8 +250,8 @@ def noise_robustness_evaluation(spark: SparkSession, root: str, replicates: int
         sigma = uniform(DAMAGE_SEED, "noise-scale", F.lit(f), F.col("visit_id"), F.col("level")) * top * F.lit(s)
         z = gaussian(DAMAGE_SEED, "noise", F.lit(f), F.col("visit_id"), F.col("level"))
         noisy[f] = clean(col(f)) + sigma * z
-        # Signal: the cell's strength over the largest strength this level allows.
-        sig[f] = F.when(top > 0, sigma / (top * F.lit(max(stats[g]["std"] or 0.0 for g in FEATURES))))
+        # Signal: the cell's strength on one scale for all levels; 0 without noise.
+        sig[f] = F.coalesce(F.try_divide(sigma, F.lit(max(NOISE_LEVELS) * max(stats[g]["std"] or 0.0 for g in FEATURES))), F.lit(0.0))
     grid = grid.withColumns({**noisy, **{f + "_signal": sig[f] for f in FEATURES}})
     grid = grid.filter(((F.col("level") < 0) & F.col("is_train")) | ((F.col("level") >= 0) & ~F.col("is_train")))
     params = params_dict(fit_mean_std(grid.filter(F.col("level") < 0), FEATURES))

@@ -75,13 +75,14 @@ def fit_linear_svm(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_baseline(spark: SparkSession, root: str) -> DataFrame:
-    """Fit a logistic baseline, save it, reload it and score every labelled visit."""
+    """Fit a logistic baseline, save it, reload it and score every visit."""
     v = labelled_split(spark, root)
     model = baselines.fit_baseline("logistic", v.filter("is_train"), FEATURES, "dementia", balance=True)
     path = f"{shared_dir(spark)}/models/logistic-{uuid.uuid4().hex}"
     model.write().overwrite().save(path)
     loaded = PipelineModel.load(path)
-    return baselines.positive_probability(loaded, v, ["visit_id", "dementia"]).select(*OUT_COLUMNS)
+    every = read_table(spark, root, "visits")
+    return baselines.positive_probability(loaded, every, ["visit_id", "dementia"]).select(*OUT_COLUMNS)
 
 
 # Network preset for the visit table: hidden widths, modulator widths.
@@ -101,34 +102,43 @@ def network_rows(spark: SparkSession, root: str, v: DataFrame, fit_rows: DataFra
     return rows, len(FEATURES) + 1
 
 
+def _fitted_network(rows: DataFrame, d: int, plus: bool) -> tuple[network.NetworkConfig, dict]:
+    cfg = network.NetworkConfig(n_inputs=d, plus=plus, **PRESET)
+    fit = modulated.FitConfig(rounds=40, local_epochs=2, rate=0.01, seed=MODEL_SEED, patience=3)
+    params, _, _ = modulated.fit_early_stopping(rows.filter("is_train"), cfg, fit, "visit_id")
+    return cfg, params
+
+
 def fit_modulated(spark: SparkSession, root: str, plus: bool = False) -> DataFrame:
     """Fit the modulated network on training visits; predict validation visits."""
     v = labelled_split(spark, root)
     rows, d = network_rows(spark, root, v, v.filter("is_train"))
-    cfg = network.NetworkConfig(n_inputs=d, plus=plus, **PRESET)
-    fit = modulated.FitConfig(rounds=40, local_epochs=2, rate=0.01, seed=MODEL_SEED, patience=3)
-    params, _, _ = modulated.fit_early_stopping(rows.filter("is_train"), cfg, fit, "visit_id")
+    cfg, params = _fitted_network(rows, d, plus)
     return modulated.score(rows.filter(~F.col("is_train")), cfg, params, "visit_id", ["dementia"]).select(*OUT_COLUMNS)
 
 
-def _seeded_network(plus: bool, d: int) -> tuple[network.NetworkConfig, dict]:
-    cfg = network.NetworkConfig(n_inputs=d, plus=plus, **PRESET)
-    return cfg, network.init_params(cfg, MODEL_SEED)
+def _score_every_visit(spark: SparkSession, root: str, plus: bool) -> DataFrame:
+    """Fit the network on labelled visits, save it, reload it and score all visits."""
+    v = labelled_split(spark, root)
+    train = v.filter("is_train")
+    cfg, params = _fitted_network(*network_rows(spark, root, v, train), plus)
+    path = f"{shared_dir(spark)}/models/network-{uuid.uuid4().hex}"
+    spark.createDataFrame([(network.params_to_json(params), cfg.to_json())], "params string, config string").write.json(path)
+    saved = spark.read.schema("params string, config string").json(path).first()
+    every = read_table(spark, root, "visits").withColumn("is_train", F.lit(False))
+    rows, _ = network_rows(spark, root, every, train)
+    cfg, params = network.NetworkConfig.from_json(saved["config"]), network.params_from_json(saved["params"])
+    return modulated.score(rows, cfg, params, "visit_id", ["dementia"]).select(*OUT_COLUMNS)
 
 
 def score_modulated(spark: SparkSession, root: str) -> DataFrame:
-    """Score every labelled visit with a given network (seeded weights)."""
-    v = labelled_split(spark, root)
-    rows, d = network_rows(spark, root, v, v)
-    cfg, params = _seeded_network(False, d)
-    return modulated.score(rows, cfg, params, "visit_id", ["dementia"]).select(*OUT_COLUMNS)
+    """Every visit scored by a fitted and reloaded modulated network."""
+    return _score_every_visit(spark, root, plus=False)
 
 
 def score_modulated_plus(spark: SparkSession, root: str) -> DataFrame:
-    v = labelled_split(spark, root)
-    rows, d = network_rows(spark, root, v, v)
-    cfg, params = _seeded_network(True, d)
-    return modulated.score(rows, cfg, params, "visit_id", ["dementia"]).select(*OUT_COLUMNS)
+    """The same with a fixed dense layer added to a bias-free modulated one."""
+    return _score_every_visit(spark, root, plus=True)
 
 
 def cross_validate(spark: SparkSession, root: str, n_splits: int = 3, parallelism: int | None = None) -> DataFrame:

@@ -150,7 +150,7 @@ STANDARDIZE_MEASUREMENTS_SQL = (
 
 _TAKEN = (
     "CASE WHEN regexp_matches(taken_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN CAST(try_strptime(taken_date, '%Y-%m-%d') AS DATE) "
-    "WHEN regexp_matches(taken_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}') "
+    "WHEN regexp_matches(taken_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$') "
     "THEN CAST(try_strptime(substr(taken_date, 1, 10), '%Y-%m-%d') AS DATE) "
     "WHEN regexp_matches(taken_date, '^[0-9]{2}/[0-9]{2}/[0-9]{4}$') THEN CAST(try_strptime(taken_date, '%d/%m/%Y') AS DATE) END"
 )

@@ -392,8 +392,8 @@ HISTOGRAM_SQL = (
     "CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM cells WHERE x IS NOT NULL GROUP BY variable), "
     "b AS (SELECT r.variable, CAST(i AS INTEGER) AS bin, r.lo + i * (r.hi - r.lo) / 10 AS lo, "
     "CASE WHEN i < 9 THEN r.lo + (i + 1) * (r.hi - r.lo) / 10 ELSE r.hi END AS hi FROM r, range(10) t(i)), "
-    "c AS (SELECT cells.variable, CAST(least(floor((x - r.lo) * 10.0 / (r.hi - r.lo)), 9) AS INTEGER) AS bin, count(*) AS n "
-    "FROM cells JOIN r ON cells.variable = r.variable WHERE x IS NOT NULL GROUP BY ALL) "
+    "c AS (SELECT b.variable, b.bin, count(*) AS n FROM cells JOIN b ON cells.variable = b.variable "
+    "AND x >= b.lo AND (x < b.hi OR b.bin = 9) GROUP BY ALL) "
     "SELECT b.variable, b.bin, b.lo, b.hi, CAST(coalesce(c.n, 0) AS BIGINT) AS count FROM b LEFT JOIN c ON b.variable = c.variable AND b.bin = c.bin"
 )
 
