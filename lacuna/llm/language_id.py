@@ -22,9 +22,9 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +34,8 @@ BUCKETS = 1 << 16
 #: Features of a word: itself, six affixes, and its first nine trigrams.
 SLOTS = 16
 UNKNOWN = "und"
+#: Odd multipliers of the feature hash.
+_BASE, _SPREAD = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -46,13 +48,29 @@ class LanguageField:
     transitions: np.ndarray
 
 
-def features(word: str) -> list[int]:
-    """Hashed features of one word, filled up with the empty slot."""
-    marked = f"<{word.lower()}>"
-    named = [marked, *(f"^{marked[1 : 1 + k]}" for k in (1, 2, 3)), *(f"{marked[-1 - k : -1]}$" for k in (1, 2, 3))]
-    named += [marked[i : i + 3] for i in range(min(len(marked) - 2, SLOTS - len(named)))]
-    slots = [crc32(x.encode("utf-8", "surrogatepass")) % BUCKETS for x in named]
-    return slots + [BUCKETS] * (SLOTS - len(slots))
+def features(words: list[str]) -> np.ndarray:
+    """Hashed features of each word (one row per word), filled up with the empty slot.
+
+    A feature is a stretch of the word between its marks. Running sums over
+    all letters give the hash of any stretch."""
+    marked = [f"<{w.lower()}>" for w in words]
+    letters = np.frombuffer("".join(marked).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    powers = np.cumprod(np.full(len(letters) + 1, _BASE, np.uint64))
+    inverse = np.cumprod(np.full(len(letters) + 1, pow(_BASE, -1, 1 << 64), np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((letters + np.uint64(1)) * powers[:-1])])
+    stop = np.cumsum(np.fromiter(map(len, marked), np.int64, len(marked)))
+    start = np.concatenate([np.zeros(1, np.int64), stop])[:-1]
+
+    def hashed(kind: int, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        mixed = (sums[end] - sums[first]) * inverse[first] + np.uint64(kind)
+        return ((mixed ^ mixed >> np.uint64(32)) * np.uint64(_SPREAD) >> np.uint64(48)).astype(np.int64) % BUCKETS
+
+    slots = [hashed(0, start, stop)]
+    slots += [hashed(k, start + 1, np.minimum(start + 1 + k, stop)) for k in (1, 2, 3)]
+    slots += [hashed(3 + k, np.maximum(stop - 1 - k, start), stop - 1) for k in (1, 2, 3)]
+    for i in range(SLOTS - len(slots)):
+        slots.append(np.where(start + i + 3 <= stop, hashed(7, np.minimum(start + i, stop), np.minimum(start + i + 3, stop)), BUCKETS))
+    return np.stack(slots, axis=1)
 
 
 def emissions(scores: np.ndarray) -> np.ndarray:
@@ -100,7 +118,7 @@ def fit_field(texts: list[str], labels: list[str], epochs: int = 6, rate: float
     for text, label in zip(texts, labels, strict=True):
         words = [vocabulary.setdefault(w, len(vocabulary)) for w in text.split()]
         pieces += [(words[i : i + 20], languages.index(label)) for i in range(0, len(words), 20)]
-    table = np.array([features(w) for w in vocabulary], dtype=np.int64).reshape(-1, SLOTS)
+    table = features(list(vocabulary))
     field = LanguageField(
         languages, np.zeros((BUCKETS + 1, len(languages))), np.zeros((len(languages),) * 2)
     )
@@ -149,17 +167,13 @@ def predict(docs: DataFrame, field: LanguageField, words_at_once: int = 300_000)
 
     def prepare():
         held = model()
-        known: dict[str, np.ndarray] = {}
 
         def scores_of(words: list[str]) -> np.ndarray:
-            new = list({w for w in words if w not in known})
-            if len(known) > words_at_once:
-                known.clear()
-                new = list(set(words))
-            for i in range(0, len(new), 20_000):
-                some = new[i : i + 20_000]
-                known.update(zip(some, held.weights[np.array([features(w) for w in some])].sum(axis=1), strict=True))
-            return np.array([known[w] for w in words])
+            numbered = pa.array(words, pa.large_string()).dictionary_encode()
+            distinct = numbered.dictionary.to_pylist()
+            slots = [features(distinct[i : i + 20_000]) for i in range(0, len(distinct), 20_000)]
+            parts = [sum(held.weights[of_kind] for of_kind in some.T) for some in slots]
+            return np.concatenate(parts)[numbered.indices.to_numpy()]
 
         def label(texts: list[list[str]]) -> list[tuple]:
             lengths = np.array([len(t) for t in texts])
