@@ -28,11 +28,16 @@ def coded_rows(source: DataFrame, codes, code_col: str = "code") -> DataFrame:
 def assemble_variables(keys: DataFrame, source: DataFrame, key: str, codes, value_cols=("obs_id", "value")) -> DataFrame:
     """Left-join every key to its coded source rows; keys without any keep
     one row of nulls. The code filter applies to the source before the join,
-    so it reaches the scan and unmatched keys survive."""
+    so it reaches the scan and unmatched keys survive.
+
+    A left join can't split a key with very many source rows. So matches come
+    from an inner join, which can, and the keys without any are added."""
     rows = coded_rows(source, codes).select(key, *value_cols)
     if "value" in value_cols:
         rows = rows.withColumn("value", clean(F.col("value")))
-    return keys.select(key).join(rows, key, "left")
+    keys = keys.select(key)
+    unmatched = keys.join(rows.select(key).distinct(), key, "left_anti")
+    return keys.join(rows, key).unionByName(unmatched, allowMissingColumns=True)
 
 
 def apply_operations(c: Column, operations) -> Column:

@@ -29,9 +29,11 @@ def pressure_side(text: Column, first: bool) -> Column:
     return parse_number(F.element_at(fields, 1 if first else -1))
 
 
-def standardize_measurements(readings: DataFrame) -> DataFrame:
-    """Height (cm), weight (kg), systolic and diastolic pressure per reading."""
+def standardize_measurements(readings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Height (cm), weight (kg), systolic and diastolic pressure per reading,
+    next to the columns in ``keep``."""
     return readings.select(
+        *keep,
         "reading_id",
         "patient_id",
         quantity_before(F.col("height_text"), "cm").alias("height_cm"),

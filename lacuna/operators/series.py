@@ -58,10 +58,12 @@ def sequence_pieces(indexed: DataFrame, piece_minutes: int = SEQUENCE_PIECE_MINU
 
     This is the bounded form of a stay's sequence: a stay holding a large
     share of all rows is cut by time, so its rows are sorted by many tasks
-    and no single row grows with the whole stay."""
+    and no single row grows with the whole stay. The rows are dealt by stay
+    and piece first: a join on the stay before this would otherwise leave
+    all of a stay's pieces in one task."""
     item = F.struct("minute", "obs_id", "value", "code")
-    piece = F.floor(F.col("minute") / F.lit(piece_minutes)).cast("long").alias("piece")
-    return indexed.groupBy("stay_id", piece).agg(
+    piece = F.floor(F.col("minute") / F.lit(piece_minutes)).cast("long")
+    return indexed.withColumn("piece", piece).repartition("stay_id", "piece").groupBy("stay_id", "piece").agg(
         F.count(F.lit(1)).alias("n_rows"), F.array_sort(F.collect_list(item)).alias("rows")
     )
 

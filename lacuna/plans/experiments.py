@@ -15,6 +15,7 @@ from lacuna.functions.keyed import gaussian, uniform
 from lacuna.functions.stats import moments, quantiles
 from lacuna.operators import assemble, baselines, bootstrap, measures, metrics, missing, modulated, network
 from lacuna.operators.clean import null_out_of_range
+from lacuna.operators.observations import current_observations
 from lacuna.operators.scaling import fit_mean_std, params_dict
 from lacuna.operators.spec import read_spec
 from lacuna.plans.models import MODEL_SEED, PRESET, labelled_split, network_rows
@@ -62,12 +63,15 @@ def build_stay_dataset(spark: SparkSession, root: str, path: str | None = None)
     """One row per stay: the mean of each observation variable (after the
     spec's operations and range cleaning), its missing flag, the imputed
     value by the spec, and the standardised total of each drug; saved as a
-    bundle. All per-stay aggregates are one grouped pass (combined map-side)."""
+    bundle. Repeated and superseded observations count once, with their latest
+    value. Rows are dealt by stay and observation before they are averaged, so
+    many tasks share a stay with very many."""
     spec = read_spec(read_table(spark, root, "variables"))
     obs_vars = [n for n, s in spec.items() if s.source_table == "observations"]
     drugs = {c.lower(): s.standard_unit for s in spec.values() if s.category == "medication" for c in s.codes}
-    long = assemble.apply_variable_spec(read_table(spark, root, "observations"), read_table(spark, root, "admissions"), spec)
-    per_obs = long.groupBy("stay_id").agg(
+    current = current_observations(read_table(spark, root, "observations"))
+    long = assemble.apply_variable_spec(current, read_table(spark, root, "admissions"), spec)
+    per_obs = long.repartition("stay_id", "obs_id").groupBy("stay_id").agg(
         *[F.avg(F.when(F.col("variable") == F.lit(n), F.col("value"))).alias(n) for n in obs_vars]
     )
     doses = measures.standardize_doses(read_table(spark, root, "doses"), read_table(spark, root, "patients"), drugs)

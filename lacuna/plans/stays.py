@@ -58,10 +58,8 @@ def standardize_measurements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def derive_body_measures(spark: SparkSession, root: str) -> DataFrame:
-    r = _readings(spark, root)
-    m = measures.standardize_measurements(r).join(
-        r.select("reading_id", measures.parse_reading_date(F.col("taken_date")).alias("taken"), "sex_text"), "reading_id"
-    )
+    r = _readings(spark, root).withColumn("taken", measures.parse_reading_date(F.col("taken_date")))
+    m = measures.standardize_measurements(r, keep=("taken", "sex_text"))
     return measures.derive_body_measures(m, read_table(spark, root, "patients"))
 
 

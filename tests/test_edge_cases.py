@@ -1,11 +1,12 @@
 """Small tables made up for the tests, one per documented boundary."""
 
 import math
+import re
 
 from pyspark.sql import functions as F
 
 from lacuna.functions.keyed import uniform
-from lacuna.operators import bootstrap, clean, degrade, encoding, measures, metrics, series, splits
+from lacuna.operators import assemble, bootstrap, clean, degrade, encoding, measures, metrics, series, splits
 from tests.compare import assert_rows
 
 
@@ -253,3 +254,25 @@ def test_sequences_cross_pieces_in_order(spark):
         mine = sorted((m, o, v, c) for s, o, c, m, v in rows if s == stay)
         assert out[stay]["n_rows"] == len(mine)
         assert [(e["minute"], e["code"], e["value"]) for e in out[stay]["sequence"]] == [(m, c, v) for m, _, v, c in mine]
+
+
+def test_pieces_of_a_stay_are_dealt_to_many_tasks_after_a_join(spark):
+    # Made-up rows of three stays, joined by stay without a broadcast.
+    rows = spark.range(4000).select(
+        (F.col("id") % 3).alias("stay_id"), F.col("id").alias("obs_id"), F.lit("HR").alias("code"), F.col("id").cast("int").alias("minute"), F.lit(1.0).alias("value")
+    )
+    joined = rows.join(spark.createDataFrame([(0,), (1,), (2,)], "stay_id long").hint("merge"), "stay_id")
+    pieces = series.sequence_pieces(joined, piece_minutes=10)
+    # Spark merges small partitions, so look at the plan, not at the tasks of this small table.
+    plan = pieces._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(stay_id#\d+L?, piece#\d+L?", plan)
+    assert pieces.agg(F.sum("n_rows"), F.count("*")).first()[:] == (4000, 1200)
+
+
+def test_keys_without_source_rows_stay_once_each(spark):
+    # Made-up keys: matched, unmatched, repeated and null.
+    keys = spark.createDataFrame([(1,), (2,), (2,), (3,), (None,)], "stay_id long")
+    source = spark.createDataFrame([(1, 10, "lac", 1.5), (1, 11, " LAC ", float("nan")), (3, 12, "HR", 70.0), (None, 13, "LAC", 2.0)], "stay_id long, obs_id long, code string, value double")
+    out = assemble.assemble_variables(keys, source, "stay_id", ["LAC"])
+    assert out.columns == ["stay_id", "obs_id", "value"]
+    assert_rows(out, [(1, 10, 1.5), (1, 11, None), (2, None, None), (2, None, None), (3, None, None), (None, None, None)])
