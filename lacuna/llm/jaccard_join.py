@@ -15,6 +15,11 @@ exact and rests on three relations between sets:
   distance (Jaccard distance is a metric), and only those within the bound
   are compared.
 
+Each set also has a parity mark: one bit for each of many cells, telling
+whether the cell has an odd number of the set's shingles. Two sets differ in at
+least as many shingles as their marks in bits, so most pairs that don't link
+are known by their marks, and their texts stay where they are.
+
 How rare a shingle is, is read from a table of counts of fixed size, in which
 shingles share cells. That can only change the order, not the result.
 
@@ -41,6 +46,8 @@ from lacuna.llm.tables import rows_of_keys, written
 
 #: Cells of the table of counts, and the parts in which tasks send it.
 CELLS, PARTS = 1 << 19, 32
+#: Bits of a parity mark.
+MARK_BITS = 1024
 
 
 @dataclass(frozen=True)
@@ -105,25 +112,34 @@ def count_cells(texts: DataFrame, shingle: int) -> np.ndarray:
     return counts.ravel()
 
 
+def parity_mark(shingles: np.ndarray) -> np.ndarray:
+    """For each cell, whether it has an odd number of the shingles; as longs."""
+    cells = (shingles >> np.uint64(40)) % np.uint64(MARK_BITS)
+    return np.packbits(np.bincount(cells.astype(np.int64), minlength=MARK_BITS) & 1).view(np.int64)
+
+
 def indexed_sets(keyed: DataFrame, rules: Similar) -> DataFrame:
-    """Per text: ``size`` of its set, ``set`` (a hash of the whole set) and ``first``, its rarest shingles in order."""
+    """Per text: ``size`` of its set, ``set`` (a hash of the whole set), its parity ``mark``, and ``first``, its rarest shingles in order."""
     counts = keyed.sparkSession.sparkContext.broadcast(count_cells(keyed, rules.shingle).astype(np.uint32))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, hasher = counts.value, Hasher()
         for batch in small(batches):
-            sizes, sets, firsts = [], [], []
+            sizes, sets, marks, firsts = [], [], [], []
             for s in shingle_sets(batch.column("text").to_pylist(), rules.shingle, hasher):
                 order = np.lexsort((s, common[s % np.uint64(CELLS)]))[: rules.prefix(len(s))]
                 sizes.append(len(s))
                 sets.append(int((s * (s >> np.uint64(17) | np.uint64(1))).sum(dtype=np.uint64).view(np.int64)))
+                marks.append(parity_mark(s))
                 firsts.append(s[order].view(np.int64))
+            longs = pa.list_(pa.int64())
+            computed = [pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.array(marks, longs), pa.array(firsts, longs)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.array(firsts, pa.list_(pa.int64()))],
-                ["key", "doc_id", "size", "set", "first"],
+                [batch.column("key"), batch.column("doc_id"), *computed], ["key", "doc_id", "size", "set", "mark", "first"]
             )
 
-    return keyed.select("key", "doc_id", "text").mapInArrow(index, "key bigint, doc_id bigint, size bigint, set bigint, first array<bigint>")
+    kind = "key bigint, doc_id bigint, size bigint, set bigint, mark array<bigint>, first array<bigint>"
+    return keyed.select("key", "doc_id", "text").mapInArrow(index, kind)
 
 
 def can_link(x: str, y: str, rules: Similar) -> Column:
@@ -133,11 +149,20 @@ def can_link(x: str, y: str, rules: Similar) -> Column:
     return (100 + rules.percent) * most >= rules.percent * (size[0] + size[1])
 
 
+def without_far_pairs(pairs: DataFrame, sets: DataFrame, rules: Similar) -> DataFrame:
+    """The pairs ``a`` and ``b`` whose marks leave room for a link."""
+    marked = sets.select("set", "size", "mark")
+    both = pairs.join(marked.alias("x"), F.col("a") == F.col("x.set")).join(marked.alias("y"), F.col("b") == F.col("y.set"))
+    odd = F.zip_with("x.mark", "y.mark", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(odd, F.lit(0), lambda total, n: total + n)
+    return both.where((100 + rules.percent) * differ <= (100 - rules.percent) * (F.col("x.size") + F.col("y.size"))).select("a", "b")
+
+
 def compare(pairs: DataFrame, sets: DataFrame, keyed: DataFrame, rules: Similar) -> DataFrame:
-    """Pairs of sets ``a`` and ``b`` with ``shared`` and ``all``, the sizes of intersection and union.
+    """Pairs of sets ``a`` and ``b`` with ``shared`` and ``all``, the sizes of intersection and union; pairs far apart are left out.
 
     Only texts of these sets are read again; ``sets`` has the key of one for each."""
-    pairs = written(pairs)
+    pairs = written(without_far_pairs(pairs, sets, rules))
     held = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     wanted = written(sets.select("key", "set").join(held, "set"))
     texts = written(rows_of_keys(keyed, wanted).join(wanted, "key").select("set", "text"))
@@ -165,7 +190,7 @@ def linked_classes(docs: DataFrame, rules: Similar = Similar()) -> DataFrame:
     """Per document: ``key``, ``doc_id``, ``n_shingles`` and ``component_id``, the smallest doc_id of its class."""
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
     members = written(indexed_sets(keyed, rules))
-    sets = written(members.where("size > 0").groupBy("set").agg(F.min("key").alias("key")))
+    sets = written(members.where("size > 0").groupBy("set").agg(F.min("key").alias("key"), F.any_value("size").alias("size"), F.any_value("mark").alias("mark")))
     places = rows_of_keys(members, sets).select("set", "size", F.posexplode("first").alias("pos", "shingle"))
     often = places.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     lists = written(places.join(often, "shingle"))
