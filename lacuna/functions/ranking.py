@@ -11,16 +11,18 @@ when its measured size is small, which it is: groups x buckets rows.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 1 << 16
 
 
-def bucket_count(n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
-    return int(min(MAX_BUCKETS, max(1, math.ceil(n_rows / rows_per_bucket))))
+def bucket_count(n_rows: int) -> int:
+    return int(min(MAX_BUCKETS, max(1, math.ceil(n_rows / ROWS_PER_BUCKET))))
 
 
 def rank_by_uniform(
@@ -48,6 +50,46 @@ def rank_by_uniform(
     )
 
 
+def rows_at_ranks(
+    df: DataFrame, group_cols: list[str], u_col: str, tie_cols: list[str], ranks: dict[tuple, int], n_rows: int
+) -> DataFrame:
+    """Per group in ``ranks`` (a tuple of values), the row at that zero-based rank by ``u_col``, then ``tie_cols``.
+
+    Counts per bucket tell which bucket of a group holds the row, so only the
+    rows of that bucket are shuffled and sorted. ``u_col`` must be uniform on
+    [0, 1)."""
+    k = bucket_count(n_rows)
+    bucketed = df.withColumn("__bucket", F.least(F.floor(F.col(u_col) * k), F.lit(k - 1)).cast("int"))
+
+    def chosen(values: dict[tuple, int]) -> Column:
+        """The value of the row's group; null for other groups."""
+        found = F.lit(None).cast("long")
+        for group, value in values.items():
+            same = reduce(and_, [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(group_cols, group, strict=True)])
+            found = F.when(same, F.lit(value)).otherwise(found)
+        return found
+
+    totals = bucketed.groupBy(*group_cols, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
+    upto = Window.partitionBy(*group_cols).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One row per group: the bucket in which its rank falls.
+    holding = (
+        totals.withColumn("__end", F.sum("__n").over(upto))
+        .withColumn("__rank", chosen(ranks))
+        .where((F.col("__rank") < F.col("__end")) & (F.col("__rank") >= F.col("__end") - F.col("__n")))
+        .select(*group_cols, "__bucket", (F.col("__rank") - F.col("__end") + F.col("__n")).alias("__inside"))
+        .collect()
+    )
+    buckets = {tuple(r[c] for c in group_cols): r["__bucket"] for r in holding}
+    places = {tuple(r[c] for c in group_cols): r["__inside"] for r in holding}
+    inside = Window.partitionBy(*group_cols).orderBy(u_col, *tie_cols)
+    return (
+        bucketed.where(F.col("__bucket") == chosen(buckets))
+        .withColumn("__at", F.row_number().over(inside) - 1)
+        .where(F.col("__at") == chosen(places))
+        .drop("__bucket", "__at")
+    )
+
+
 SCORE_BUCKETS = 4096
 
 

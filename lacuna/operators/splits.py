@@ -1,7 +1,7 @@
 """Exact-size random splits and samples that do not depend on row order.
 
 Each row (or entity) gets a keyed uniform draw. Per group the k-th smallest
-draw is found with a bucketed distributed rank, and membership is then a
+draw is found by counting draws per bucket and sorting one bucket, and membership is then a
 comparison against that boundary: the final table is a projection of the
 input with no join back and no extra shuffle.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lacuna.functions.columns import col
 from lacuna.functions.keyed import uniform
-from lacuna.functions.ranking import rank_by_uniform
+from lacuna.functions.ranking import rows_at_ranks
 
 
 def floor_share(ratio: float, n: int) -> int:
@@ -56,18 +56,8 @@ def _boundaries(narrow: DataFrame, group_cols: list[str], key: str, quotas: dict
     wanted = {g: k for g, k in quotas.items() if k > 0}
     if not wanted:
         return {}
-    ranked = rank_by_uniform(narrow, group_cols, "u", [key], n_rows)
-    conds = []
-    for g, k in wanted.items():
-        g = g if isinstance(g, tuple) else (g,)
-        test = F.col("rank") == F.lit(k - 1)
-        for c, v in zip(group_cols, g):
-            test = test & (F.col(c).eqNullSafe(F.lit(v)))
-        conds.append(test)
-    expr = conds[0]
-    for c in conds[1:]:
-        expr = expr | c
-    rows = ranked.filter(expr).select(*group_cols, "u", key).collect()
+    ranks = {g if isinstance(g, tuple) else (g,): k - 1 for g, k in wanted.items()}
+    rows = rows_at_ranks(narrow, group_cols, "u", [key], ranks, n_rows).select(*group_cols, "u", key).collect()
     out = {}
     for r in rows:
         g = tuple(r[c] for c in group_cols)

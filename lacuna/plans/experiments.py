@@ -162,7 +162,7 @@ def _fitted_models(spark, root):
     cfg = network.NetworkConfig(n_inputs=d, **PRESET)
     fit = modulated.FitConfig(rounds=40, local_epochs=2, rate=0.01, seed=MODEL_SEED, patience=3)
     params, logistic = _fit_both(rows.filter("is_train"), v.filter("is_train"), cfg, fit, "visit_id")
-    return v, rows, cfg, params, logistic
+    return rows, cfg, params, logistic
 
 
 def _score_both(damaged: DataFrame, groups: list[str], cfg, params, logistic) -> DataFrame:
@@ -202,8 +202,8 @@ def robustness_evaluation(spark: SparkSession, root: str, replicates: int = BOOT
 
     Levels become rows (one exploded copy of each validation visit per
     level), so every level is scored and measured by one plan."""
-    v, rows, cfg, params, logistic = _fitted_models(spark, root)
-    valid = rows.filter(~F.col("is_train")).join(v.select("visit_id", *FEATURES), "visit_id")
+    rows, cfg, params, logistic = _fitted_models(spark, root)
+    valid = rows.filter(~F.col("is_train"))
     n = len(FEATURES)
     xs = [F.col("x")[i] for i in range(n)]
     thresholds = quantiles(valid.select(*[x.alias(f) for x, f in zip(xs, FEATURES)]), FEATURES, QUANTILE_LEVELS)
@@ -259,15 +259,15 @@ def noise_robustness_evaluation(spark: SparkSession, root: str, replicates: int
     grid = grid.withColumns({**noisy, **{f + "_signal": sig[f] for f in FEATURES}})
     grid = grid.filter(((F.col("level") < 0) & F.col("is_train")) | ((F.col("level") >= 0) & ~F.col("is_train")))
     params = params_dict(fit_mean_std(grid.filter(F.col("level") < 0), FEATURES))
-    from lacuna.operators.encoding import ordinal_encode, vocabulary
+    from lacuna.operators.encoding import ordinal_encode
 
-    levels_vocab = vocabulary(read_table(spark, root, "visits"), "scanner")
-    grid = ordinal_encode(grid, "scanner", "scanner_code", levels_vocab)
+    grid = ordinal_encode(grid, "scanner", "scanner_code", among=read_table(spark, root, "visits"))
     grid = grid.withColumn("row_key", F.concat_ws("|", F.col("visit_id").cast("string"), F.col("level").cast("string")))
     rows = modulated.model_inputs(
         grid,
         "row_key", FEATURES, params, {f: col(f + "_signal") for f in FEATURES}, ["scanner_code"], "dementia",
-    ).join(grid.select("row_key", "visit_id", "level", "dementia", *FEATURES), "row_key")
+        keep=["visit_id", "level", "dementia", *FEATURES],
+    )
     cfg = network.NetworkConfig(n_inputs=len(FEATURES) + 1, **PRESET)
     fit = modulated.FitConfig(rounds=40, local_epochs=2, rate=0.01, seed=MODEL_SEED, patience=3)
     train = rows.filter(F.col("level") < 0)

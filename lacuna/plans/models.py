@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lacuna.functions.columns import VISIT_FEATURES as FEATURES
 from lacuna.functions.columns import col
 from lacuna.operators import baselines, metrics, modulated, network, splits
-from lacuna.operators.encoding import ordinal_encode, vocabulary
+from lacuna.operators.encoding import ordinal_encode
 from lacuna.operators.quality import SIGNAL_SUFFIX, attach_quality
 from lacuna.operators.scaling import fit_mean_std, params_dict
 from lacuna.session import shared_dir
@@ -92,13 +92,13 @@ PRESET = {"hidden": (4, 2), "modulator": (8, 4), "activation": "relu", "modulato
 def network_rows(spark: SparkSession, root: str, v: DataFrame, fit_rows: DataFrame) -> tuple[DataFrame, int]:
     """Model rows for the network: scaled features (scaling fitted on
     ``fit_rows``), the scanner code, and quality signals (1.0 where absent)."""
-    levels = vocabulary(read_table(spark, root, "visits"), "scanner")
-    v = ordinal_encode(v, "scanner", "scanner_code", levels)
+    v = ordinal_encode(v, "scanner", "scanner_code", among=read_table(spark, root, "visits"))
     v = attach_quality(v, read_table(spark, root, "quality"), "visit_id", FEATURES)
     params = params_dict(fit_mean_std(fit_rows, FEATURES))
     rows = modulated.model_inputs(
-        v, "visit_id", FEATURES, params, {f: col(f + SIGNAL_SUFFIX) for f in FEATURES}, ["scanner_code"], "dementia"
-    ).join(v.select("visit_id", "dementia", "is_train"), "visit_id")
+        v, "visit_id", FEATURES, params, {f: col(f + SIGNAL_SUFFIX) for f in FEATURES}, ["scanner_code"], "dementia",
+        keep=["dementia", "is_train", *FEATURES],
+    )
     return rows, len(FEATURES) + 1
 
 

@@ -145,8 +145,7 @@ def ordinal_encode(spark: SparkSession, root: str) -> DataFrame:
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
     """Model-input rows: numeric, categorical and signal vectors and the label."""
     v = _visits(spark, root).filter(F.col("dementia").isNotNull())
-    levels = encoding.vocabulary(_visits(spark, root), "scanner")
-    v = encoding.ordinal_encode(v, "scanner", "scanner_code", levels)
+    v = encoding.ordinal_encode(v, "scanner", "scanner_code", among=_visits(spark, root))
     v = attach(v, read_table(spark, root, "quality"), "visit_id", FEATURES)
     return encoding.assemble_vectors(
         v, "visit_id", FEATURES, ["scanner_code"], [f + SIGNAL_SUFFIX for f in FEATURES], "dementia"

@@ -3,8 +3,10 @@
 import math
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from lacuna.functions import ranking
 from lacuna.functions.keyed import uniform
 from lacuna.operators import assemble, bootstrap, clean, degrade, encoding, measures, metrics, series, splits
 from tests.compare import assert_rows
@@ -206,8 +208,6 @@ def test_keyed_uniform_matches_its_definition(spark):
 
 
 def test_distributed_selection_equals_exact_percentile(spark, monkeypatch):
-    import numpy as np
-
     from lacuna.functions import stats
     from lacuna.functions.columns import clean as nan_to_null
 
@@ -228,16 +228,35 @@ def test_distributed_selection_equals_exact_percentile(spark, monkeypatch):
     assert math.isclose(routed["a"][0], ref["a"][2])
 
 
-def test_ordinal_codes_by_join_equal_literal_codes(spark):
+def test_ordinal_codes_follow_code_points(spark):
     # Made-up levels: mixed case, digits, a repeated value and nulls.
     values = ["b", "B", "a", "10", "9", None, "b", "zz", "Z", None, "a1"] * 3
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "k long, s string").repartition(4)
-    literal = encoding.ordinal_encode(df, "s", "code")
-    joined = encoding.ordinal_encode(df, "s", "code", max_levels=2)
-    assert joined.columns == literal.columns
-    assert_rows(joined, [tuple(r) for r in literal.collect()])
-    expected = {v: i for i, v in enumerate(sorted({v for v in values if v is not None}))}
-    assert {r["s"]: r["code"] for r in joined.collect()} == {**expected, None: -1}
+    coded = encoding.ordinal_encode(df, "s", "code")
+    assert coded.columns == ["k", "s", "code"]
+    expected = {v: i for i, v in enumerate(sorted({v for v in values if v is not None}))} | {None: -1}
+    assert_rows(coded, [(i, v, expected[v]) for i, v in enumerate(values)])
+    # Levels of another table; a value it lacks has no code.
+    few = encoding.ordinal_encode(df, "s", "code", among=df.where("s <> 'a1'"))
+    assert {r["s"]: r["code"] for r in few.collect()} == {"10": 0, "9": 1, "B": 2, "Z": 3, "a": 4, "b": 5, "zz": 6, "a1": -1, None: -1}
+
+
+def test_ordinal_codes_of_many_levels(spark):
+    # Made-up names: more than fit a literal map.
+    names = spark.range(10_001).select("id", F.format_string("level %05d", "id").alias("s"))
+    assert encoding.ordinal_encode(names, "s", "code").where("code <> id").count() == 0
+
+
+def test_rows_at_ranks_equal_sorted_rows(spark, monkeypatch):
+    # Made-up draws: two groups, one of them null, and repeated rows.
+    rng = np.random.default_rng(3)
+    rows = [(g, float(u), i // 2) for g in ("a", None) for i, u in enumerate(np.repeat(rng.random(300), 2))]
+    monkeypatch.setattr(ranking, "ROWS_PER_BUCKET", 40)
+    df = spark.createDataFrame(rows, "g string, u double, k long")
+    for rank in (0, 1, 250, 599):
+        found = ranking.rows_at_ranks(df, ["g"], "u", ["k"], {("a",): rank, (None,): 599 - rank}, len(rows))
+        by_group = {g: sorted(r[1:] for r in rows if r[0] == g) for g in ("a", None)}
+        assert_rows(found, [("a", *by_group["a"][rank]), (None, *by_group[None][599 - rank])])
 
 
 def test_sequences_cross_pieces_in_order(spark):
