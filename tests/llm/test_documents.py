@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -190,3 +191,12 @@ def test_languages(spark):
     test = spark.createDataFrame([(1, text("en")), (2, text("de")), (3, "12 !"), (4, None), (5, "")], "doc_id bigint, text string")
     assert [r["lang_pred"] for r in language_id.predict(test, model).orderBy("doc_id").collect()] == ["en", "de", "und", "und", "und"]
     assert language_id.predict(test, language_id.fit(labelled.limit(0))).where("lang_pred <> 'und'").count() == 0
+
+
+def test_parity_marks_never_overstate_a_difference():
+    rng = np.random.default_rng(9)
+    for size, changed in [(0, 1), (5, 0), (300, 20), (5000, 400)]:
+        one = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        other = np.union1d(one[changed:], rng.integers(0, 1 << 63, changed, dtype=np.uint64))
+        marks = jaccard_join.parity_mark(one) ^ jaccard_join.parity_mark(other)
+        assert np.bitwise_count(marks.view(np.uint64)).sum() <= len(np.setxor1d(one, other))
