@@ -20,7 +20,7 @@ SHARDS = 16
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Leave out documents that fail the quality rules, or whose host does."""
+    """Leave out documents that fail the quality rules, weighed with how often their host fails."""
     judged = with_counts(docs)
     return with_verdicts(judged, written(host_rates(judged))).where("kept").select(*docs.columns)
 

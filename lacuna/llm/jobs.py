@@ -21,7 +21,7 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
 def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     """Counts, base rules and the verdict with the host's failure rate for every document."""
     judged = written(quality_rules.with_counts(documents(spark, root)).drop("text", "lang", "n_chars"))
-    return quality_rules.with_verdicts(judged, quality_rules.host_rates(judged)).drop("source")
+    return quality_rules.with_verdicts(judged, quality_rules.host_rates(judged)).drop("source", "n_lines", "excess")
 
 
 def shard_documents(spark: SparkSession, root: str, shards: int = 16) -> DataFrame:

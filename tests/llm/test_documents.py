@@ -147,6 +147,22 @@ def test_quality_counts(docs, rows):
     assert quality_rules.with_verdicts(judged, quality_rules.host_rates(judged)).count() == len(rows)
 
 
+def test_junk_goes_and_clean_documents_of_its_host_stay(spark):
+    def text(i: int, extra: str = "") -> str:
+        return " ".join(f"w{i}x{k}{extra if k % 2 else ''}" for k in range(40))
+
+    lines = "\n".join(["one short line", "menu"] + [f"{text(9)} end", "menu", "menu", "menu"])
+    made = [(i, text(i), "good") for i in range(50)] + [(i, text(i, "#|"), "bad") for i in range(50, 90)]
+    made += [(90, text(90), "bad"), (91, text(91, "$$"), "good"), (92, lines, "good")]
+    # Six symbols in 50 words: a little above the limit, so the host decides.
+    made += [(i, " ".join([text(i), *["a#", "b#", "c#", "d#", "e#", "f#", "g", "h", "i", "j"]]), s) for i, s in [(93, "good"), (94, "bad")]]
+    judged = quality_rules.with_counts(spark.createDataFrame(made, "doc_id bigint, text string, source string"))
+    found = {r["doc_id"]: r for r in quality_rules.with_verdicts(judged, quality_rules.host_rates(judged)).collect()}
+    assert not any(r["base_failed"] for r in found.values())
+    assert {i for i, r in found.items() if r["kept"]} == {*range(50), 90, 93}
+    assert found[94]["host_rate"] > 0.5 > found[93]["host_rate"]
+
+
 def test_shards_differ_by_one_row(docs, rows):
     positions = curve_shards.hilbert_positions(3, 3)
     cells = sorted(range(512), key=positions.__getitem__)
