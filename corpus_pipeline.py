@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from lacuna.llm.curve_shards import along_curve
 from lacuna.llm.decontamination import without_items
-from lacuna.llm.jaccard_join import one_of_each_class
+from lacuna.llm.jaccard_join import Similar, one_of_each_class
 from lacuna.llm.mixing import mixed_documents
 from lacuna.llm.quality_rules import host_rates, with_counts, with_verdicts
 from lacuna.llm.tables import written
 
 SHARDS = 16
 
+#: Documents are near copies if they share four fifths of their runs of five words.
+NEAR_COPIES = Similar(shingle=5, percent=80)
+
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leave out documents that fail the quality rules, weighed with how often their host fails."""
@@ -27,7 +30,7 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each class of overlapping documents."""
-    return one_of_each_class(docs)
+    return one_of_each_class(docs, NEAR_COPIES)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

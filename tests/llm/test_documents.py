@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lacuna.llm import byte_repeats, chat_format, curve_shards, decontamination, jaccard_join, language_id, mixing, passage_dedup
 from lacuna.llm import quality_rules, token_counts
 
@@ -98,6 +99,12 @@ def test_classes_of_similar_documents(docs, rows):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {c for *_, c in want}
 
 
+def test_a_copy_with_a_fifth_appended_is_a_near_copy(spark):
+    words = [f"w{k}" for k in range(600)]
+    made = spark.createDataFrame([(1, " ".join(words[:500])), (2, " ".join(words)), (3, " ".join(words[300:]))], "doc_id bigint, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.drop_near_copies(spark, made, "").collect()} == {1, 3}
+
+
 def test_benchmark_passages(spark, docs, rows):
     item = rows[7][1].split()
     items = spark.createDataFrame([("q1", " ".join(item[3:20])), ("q2", "TWO, words!"), ("q3", ""), ("q4", None)], "item_id string, text string")
