@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lacuna.llm.running import with_running_total
-from lacuna.llm.tables import written
+from lacuna.llm.tables import one_row_of_each, written
 from lacuna.llm.words import words_of
 
 #: Fractional part of the golden ratio.
@@ -115,38 +115,52 @@ def passes(rules: MixRules) -> Column:
 
 
 def schedule(targets: DataFrame, rules: MixRules = MixRules()) -> DataFrame:
-    """The order of the mix: ``slot``, and the source (``mix_key``) and ``block`` it takes."""
+    """The order of the mix: ``slot``, and the source (``mix_key``) and ``block`` it takes.
+
+    Every block up to a source's target has one slot. Where the points give a
+    source a few slots less than it has blocks, its last blocks follow at the
+    end of the mix; slots beyond its target stay empty."""
     order = Window.orderBy("mix_key")
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     high = F.sum("target").over(order)
+    sources = targets.where("target > 0").select(
+        _source_key().alias("mix_key"), "target", F.ceil(F.round("target") / rules.block).alias("n_blocks")
+    )
     # Each source's stretch of the unit interval, in one row per grid cell it touches.
     shares = (
-        targets.where("target > 0")
-        .withColumn("mix_key", _source_key())
-        .select("mix_key", (high / F.sum("target").over(whole)).alias("high"), F.sum("target").over(whole).alias("words"))
+        sources.select("mix_key", "n_blocks", (high / F.sum("target").over(whole)).alias("high"))
         .withColumn("low", F.coalesce(F.lag("high").over(order), F.lit(0.0)))
         .withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") * GRID), F.floor(F.col("high") * GRID))))
     )
     words = targets.agg(F.coalesce(F.sum("target"), F.lit(0.0))).first()[0]
-    points = targets.sparkSession.range(int(words // rules.block) + 1).select(
-        F.col("id").alias("slot"), ((F.col("id") * GOLDEN) % 1).alias("point")
-    )
+    n_points = int(words // rules.block) + 1
+    points = targets.sparkSession.range(n_points).select(F.col("id").alias("slot"), ((F.col("id") * GOLDEN) % 1).alias("point"))
     slots = (
         points.withColumn("cell", F.floor(F.col("point") * GRID))
         .join(shares, "cell")
         .where("point >= low AND point < high")
-        .select("mix_key", "slot", F.floor(F.col("slot") / rules.chunk_docs).alias("__chunk"))
+        .select("mix_key", "slot", "n_blocks", F.floor(F.col("slot") / rules.chunk_docs).alias("__chunk"))
+    )
+    dealt = written(with_running_total(slots, "mix_key", "__chunk", ["slot"], F.lit(1), "block").drop("__chunk"))
+
+    # One row per source, then one per block that has no slot yet.
+    given = dealt.groupBy("mix_key").agg(F.count(F.lit(1)).alias("given"))
+    short = (
+        sources.join(given, "mix_key", "left")
+        .withColumn("given", F.coalesce("given", F.lit(0)))
+        .where("given < n_blocks")
+        .withColumn("last", F.sum(F.col("n_blocks") - F.col("given")).over(order))
+        .withColumn("block", F.explode(F.sequence("given", F.col("n_blocks") - 1)))
     )
-    return with_running_total(slots, "mix_key", "__chunk", ["slot"], F.lit(1), "block").drop("__chunk")
+    ends = short.select("mix_key", (n_points + F.col("last") - F.col("n_blocks") + F.col("block")).alias("slot"), "block")
+    return dealt.where("block < n_blocks").select("mix_key", "slot", "block").union(ends)
 
 
 def mixed_words(sized: DataFrame, rules: MixRules = MixRules()) -> DataFrame:
     """Per document: its source's size and target, the words ``taken`` from it
-    over all passes, and ``first_slot``, where the mix first meets it.
+    in scheduled blocks, and ``first_slot``, where the mix first meets it.
 
-    The last block of a source ends where its target is reached. If the
-    points gave a source a few slots less than it has blocks, its last blocks
-    follow at the end of the mix and their ``first_slot`` is null."""
+    The last block of a source ends where its target is reached."""
     targets = written(source_targets(sized, rules))
     line = laid_out(sized, targets, rules)
     # One row per document and block that it reaches into; each has the words between both ends.
@@ -175,8 +189,8 @@ def mixed_words(sized: DataFrame, rules: MixRules = MixRules()) -> DataFrame:
         taken.join(schedule(targets, rules), ["mix_key", "block"], "left")
         .groupBy(*kept)
         .agg(
-            F.coalesce(F.sum("words"), F.lit(0)).cast("long").alias("taken"),
-            F.count("words").alias("n_blocks"),
+            F.coalesce(F.sum(F.when(F.col("slot").isNotNull(), F.col("words"))), F.lit(0)).cast("long").alias("taken"),
+            F.count("slot").alias("n_blocks"),
             F.min("slot").alias("first_slot"),
         )
         .drop("text_hash", "mix_key", "start")
@@ -189,10 +203,22 @@ def sized_documents(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, rules: MixRules = MixRules()) -> DataFrame:
-    """The mix itself: every document as often as the mix begins it, with its own columns.
-
-    The last document of a source is given whole."""
-    sized = sized_documents(docs)
+    """The mix itself: every document as often as a scheduled block begins it, with its
+    own columns and ``mix_at``, the word of the mix where it begins.
+
+    The order of the mix is that of ``mix_at``. The last document of a source is
+    given whole."""
+    # The layout needs no texts; they are read again for the documents in the mix.
+    row = F.xxhash64(*docs.columns)
+    sized = written(sized_documents(docs).select("doc_id", "source", "size", "text_hash", row.alias("__key")))
     targets = written(source_targets(sized, rules))
-    line = laid_out(sized, targets, rules)
-    return line.withColumn("__pass", F.explode(passes(rules))).select(*docs.columns)
+    line = laid_out(sized.withColumnRenamed("__key", "row"), targets, rules)
+    begins = line.withColumn("pass", F.explode_outer(passes(rules))).withColumn("at", F.col("pass") * F.col("source_size") + F.col("start"))
+    placed = begins.withColumn("block", F.floor(F.col("at") / rules.block)).join(schedule(targets, rules), ["mix_key", "block"], "left")
+    # Equal rows share their places: one of them is read and stands for all.
+    places = placed.groupBy(F.col("row").alias("__key")).agg(
+        F.count_if(F.coalesce("pass", F.lit(0)) == 0).alias("__n"),
+        F.collect_list(F.col("slot") * rules.block + F.col("at") % rules.block).alias("__places"),
+    )
+    mixed = one_row_of_each(docs.withColumn("__key", row), written(places.where(F.size("__places") > 0)))
+    return mixed.select(*[c for c in docs.columns if c != "mix_at"], F.explode("__places").alias("mix_at"))

@@ -21,6 +21,19 @@ def written(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def one_row_of_each(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row of ``df`` for each ``__key`` of ``keys``, with the other columns of both.
+
+    ``keys`` has the number ``__n`` of rows of each key. Only rows of repeated
+    keys are gathered, and the smallest of them is taken."""
+    found = df.join(keys, "__key")
+    if keys.where("__n > 1").isEmpty():
+        return found.drop("__key", "__n")
+    rest = [c for c in found.columns if c not in ("__key", "__n")]
+    smallest = found.where("__n > 1").groupBy("__key").agg(F.min(F.struct(*rest)).alias("__row")).select("__row.*")
+    return found.where("__n = 1").select(*rest).union(smallest)
+
+
 #: Keys that are sent to all tasks at once: 8 bytes each, some 30 MB in memory.
 BROADCAST_KEYS = 1_000_000
 

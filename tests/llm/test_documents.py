@@ -202,6 +202,27 @@ def test_mix_reaches_its_targets(spark):
     assert len(found) == 14 and all(abs(taken[s] - want[s]) <= 1 for s in want)
 
 
+def test_the_schedule_decides_the_mix(spark, monkeypatch):
+    made = [(i, " ".join([f"w{i}"] * n), s) for i, (s, n) in enumerate([("a", 30)] * 20 + [("b", 70)] * 40 + [(None, 11)] * 9 + [("b", 0)])]
+    docs = spark.createDataFrame([*made, made[0], made[25]], "doc_id bigint, text string, source string")
+    rules = mixing.MixRules(block=16)
+    words = mixing.sized_documents(docs).drop("text")
+    taken = {r["doc_id"] for r in mixing.mixed_words(words, rules).where("taken > 0").collect()}
+    mix = mixing.mixed_documents(docs, rules).orderBy("mix_at").collect()
+    assert {r["doc_id"] for r in mix} == taken and len({r["mix_at"] for r in mix}) == len(mix)
+    assert mixing.mixed_words(words, rules).where("taken > 0 AND first_slot IS NULL").count() == 0
+    line = mixing.laid_out(words, mixing.source_targets(words, rules), rules)
+    assert len(mix) == line.select(F.explode(mixing.passes(rules))).count()
+    # Sources alternate: the first half of the mix has about half of each.
+    half, all_of = Counter(r["source"] for r in mix[: len(mix) // 2]), Counter(r["source"] for r in mix)
+    assert all(abs(half[s] - n / 2) <= 3 for s, n in all_of.items())
+
+    whole = mixing.schedule
+    monkeypatch.setattr(mixing, "schedule", lambda *a: whole(*a).where("mix_key <> '=a'"))
+    assert {r["source"] for r in mixing.mixed_documents(docs, rules).collect()} == {"b", None}
+    assert mixing.mixed_words(words, rules).where("taken > 0 AND doc_id < 20").count() == 0
+
+
 def test_languages(spark):
     rng = random.Random(3)
     words = {"en": ["the", "thing", "and", "with"], "de": ["der", "nicht", "und", "schön"]}
