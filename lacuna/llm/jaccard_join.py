@@ -42,7 +42,7 @@ from pyspark.sql import functions as F
 from lacuna.llm.anchors import CHUNK, Hasher
 from lacuna.llm.batches import small
 from lacuna.llm.components import component_labels
-from lacuna.llm.tables import rows_of_keys, written
+from lacuna.llm.tables import one_row_of_each, rows_of_keys, written
 
 #: Cells of the table of counts, and the parts in which tasks send it.
 CELLS, PARTS = 1 << 19, 32
@@ -187,7 +187,7 @@ def compare(pairs: DataFrame, sets: DataFrame, keyed: DataFrame, rules: Similar)
 
 
 def linked_classes(docs: DataFrame, rules: Similar = Similar()) -> DataFrame:
-    """Per document: ``key``, ``doc_id``, ``n_shingles`` and ``component_id``, the smallest doc_id of its class."""
+    """Per document: ``key``, ``doc_id``, ``n_shingles``, ``component_id``, the smallest doc_id of its class, and ``label``, which tells classes with words apart."""
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
     members = written(indexed_sets(keyed, rules))
     sets = written(members.where("size > 0").groupBy("set").agg(F.min("key").alias("key"), F.any_value("size").alias("size"), F.any_value("mark").alias("mark")))
@@ -242,10 +242,17 @@ def linked_classes(docs: DataFrame, rules: Similar = Similar()) -> DataFrame:
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.when(F.col("size") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"),
+        "label",
     )
 
 
 def one_of_each_class(docs: DataFrame, rules: Similar = Similar()) -> DataFrame:
-    """``docs`` with the document of the smallest doc_id of each class."""
-    kept = linked_classes(docs, rules).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("key").distinct()
-    return docs.withColumn("key", F.xxhash64("doc_id", "text")).join(kept, "key", "left_semi").select(*docs.columns)
+    """One row of ``docs`` for each class: that of the smallest doc_id, null last, and then of the smallest key.
+
+    Texts without words link with nothing; only rows that repeat doc_id and text are one."""
+    in_class = F.when(F.col("n_shingles") > 0, F.col("label"))
+    rows = linked_classes(docs, rules).groupBy(in_class.alias("label"), "key", "doc_id").agg(F.count(F.lit(1)).alias("n"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key", "n")).alias("first")
+    chosen = rows.groupBy("label", F.when(F.col("label").isNull(), F.col("key"))).agg(first)
+    keys = written(chosen.select(F.col("first.key").alias("__key"), F.col("first.n").alias("__n")))
+    return one_row_of_each(docs.withColumn("__key", F.xxhash64("doc_id", "text")), keys).select(*docs.columns)

@@ -99,6 +99,15 @@ def test_classes_of_similar_documents(docs, rows):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {c for *_, c in want}
 
 
+def test_one_row_of_each_class_stays(spark):
+    one, two, three = (" ".join(f"{c}{k}" for k in range(60)) for c in "abc")
+    made = [(1, one, "x"), (1, one, "x"), (1, one, "y"), (1, one + " end", "x"), (2, one, "x"), (None, two, "x"), (None, two + " end", "x")]
+    made += [(None, three, "x"), (4, three, "x"), (5, "", "x"), (5, "", "x"), (6, None, "x"), (7, "", "x")]
+    docs = spark.createDataFrame(made, "doc_id bigint, text string, source string")
+    kept = [(r["doc_id"], (r["text"] or " ")[0]) for r in jaccard_join.one_of_each_class(docs).collect()]
+    assert Counter(kept) == Counter([(1, "a"), (None, "b"), (4, "c"), (5, " "), (6, " "), (7, " ")])
+
+
 def test_a_copy_with_a_fifth_appended_is_a_near_copy(spark):
     words = [f"w{k}" for k in range(600)]
     made = spark.createDataFrame([(1, " ".join(words[:500])), (2, " ".join(words)), (3, " ".join(words[300:]))], "doc_id bigint, text string")
