@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lacuna.llm import byte_repeats, curve_shards, decontamination, jaccard_join, language_id, mixing, passage_dedup, quality_rules, token_counts
+from lacuna.llm import byte_repeats, curve_shards, decontamination, fill_middle, jaccard_join, language_id, mixing, passage_dedup, quality_rules, token_counts
 from lacuna.llm.tables import written
 
 
@@ -87,3 +87,8 @@ def remove_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's class of documents that overlap with one another."""
     return jaccard_join.linked_classes(documents(spark, root)).select("doc_id", "n_shingles", "component_id")
+
+
+def rearrange_middles(spark: SparkSession, root: str) -> DataFrame:
+    """How every document is cut for filling in its middle, with digests of the output and of the way back."""
+    return fill_middle.round_trips(fill_middle.output_pieces(documents(spark, root)))
