@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lacuna.llm import byte_repeats, curve_shards, decontamination, fill_middle, jaccard_join, language_id, mixing, passage_dedup, quality_rules, token_counts
+from lacuna.llm import byte_repeats, curve_shards, decontamination, fill_middle, jaccard_join, language_id, mixing, passage_dedup, quality_rules, token_alignment, token_counts
 from lacuna.llm.tables import written
 
 
@@ -92,3 +92,12 @@ def link_similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def rearrange_middles(spark: SparkSession, root: str) -> DataFrame:
     """How every document is cut for filling in its middle, with digests of the output and of the way back."""
     return fill_middle.round_trips(fill_middle.output_pieces(documents(spark, root)))
+
+
+def align_tokenizers(spark: SparkSession, root: str, file_a: str | None = None, file_b: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies cover each other in every document; files are looked for in the folder TOKENIZER_DIR."""
+    file_a = file_a or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    file_b = file_b or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    texts = token_alignment.aligned(documents(spark, root), file_a, file_b)
+    return token_alignment.with_pair_counts(texts.select("doc_id", "n_a", "n_b", "n_groups", "n_links", groups, "pairs", "links"))
