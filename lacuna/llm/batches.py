@@ -5,7 +5,9 @@ from __future__ import annotations
 import pickle
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -24,6 +26,17 @@ def small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.Rec
             yield batch.slice(first, rows)
 
 
+def of_size(batches: Iterator[pa.RecordBatch], text: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The batches in parts whose ``text`` column has at most ``most_bytes``, or one row."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        first, before = 0, 0
+        while first < batch.num_rows:
+            last = max(first + 1, int(np.searchsorted(ends, before + most_bytes, side="right")))
+            yield batch.slice(first, last - first)
+            first, before = last, int(ends[last - 1])
+
+
 def with_computed(
     df: DataFrame,
     inputs: list[str],

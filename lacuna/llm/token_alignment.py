@@ -9,7 +9,7 @@ tell which token of the one vocabulary stands for which of the other.
 
 Texts are handled in batches: one sort and one running maximum serve all texts
 of a batch. A text's distinct pairs are written once, as two arrays, and
-counted and looked up from there; nothing is encoded twice.
+counted and looked up from there.
 
 Defined cases: null and empty texts, and texts whose tokens of either side
 don't give back their bytes, have no tokens; special strings inside texts are
@@ -19,9 +19,10 @@ gives an empty result; names of other columns don't matter.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lacuna.llm.batches import small
+from lacuna.llm.batches import of_size
 from lacuna.llm.tables import written
+from lacuna.llm.token_counts import load_pieces
 
 #: An id pair is one number: the first id times this, plus the second.
 SECOND_IDS = 1 << 24
@@ -38,43 +40,81 @@ SECOND_IDS = 1 << 24
 BROADCAST_PAIRS = 2_000_000
 
 
-@dataclass
-class Encoder:
-    """``encode`` gives the ids of each text (with a space in front), ``tokens`` the bytes of each id."""
+#: How byte-level BPEs cut texts into words.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Between two words with one space. Neither kind of tokenizer joins text across
+#: such a place, so the stretches between them are encoded each for itself.
+_CUT = re.compile(r"(?<=\S)(?= \S)")
+
 
-    encode: Callable[[list[str]], list[list[int]]]
-    tokens: list[bytes]
+class Encoder:
+    """``encode`` gives the ids of stretches, which all start with a space; ``tokens`` has the bytes of each id."""
+
+    #: Stretches that are kept for later texts of the same task.
+    KEPT = 250_000
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], tokens: list[bytes]):
+        self.encode, self.tokens = encode, tokens
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids, self.sizes, self.same = np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, bool)
+
+    def encoded(self, stretches: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The places of the stretches in three lists: the ids of all known ones in a row,
+        how many each has, and whether they give back its bytes."""
+        if len(self.known) > self.KEPT:
+            self.forget()
+        new = [s for s in stretches if s not in self.known]
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        ids, sizes, same = [self.ids], [self.sizes], [self.same]
+        for k in range(0, len(new), 10_000):
+            some = new[k : k + 10_000]
+            found = self.encode(some)
+            ids.append(np.fromiter(chain.from_iterable(found), np.int32))
+            sizes.append(np.fromiter(map(len, found), np.int32, len(some)))
+            texts = (b"".join(map(self.tokens.__getitem__, x)) for x in found)
+            same.append(np.fromiter((t == s.encode("utf-8", "surrogatepass") for t, s in zip(texts, some, strict=True)), bool, len(some)))
+        self.ids, self.sizes, self.same = map(np.concatenate, (ids, sizes, same))
+        return np.fromiter(map(self.known.__getitem__, stretches), np.int64, len(stretches)), self.ids, self.sizes, self.same
 
 
 def byte_level_encoder(file: bytes) -> Encoder:
-    """A byte-level BPE from the content of its JSON file."""
-    from tokenizers import Tokenizer
+    """A byte-level BPE from the content of its JSON file.
 
-    tokenizer = Tokenizer.from_str(file.decode())
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    Its ids number the tokens in the order of their merges, so they are the
+    ranks by which a plain BPE merges, several times as fast."""
+    import tiktoken
+
+    spec = json.loads(file)
+    vocabulary, merges, cut = spec["model"]["vocab"], spec["model"]["merges"], spec["pre_tokenizer"]
+    joined = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in merges]
+    if spec["normalizer"] or cut["type"] != "ByteLevel" or not cut.get("use_regex", True) or joined != sorted(joined):
+        raise ValueError("alignment needs a byte-level BPE that leaves texts as they are, cuts them into words and numbers tokens by merge")
     # Printable bytes stand for themselves, all others for the characters from 256 on.
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     letters = {chr(b): b for b in plain}
     letters |= {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in plain)}
-    tokens = [b""] * tokenizer.get_vocab_size(with_added_tokens=True)
-    for token, i in tokenizer.get_vocab(with_added_tokens=True).items():
-        tokens[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
-
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
-
-    return Encoder(encode, tokens)
+    special = {t["content"] for t in spec["added_tokens"]}
+    ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+    tokens = [b""] * (max(vocabulary.values()) + 1)
+    for token, i in ranks.items():
+        tokens[i] = token
+    encode = tiktoken.Encoding("byte level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return Encoder(lambda stretches: list(map(encode, stretches)), tokens)
 
 
 def piece_encoder(file: bytes) -> Encoder:
     """A sentencepiece model, which puts the space in front itself, from the content of its file."""
     import sentencepiece
 
+    load_pieces(file)  # refuses models that join text across words
     model = sentencepiece.SentencePieceProcessor(model_proto=file)
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
     byte = re.compile(r"<0x([0-9A-F]{2})>")
     tokens = [bytes.fromhex(m[1]) if (m := byte.fullmatch(p)) else p.replace("▁", " ").encode() for p in pieces]
-    return Encoder(lambda texts: model.encode(texts, num_threads=1), tokens)
+    return Encoder(lambda stretches: model.encode([s[1:] for s in stretches], num_threads=1), tokens)
 
 
 def encoder(name: str, file: bytes) -> Encoder:
@@ -107,21 +147,26 @@ class Aligner:
         #: Each id's digits with what follows it: a token of its side, the other side, a group, nothing.
         self.digits = pa.array([f"{i}{mark}" for mark in (",", "|", ";", "") for i in range(self.ids)], pa.large_string())
 
-    def encoded(self, texts: list[str | None]) -> list[list[list[int]]]:
-        """Ids of both sides for each text; none where either side's bytes aren't the text's."""
-        out: list[list[list[int]]] = [[[] for _ in texts] for _ in self.sides]
-        at = [i for i, t in enumerate(texts) if t]
-        found = [s.encode([texts[i] for i in at]) for s in self.sides]
-        for i, ids in zip(at, zip(*found, strict=True), strict=True):
-            raw = b" " + texts[i].encode("utf-8", "surrogatepass")
-            if all(b"".join(map(s.tokens.__getitem__, x)) == raw for s, x in zip(self.sides, ids, strict=True)):
-                out[0][i], out[1][i] = ids
-        return out
+    def encoded(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Ids of both sides for all texts in a row, and how many each text has; none where either side's bytes aren't the text's."""
+        cut = [_CUT.split(" " + t) if t else [] for t in texts]
+        owner = np.repeat(np.arange(len(texts)), np.fromiter(map(len, cut), np.int64, len(texts)))
+        held = pa.array(list(chain.from_iterable(cut)), pa.large_string()).dictionary_encode()
+        which = held.indices.to_numpy()
+        sides = [s.encoded(held.dictionary.to_pylist()) for s in self.sides]
+        other = ~np.logical_and(*(same[at] for at, _, _, same in sides))[which]
+        kept = np.bincount(owner[other], minlength=len(texts))[owner] == 0
+        which, owner = which[kept], owner[kept]
+        ids, counts = [], []
+        for at, all_ids, sizes, _ in sides:
+            n = sizes[at[which]].astype(np.int64)
+            first = (np.cumsum(sizes, dtype=np.int64) - sizes)[at[which]] - (np.cumsum(n) - n)
+            ids.append(all_ids[np.repeat(first, n) + np.arange(n.sum())].astype(np.int64))
+            counts.append(np.bincount(np.repeat(owner, n), minlength=len(texts)))
+        return ids, counts
 
     def align(self, texts: list[str | None]) -> list[pa.Array]:
-        encoded, edges = self.encoded(texts), np.arange(len(texts) + 1)
-        counts = [np.fromiter(map(len, side), np.int64, len(texts)) for side in encoded]
-        ids = [np.fromiter((i for x in side for i in x), np.int64, n.sum()) for side, n in zip(encoded, counts, strict=True)]
+        (ids, counts), edges = self.encoded(texts), np.arange(len(texts) + 1)
         # Both sides have the same bytes in each text, so places in the whole batch agree.
         ends = [np.cumsum(size[i]) for size, i in zip(self.sizes, ids, strict=True)]
         starts = [e - size[i] for e, size, i in zip(ends, self.sizes, ids, strict=True)]
@@ -172,7 +217,7 @@ def aligned(docs: DataFrame, file_a: str, file_b: str, keep: tuple[str, ...] = (
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(*(encoder(name, held.value) for name, held in files))
-        for batch in small(batches, 250):
+        for batch in of_size(batches, "__text", 1 << 21):
             columns = aligner.align(batch.column("__text").to_pylist())
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), *columns], out.names)
 

@@ -6,11 +6,13 @@ from collections import Counter
 from hashlib import sha256
 
 import pytest
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from lacuna.llm import token_alignment
 from lacuna.llm.token_alignment import aligned, byte_level_encoder, piece_encoder, with_pair_counts
 
-TEXTS = [None, "", " ", "a", "naïve  café\n\n", "<|endoftext|></s><s>", "▁under▁line", "x" * 5000, "日本語😀 text", "\x00\x01 tab\t", "<0x41> <unk>"]
+TEXTS = [None, "", " ", "a", "naïve  café\n\n", "<|endoftext|></s><s>", "▁under▁line", "x" * 5000, "日本語😀 text", "\x00\x01 tab\t", "<0x41> <unk>", "a\n b", "a \n  b ", "é\xa0 x", "!\x1c ?\x1c!", " a ", "a  "]
 
 
 @pytest.fixture(scope="module")
@@ -28,10 +30,12 @@ def rows():
 
 
 def expected(rows, files) -> Counter:
+    library_a, library_b = Tokenizer.from_file(files[0]), SentencePieceProcessor(model_file=files[1])
+    library_a.encode_special_tokens = True
     a, b = (read(open(f, "rb").read()) for read, f in zip((byte_level_encoder, piece_encoder), files))
     found = []
     for doc_id, text, _ in rows:
-        sides = [x.encode([text])[0] if text else [] for x in (a, b)]
+        sides = [library_a.encode(f" {text}", add_special_tokens=False).ids, library_b.encode(text)] if text else [[], []]
         raw = f" {text}".encode()
         if any(b"".join(x.tokens[i] for i in ids) != raw for x, ids in zip((a, b), sides)):
             sides = [[], []]
