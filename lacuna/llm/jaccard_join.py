@@ -20,8 +20,9 @@ whether the cell has an odd number of the set's shingles. Two sets differ in at
 least as many shingles as their marks in bits, so most pairs that don't link
 are known by their marks, and their texts stay where they are.
 
-How rare a shingle is, is read from a table of counts of fixed size, in which
-shingles share cells. That can only change the order, not the result.
+How rare a shingle is, is read from a table of counts in which shingles share
+cells. The table grows with the texts up to a bounded size. How many shingles
+share a cell can only change the order, not the result.
 
 Defined cases: null text and text without words have an empty set, which
 links with nothing; a text with fewer words than a shingle is one shingle;
@@ -44,8 +45,8 @@ from lacuna.llm.batches import small
 from lacuna.llm.components import component_labels
 from lacuna.llm.tables import one_row_of_each, rows_of_keys, written
 
-#: Cells of the table of counts, and the parts in which tasks send it.
-CELLS, PARTS = 1 << 19, 32
+#: Fewest and most cells of the table of counts, bytes of text for one cell, and the parts in which tasks send it.
+FEWEST_CELLS, MOST_CELLS, BYTES_A_CELL, PARTS = 1 << 16, 1 << 24, 500, 32
 #: Bits of a parity mark.
 MARK_BITS = 1024
 
@@ -88,27 +89,37 @@ def shingle_sets(texts: list[str | None], shingle: int, hashes: Hasher) -> list[
     return [*out, *hashed()] if held else out
 
 
+def n_cells(texts: DataFrame) -> int:
+    """Cells for the table of counts: a power of two, in proportion to all text."""
+    size = texts.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
+    return max(FEWEST_CELLS, min(MOST_CELLS, 1 << (size // BYTES_A_CELL).bit_length()))
+
+
 def count_cells(texts: DataFrame, shingle: int) -> np.ndarray:
-    """About how many documents have each shingle, by the hash's low bits."""
+    """About how many documents have each shingle, by the hash's low bits; 65,535 means that or more."""
+    cells = n_cells(texts)
+
+    def packed(counts: np.ndarray) -> bytes:
+        return np.minimum(counts, 65_535).astype(np.uint16).tobytes()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, hasher = np.zeros(CELLS, np.int64), Hasher()
+        total, hasher = np.zeros(cells, np.int32), Hasher()
         for batch in small(batches):
             found = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column("text").to_pylist(), shingle, hasher)])
-            total += np.bincount((found % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+            np.add.at(total, (found % np.uint64(cells)).astype(np.int64), 1)
         parts = total.reshape(PARTS, -1)
-        yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array([p.tobytes() for p in parts])], ["part", "counts"])
+        yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array(map(packed, parts))], ["part", "counts"])
 
     def add(part: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c, np.int64) for c in part.column("counts").to_pylist())
-        return pa.table({"part": part.column("part")[:1], "counts": pa.array([total.tobytes()])})
+        total = sum(np.frombuffer(c, np.uint16).astype(np.int64) for c in part.column("counts").to_pylist())
+        return pa.table({"part": part.column("part")[:1], "counts": pa.array([packed(total)])})
 
     kind = "part int, counts binary"
     # One row per part, whatever the number of documents.
     rows = texts.select("text").mapInArrow(count, kind).groupBy("part").applyInArrow(add, kind).collect()
-    counts = np.zeros((PARTS, CELLS // PARTS), np.int64)
+    counts = np.zeros((PARTS, cells // PARTS), np.uint16)
     for r in rows:
-        counts[r["part"]] = np.frombuffer(r["counts"], np.int64)
+        counts[r["part"]] = np.frombuffer(r["counts"], np.uint16)
     return counts.ravel()
 
 
@@ -120,14 +131,14 @@ def parity_mark(shingles: np.ndarray) -> np.ndarray:
 
 def indexed_sets(keyed: DataFrame, rules: Similar) -> DataFrame:
     """Per text: ``size`` of its set, ``set`` (a hash of the whole set), its parity ``mark``, and ``first``, its rarest shingles in order."""
-    counts = keyed.sparkSession.sparkContext.broadcast(count_cells(keyed, rules.shingle).astype(np.uint32))
+    counts = keyed.sparkSession.sparkContext.broadcast(count_cells(keyed, rules.shingle))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, hasher = counts.value, Hasher()
         for batch in small(batches):
             sizes, sets, marks, firsts = [], [], [], []
             for s in shingle_sets(batch.column("text").to_pylist(), rules.shingle, hasher):
-                order = np.lexsort((s, common[s % np.uint64(CELLS)]))[: rules.prefix(len(s))]
+                order = np.lexsort((s, common[s % np.uint64(len(common))]))[: rules.prefix(len(s))]
                 sizes.append(len(s))
                 sets.append(int((s * (s >> np.uint64(17) | np.uint64(1))).sum(dtype=np.uint64).view(np.int64)))
                 marks.append(parity_mark(s))
@@ -188,17 +199,34 @@ def compare(pairs: DataFrame, sets: DataFrame, keyed: DataFrame, rules: Similar)
 
 def linked_classes(docs: DataFrame, rules: Similar = Similar()) -> DataFrame:
     """Per document: ``key``, ``doc_id``, ``n_shingles``, ``component_id``, the smallest doc_id of its class, and ``label``, which tells classes with words apart."""
-    keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
+    keyed = keyed_texts(docs)
     members = written(indexed_sets(keyed, rules))
-    sets = written(members.where("size > 0").groupBy("set").agg(F.min("key").alias("key"), F.any_value("size").alias("size"), F.any_value("mark").alias("mark")))
-    places = rows_of_keys(members, sets).select("set", "size", F.posexplode("first").alias("pos", "shingle"))
-    often = places.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    lists = written(places.join(often, "shingle"))
+    sets = distinct_sets(members)
+    places = rows_of_keys(members, sets).select("set", "size", F.posexplode("first").alias("pos", "list"))
+    often = places.groupBy("list").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return classes_by_lists(keyed, members, sets, written(places.join(often, "list")), rules)
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
+
+
+def distinct_sets(members: DataFrame, *others: str) -> DataFrame:
+    """Every ``set`` once, with its size, mark and ``others``, and the key of a document that has it."""
+    rest = [F.any_value(c).alias(c) for c in ("size", "mark", *others)]
+    return written(members.where("size > 0").groupBy("set").agg(F.min("key").alias("key"), *rest))
+
+
+def classes_by_lists(keyed: DataFrame, members: DataFrame, sets: DataFrame, lists: DataFrame, rules: Similar) -> DataFrame:
+    """The result of ``linked_classes``, if any two sets that link meet in one of the ``lists``.
 
+    ``lists`` has ``list``, its number ``n`` of sets, and for each the ``set``,
+    its ``size`` and ``pos``, how many of its shingles can't be shared with the
+    others of the list."""
     # Every set against the pivots of its lists.
-    pivots = lists.groupBy("shingle").agg(F.min(F.struct("pos", "set", "size")).alias("p"))
+    pivots = lists.groupBy("list").agg(F.min(F.struct("pos", "set", "size")).alias("p"))
     entry = F.struct("set", "size", "pos")
-    near = lists.select("shingle", entry.alias("x")).join(pivots, "shingle").where("x.set <> p.set")
+    near = lists.select("list", entry.alias("x")).join(pivots, "list").where("x.set <> p.set")
     stars = near.where(can_link("x", "p", rules)).select(F.col("p.set").alias("a"), F.col("x.set").alias("b")).distinct()
     compared = written(compare(stars, sets, keyed, rules))
     link = 100 * F.col("shared") >= rules.percent * F.col("all")
@@ -209,22 +237,22 @@ def linked_classes(docs: DataFrame, rules: Similar = Similar()) -> DataFrame:
     away = compared.select(F.col("a").alias("pivot"), F.col("b").alias("set"), (1 - F.col("shared") / F.col("all")).alias("away"))
     marked = (
         lists.where("n > 2")
-        .join(pivots.select("shingle", F.col("p.set").alias("pivot")), "shingle")
+        .join(pivots.select("list", F.col("p.set").alias("pivot")), "list")
         .where("set <> pivot")
         .join(labels.withColumnRenamed("node", "set"), "set", "left")
         .withColumn("label", F.coalesce("label", "set"))
         .join(away, ["pivot", "set"], "left")
     )
-    classes = marked.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("n"))
-    mixed = classes.groupBy("shingle").agg(F.max(F.struct("n", "label")).alias("most"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    classes = marked.groupBy("list", "label").agg(F.count(F.lit(1)).alias("n"))
+    mixed = classes.groupBy("list").agg(F.max(F.struct("n", "label")).alias("most"), F.count(F.lit(1)).alias("n")).where("n > 1")
     open_lists = written(
-        marked.join(mixed.select("shingle", F.col("most.label").alias("main")), "shingle").select(
-            "shingle", "main", F.struct("set", "size", "pos", "label", "away").alias("x")
+        marked.join(mixed.select("list", F.col("most.label").alias("main")), "list").select(
+            "list", "main", F.struct("set", "size", "pos", "label", "away").alias("x")
         )
     )
     rest = (
         open_lists.where("x.label <> main")
-        .join(open_lists.select("shingle", F.col("x").alias("y")), "shingle")
+        .join(open_lists.select("list", F.col("x").alias("y")), "list")
         .where("x.label <> y.label")
         .where(can_link("x", "y", rules))
         .where(F.coalesce(F.abs(F.col("x.away") - F.col("y.away")) <= 1 - rules.percent / 100 + 1e-9, F.lit(True)))

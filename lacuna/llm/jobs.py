@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lacuna.llm import byte_repeats, curve_shards, decontamination, fill_middle, jaccard_join, language_id, mixing, passage_dedup, quality_rules, token_alignment, token_counts
+from lacuna.llm import byte_repeats, curve_shards, decontamination, fill_middle, jaccard_join, language_id, minhash_tables, mixing, passage_dedup, quality_rules, token_alignment, token_counts
 from lacuna.llm.tables import written
 
 
@@ -101,3 +101,8 @@ def align_tokenizers(spark: SparkSession, root: str, file_a: str | None = None,
     groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
     texts = token_alignment.aligned(documents(spark, root), file_a, file_b)
     return token_alignment.with_pair_counts(texts.select("doc_id", "n_a", "n_b", "n_groups", "n_links", groups, "pairs", "links"))
+
+
+def find_near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's class of near copies, and which document of the class stays."""
+    return minhash_tables.near_copies(documents(spark, root), jaccard_join.Similar(shingle=5, percent=85))
