@@ -39,8 +39,8 @@ _UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 class PrefixCounts(dict):
     """Prefix of a unit -> (token count, last token).
 
-    Units that begin alike share their prefixes, so a new unit costs only
-    the characters that no earlier one had."""
+    Units that begin alike share their prefixes. A prefix is computed when a
+    longer one asks for it, so those at which no token can end cost nothing."""
 
     #: Prefixes that are kept for later documents of the same task.
     KEPT = 1_000_000
@@ -88,12 +88,9 @@ class PrefixCounts(dict):
         if len(self) > self.KEPT:
             self.clear()
             self[""] = (0, "")
-        known = len(unit) - 1
-        while unit[:known] not in self:
-            known -= 1
-        for end in range(known + 1, len(unit) + 1):
-            out = self.step(unit, end, lambda start: self[unit[:start]])
-            self[unit[:end]] = out = self.states.setdefault(out, out)  # few differ, so they are shared
+        # Only prefixes at which a candidate begins are asked for, and kept too.
+        out = self.step(unit, len(unit), lambda start: self[unit[:start]])
+        self[unit] = out = self.states.setdefault(out, out)  # few differ, so they are shared
         return out
 
     def prefixes(self, unit: str) -> list[tuple[int, str]]:
