@@ -162,7 +162,11 @@ def mixed_words(sized: DataFrame, rules: MixRules = MixRules()) -> DataFrame:
 
     The last block of a source ends where its target is reached."""
     targets = written(source_targets(sized, rules))
-    line = laid_out(sized, targets, rules)
+    line = laid_out(sized.where("size > 0"), targets, rules)
+    # Documents without words have no place in the line, so repeated rows of them can't be told apart there.
+    named = targets.select(_source_key().alias("mix_key"), "source_size", "target")
+    wordless = sized.where("size = 0").withColumn("mix_key", _source_key()).join(named, "mix_key")
+    nothing = [F.lit(0).cast("long").alias("taken"), F.lit(0).cast("long").alias("n_blocks"), F.lit(None).cast("long").alias("first_slot")]
     # One row per document and block that it reaches into; each has the words between both ends.
     spans = F.transform(
         passes(rules),
@@ -194,6 +198,7 @@ def mixed_words(sized: DataFrame, rules: MixRules = MixRules()) -> DataFrame:
             F.min("slot").alias("first_slot"),
         )
         .drop("text_hash", "mix_key", "start")
+        .union(wordless.select("doc_id", "size", "source_size", "target", *nothing))
     )
 
 
