@@ -1,8 +1,8 @@
 """Language of documents by a linear-chain conditional random field over words.
 
 Every word gets a score per language from its features: the word itself
-(the lexicon), its first and last one to three characters, and its character
-trigrams. Learned transitions say how likely a word's language follows that
+(the lexicon), its first and last one to three characters, and all of its
+character trigrams. Learned transitions say how likely a word's language follows that
 of the word before. Forward-backward sums over all labellings and gives the
 probability of each language at each word, so a text may switch languages
 on the way. A document's language is the one with the largest share.
@@ -31,27 +31,51 @@ from pyspark.sql import functions as F
 from lacuna.llm.batches import send, with_computed
 
 BUCKETS = 1 << 16
-#: Features of a word: itself, six affixes, and its first nine trigrams.
-SLOTS = 16
+#: Features of a word besides its trigrams: itself and six affixes.
+SLOTS = 7
 UNKNOWN = "und"
 #: Odd multipliers of the feature hash.
 _BASE, _SPREAD = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
+#: Letters, and some other numbers such as superscripts.
 _LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
 class LanguageField:
     languages: list[str]
-    #: Hashed feature -> score per language; the last row is for empty slots.
+    #: Hashed feature -> score per language.
     weights: np.ndarray
     #: Language before, language after -> score.
     transitions: np.ndarray
 
 
-def features(words: list[str]) -> np.ndarray:
-    """Hashed features of each word (one row per word), filled up with the empty slot.
-
-    A feature is a stretch of the word between its marks. Running sums over
+@dataclass
+class Features:
+    """Hashed features of some words: ``whole`` has a row of ``SLOTS`` for each;
+    ``trigrams`` has those of all words in a row, ``n`` of them for each."""
+
+    whole: np.ndarray
+    trigrams: np.ndarray
+    n: np.ndarray
+
+    def of(self, words: np.ndarray) -> Features:
+        """The features of the words with these numbers."""
+        n = self.n[words]
+        first = (np.cumsum(self.n) - self.n)[words] - (np.cumsum(n) - n)
+        return Features(self.whole[words], self.trigrams[np.repeat(first, n) + np.arange(n.sum())], n)
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """The sum of the weights of each word's features, per language."""
+        if not len(self.n):
+            return np.zeros((0, weights.shape[1]))
+        out = np.add.reduceat(weights[self.trigrams], np.cumsum(self.n) - self.n, axis=0)
+        for kind in self.whole.T:
+            out += weights[kind]
+        return out
+
+
+def features(words: list[str]) -> Features:
+    """A feature is a stretch of the word between its marks. Running sums over
     all letters give the hash of any stretch."""
     marked = [f"<{w.lower()}>" for w in words]
     letters = np.frombuffer("".join(marked).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
@@ -65,12 +89,17 @@ def features(words: list[str]) -> np.ndarray:
         mixed = (sums[end] - sums[first]) * inverse[first] + np.uint64(kind)
         return ((mixed ^ mixed >> np.uint64(32)) * np.uint64(_SPREAD) >> np.uint64(48)).astype(np.int64) % BUCKETS
 
-    slots = [hashed(0, start, stop)]
-    slots += [hashed(k, start + 1, np.minimum(start + 1 + k, stop)) for k in (1, 2, 3)]
-    slots += [hashed(3 + k, np.maximum(stop - 1 - k, start), stop - 1) for k in (1, 2, 3)]
-    for i in range(SLOTS - len(slots)):
-        slots.append(np.where(start + i + 3 <= stop, hashed(7, np.minimum(start + i, stop), np.minimum(start + i + 3, stop)), BUCKETS))
-    return np.stack(slots, axis=1)
+    whole = [hashed(0, start, stop)]
+    whole += [hashed(k, start + 1, np.minimum(start + 1 + k, stop)) for k in (1, 2, 3)]
+    whole += [hashed(3 + k, np.maximum(stop - 1 - k, start), stop - 1) for k in (1, 2, 3)]
+    # Every letter has a trigram around it.
+    n = stop - start - 2
+    first = np.repeat(start - (np.cumsum(n) - n), n) + np.arange(n.sum())
+    return Features(np.stack(whole, axis=1), hashed(SLOTS, first, first + 3), n)
+
+
+def has_letter(text: str) -> bool:
+    return any(m[0].isalpha() for m in _LETTER.finditer(text))
 
 
 def emissions(scores: np.ndarray) -> np.ndarray:
@@ -111,7 +140,7 @@ def fit_field(texts: list[str], labels: list[str], epochs: int = 6, rate: float
     """Fit weights and transitions by gradient steps on spliced sequences."""
     languages = sorted(set(labels))
     if not languages:
-        return LanguageField([], np.zeros((BUCKETS + 1, 0)), np.zeros((0, 0)))
+        return LanguageField([], np.zeros((BUCKETS, 0)), np.zeros((0, 0)))
     rng = np.random.default_rng(seed)
     vocabulary: dict[str, int] = {}
     pieces = []
@@ -119,10 +148,8 @@ def fit_field(texts: list[str], labels: list[str], epochs: int = 6, rate: float
         words = [vocabulary.setdefault(w, len(vocabulary)) for w in text.split()]
         pieces += [(words[i : i + 20], languages.index(label)) for i in range(0, len(words), 20)]
     table = features(list(vocabulary))
-    field = LanguageField(
-        languages, np.zeros((BUCKETS + 1, len(languages))), np.zeros((len(languages),) * 2)
-    )
-    squares = np.zeros((BUCKETS + 1, len(languages)))
+    field = LanguageField(languages, np.zeros((BUCKETS, len(languages))), np.zeros((len(languages),) * 2))
+    squares = np.zeros((BUCKETS, len(languages)))
     for _ in range(epochs):
         order = rng.permutation(len(pieces))
         for first in range(0, len(order), 400):
@@ -132,13 +159,13 @@ def fit_field(texts: list[str], labels: list[str], epochs: int = 6, rate: float
             words = np.array([w for g in groups for ws, _ in g for w in ws], dtype=np.int64)
             truth = np.array([y for g in groups for ws, y in g for _ in ws], dtype=np.int64)
             lengths = np.array([sum(len(w) for w, _ in g) for g in groups])
-            slots = table[words]
-            scores = field.weights[slots].sum(axis=1)
+            seen = table.of(words)
+            scores = seen.scores(field.weights)
             ahead, behind = forward_backward(scores, lengths, field.transitions)
             error = -marginals(ahead, behind, scores)
             error[np.arange(len(truth)), truth] += 1
-            steps = np.stack([np.bincount(slots.ravel(), np.repeat(e, SLOTS), BUCKETS + 1) for e in error.T], axis=1)
-            steps[BUCKETS] = 0
+            slots = np.concatenate([seen.whole.ravel(), seen.trigrams])
+            steps = np.stack([np.bincount(slots, np.concatenate([np.repeat(e, SLOTS), np.repeat(e, seen.n)]), BUCKETS) for e in error.T], axis=1)
             squares += steps**2
             field.weights += rate * steps / np.sqrt(squares + 1e-6)
             # Neighbours inside a sequence: those seen, less those that the field expects.
@@ -157,7 +184,7 @@ def fit(labelled: DataFrame, per_language: int = 150) -> LanguageField:
     draw = (F.xxhash64("doc_id", F.lit("language sample")).bitwiseAND((1 << 52) - 1)) / float(1 << 52)
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))])
     sample = known.where(draw < share[F.col("lang")]).select("doc_id", "text", "lang").collect() if counts else []
-    sample.sort(key=lambda r: (r["doc_id"], r["text"]))
+    sample.sort(key=lambda r: (r["doc_id"] is None, r["doc_id"], r["text"]))
     return fit_field([r["text"] for r in sample], [r["lang"] for r in sample])
 
 
@@ -171,8 +198,7 @@ def predict(docs: DataFrame, field: LanguageField, words_at_once: int = 300_000)
         def scores_of(words: list[str]) -> np.ndarray:
             numbered = pa.array(words, pa.large_string()).dictionary_encode()
             distinct = numbered.dictionary.to_pylist()
-            slots = [features(distinct[i : i + 20_000]) for i in range(0, len(distinct), 20_000)]
-            parts = [sum(held.weights[of_kind] for of_kind in some.T) for some in slots]
+            parts = [features(distinct[i : i + 20_000]).scores(held.weights) for i in range(0, len(distinct), 20_000)]
             return np.concatenate(parts)[numbered.indices.to_numpy()]
 
         def label(texts: list[list[str]]) -> list[tuple]:
@@ -185,7 +211,7 @@ def predict(docs: DataFrame, field: LanguageField, words_at_once: int = 300_000)
 
         def all_texts(texts: list[str | None]) -> list[tuple]:
             out: list[tuple] = [(UNKNOWN, 0.0)] * len(texts)
-            split = [(i, t.split()) for i, t in enumerate(texts) if t and held.languages and _LETTER.search(t)]
+            split = [(i, t.split()) for i, t in enumerate(texts) if t and held.languages and has_letter(t)]
             split.sort(key=lambda x: -len(x[1]))
             while split:
                 n, words = 0, 0

@@ -1,5 +1,6 @@
 """Document operators against brute force on small rows. All texts are made up for these tests."""
 
+import itertools
 import os
 import random
 from collections import Counter, defaultdict
@@ -246,6 +247,39 @@ def test_languages(spark):
     assert language_id.predict(test, language_id.fit(labelled.limit(0))).where("lang_pred <> 'und'").count() == 0
 
 
+def test_every_letter_of_a_long_text_without_spaces_counts(spark):
+    rng = random.Random(4)
+    labelled = [(i, " ".join("".join(rng.choices(letters, k=12)) for _ in range(30)), lang) for i, (lang, letters) in enumerate([("xa", "abcd"), ("xb", "efgh")] * 20)]
+    model = language_id.fit(spark.createDataFrame([*labelled, (None, "abab abab", "xa"), (None, "efef efef", "xb")], "doc_id bigint, text string, lang string"))
+    # The first letters speak for one language, all others for the other.
+    made = [(1, "abcdabcdabcd" + "efgh" * 5000), (2, "efghefghefgh" + "abcd" * 5000), (3, "² ½ ³"), (4, "² a")]
+    found = {r["doc_id"]: r["lang_pred"] for r in language_id.predict(spark.createDataFrame(made, "doc_id bigint, text string"), model).collect()}
+    assert found[1] == "xb" and found[2] == "xa" and found[3] == "und" and found[4] != "und"
+
+
+def test_forward_backward_sums_over_all_labellings():
+    rng = np.random.default_rng(1)
+    lengths, transitions = np.array([4, 2, 1]), rng.normal(size=(3, 3))
+    scores = rng.normal(size=(7, 3))
+    found = language_id.marginals(*language_id.forward_backward(scores, lengths, transitions), scores)
+    first = 0
+    for n in lengths:
+        own, want = scores[first : first + n], np.zeros((n, 3))
+        for labels in itertools.product(range(3), repeat=int(n)):
+            weight = np.exp(sum(own[i, x] for i, x in enumerate(labels)) + sum(transitions[x, y] for x, y in itertools.pairwise(labels)))
+            want[range(n), labels] += weight
+        assert np.allclose(found[first : first + n], want / want.sum(axis=1, keepdims=True))
+        first += n
+
+
+def test_mix_keeps_repeated_rows_without_words(spark):
+    made = [(1, None, "a"), (1, None, "a"), (2, " ", "a"), (3, "some words", "a"), (3, "some words", "a"), (4, "", None), (4, "", None)]
+    sized = mixing.sized_documents(spark.createDataFrame(made, "doc_id bigint, text string, source string"))
+    found = mixing.mixed_words(sized).collect()
+    assert sorted(r["doc_id"] for r in found) == [1, 1, 2, 3, 3, 4, 4]
+    assert all((r["taken"] > 0) == (r["doc_id"] == 3) for r in found)
+
+
 def test_parity_marks_never_overstate_a_difference():
     rng = np.random.default_rng(9)
     for size, changed in [(0, 1), (5, 0), (300, 20), (5000, 400)]:
