@@ -215,7 +215,7 @@ def mixed_documents(docs: DataFrame, rules: MixRules = MixRules()) -> DataFrame:
     given whole."""
     # The layout needs no texts; they are read again for the documents in the mix.
     row = F.xxhash64(*docs.columns)
-    sized = written(sized_documents(docs).select("doc_id", "source", "size", "text_hash", row.alias("__key")))
+    sized = written(sized_documents(docs.withColumn("__key", row)).select("doc_id", "source", "size", "text_hash", "__key"))
     targets = written(source_targets(sized, rules))
     line = laid_out(sized.withColumnRenamed("__key", "row"), targets, rules)
     begins = line.withColumn("pass", F.explode_outer(passes(rules))).withColumn("at", F.col("pass") * F.col("source_size") + F.col("start"))

@@ -3,24 +3,49 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lacuna.session import shared_dir
 
 
-def written(df: DataFrame) -> DataFrame:
+#: Paths of the tables written inside the innermost ``working_tables``.
+_WORKING: ContextVar[list[str] | None] = ContextVar("working tables", default=None)
+
+
+def written(df: DataFrame, result: bool = False) -> DataFrame:
     """``df`` written to the shared folder as Parquet and read again.
 
     Cuts the lineage, so that a lost executor costs a read and not a new
-    run of all earlier steps, and lets later steps read single columns."""
+    run of all earlier steps, and lets later steps read single columns.
+    Inside ``working_tables``, only a ``result`` outlives the block."""
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/tables/{uuid.uuid4().hex}"
+    working = _WORKING.get()
+    if working is not None and not result:
+        working.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete, at the end of the block, the tables that ``written`` made inside it."""
+    made: list[str] = []
+    token = _WORKING.set(made)
+    try:
+        yield
+    finally:
+        _WORKING.reset(token)
+        for name in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def one_row_of_each(df: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``df`` for each ``__key`` of ``keys``, with the other columns of both.
 
