@@ -160,13 +160,18 @@ def can_link(x: str, y: str, rules: Similar) -> Column:
     return (100 + rules.percent) * most >= rules.percent * (size[0] + size[1])
 
 
+def marks_leave_room(x: str, y: str, rules: Similar) -> Column:
+    """Whether sizes and parity marks (``x.size``, ``x.mark``) leave room for a link."""
+    # One term for each long, which is compiled; array functions are not.
+    differ = sum(F.bit_count(F.get(f"{x}.mark", F.lit(k)).bitwiseXOR(F.get(f"{y}.mark", F.lit(k)))) for k in range(MARK_BITS // 64))
+    return (100 + rules.percent) * differ <= (100 - rules.percent) * (F.col(f"{x}.size") + F.col(f"{y}.size"))
+
+
 def without_far_pairs(pairs: DataFrame, sets: DataFrame, rules: Similar) -> DataFrame:
     """The pairs ``a`` and ``b`` whose marks leave room for a link."""
     marked = sets.select("set", "size", "mark")
     both = pairs.join(marked.alias("x"), F.col("a") == F.col("x.set")).join(marked.alias("y"), F.col("b") == F.col("y.set"))
-    odd = F.zip_with("x.mark", "y.mark", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    differ = F.aggregate(odd, F.lit(0), lambda total, n: total + n)
-    return both.where((100 + rules.percent) * differ <= (100 - rules.percent) * (F.col("x.size") + F.col("y.size"))).select("a", "b")
+    return both.where(marks_leave_room("x", "y", rules)).select("a", "b")
 
 
 def compare(pairs: DataFrame, sets: DataFrame, keyed: DataFrame, rules: Similar) -> DataFrame:
@@ -246,15 +251,16 @@ def classes_by_lists(keyed: DataFrame, members: DataFrame, sets: DataFrame, list
     classes = marked.groupBy("list", "label").agg(F.count(F.lit(1)).alias("n"))
     mixed = classes.groupBy("list").agg(F.max(F.struct("n", "label")).alias("most"), F.count(F.lit(1)).alias("n")).where("n > 1")
     open_lists = written(
-        marked.join(mixed.select("list", F.col("most.label").alias("main")), "list").select(
-            "list", "main", F.struct("set", "size", "pos", "label", "away").alias("x")
-        )
+        marked.join(mixed.select("list", F.col("most.label").alias("main")), "list")
+        .join(sets.select("set", "mark"), "set")
+        .select("list", "main", F.struct("set", "size", "pos", "label", "away", "mark").alias("x"))
     )
     rest = (
         open_lists.where("x.label <> main")
         .join(open_lists.select("list", F.col("x").alias("y")), "list")
         .where("x.label <> y.label")
         .where(can_link("x", "y", rules))
+        .where(marks_leave_room("x", "y", rules))
         .where(F.coalesce(F.abs(F.col("x.away") - F.col("y.away")) <= 1 - rules.percent / 100 + 1e-9, F.lit(True)))
         .select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b"))
         .distinct()

@@ -6,9 +6,9 @@ in several minhashes at once share a row of a hash table, and are candidates.
 
 A table's key is not made of minhashes of its own. There are two small
 collections of half keys, each half key a few minhashes, and every pair of
-halves, one from each collection, is the key of a table (tensoring). So 2 x 16
-half keys of four minhashes give 256 tables of eight: 128 minhashes to compute
-for each set, where separate tables would need 2,048.
+halves, one from each collection, is the key of a table (tensoring). So 2 x 20
+half keys of five minhashes give 400 tables of ten: 200 minhashes to compute
+for each set, where separate tables would need 4,000.
 
 Only halves that another set has too are combined, and most documents have
 none. Candidates of a table are compared with the table's pivot, and with each
@@ -16,7 +16,7 @@ other only where that leaves them in different classes. Links are confirmed on
 the full sets of shingles.
 
 How many links are found: sets of similarity s miss each other with a chance
-of about 2 * (1 - s^4)^16. That is 0.0015 % for s = 0.85 and 0.04 % for 0.8, and
+of about 2 * (1 - s^5)^20. That is 0.002 % for s = 0.85 and 0.07 % for 0.8, and
 less for any closer pair; a class stays whole as long as any chain of links
 does.
 
@@ -50,8 +50,8 @@ NEAR_COPIES = Similar(shingle=5, percent=80)
 class Collections:
     """Two collections of ``halves`` half keys, each of ``minhashes`` minhashes."""
 
-    halves: int = 16
-    minhashes: int = 4
+    halves: int = 20
+    minhashes: int = 5
     seed: int = 23
 
     def functions(self) -> np.ndarray:

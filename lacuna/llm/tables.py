@@ -49,9 +49,10 @@ def working_tables(spark: SparkSession) -> Iterator[None]:
 def one_row_of_each(df: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``df`` for each ``__key`` of ``keys``, with the other columns of both.
 
-    ``keys`` has the number ``__n`` of rows of each key. Only rows of repeated
-    keys are gathered, and the smallest of them is taken."""
-    found = df.join(keys, "__key")
+    ``keys``, a written table, has the number ``__n`` of rows of each key. Only
+    rows of repeated keys are gathered, and the smallest of them is taken. Up
+    to ``BROADCAST_KEYS`` keys go to the rows, so that texts stay where they are."""
+    found = df.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, "__key")
     if keys.where("__n > 1").isEmpty():
         return found.drop("__key", "__n")
     rest = [c for c in found.columns if c not in ("__key", "__n")]
