@@ -137,8 +137,8 @@ def unit_factor(unit: Column, standard: Column, weight: Column, minutes: Column)
     return F.when(unit.isNotNull(), per_kg * convert * rate)
 
 
-def standardize_doses(doses: DataFrame, weights: DataFrame, drug_units: dict[str, str]) -> DataFrame:
-    """Each dose of a known drug in its standard unit, and a periodic flag.
+def standardize_doses(doses: DataFrame, weights: DataFrame, drug_units: dict[str, str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each dose of a known drug in its standard unit, and a periodic flag, next to the columns in ``keep``.
 
     ``drug_units`` maps lower-case drug names to standard units (a small
     spec, used as a literal map); ``weights`` has patient_id, weight_kg."""
@@ -156,6 +156,7 @@ def standardize_doses(doses: DataFrame, weights: DataFrame, drug_units: dict[str
         (F.col("amount") * factor).alias("amount_std"),
         std.alias("standard_unit"),
         F.when(F.col("unit").contains("/"), F.lit(1.0)).otherwise(F.lit(0.0)).alias("periodic"),
+        *keep,
     )
 
 
@@ -168,3 +169,75 @@ def dose_totals(std_doses: DataFrame) -> DataFrame:
         F.count_if(F.col("periodic") == F.lit(1.0)).alias("periodic_doses"),
     )
 
+
+
+HOURS_AT_ONCE = 1000
+
+
+def hourly_amounts(std_doses: DataFrame, admissions: DataFrame, hours_at_once: int = HOURS_AT_ONCE) -> DataFrame:
+    """Per stay, drug and hour since admission, the amount that ran in it and the number of doses.
+
+    ``std_doses`` also has start_ts and end_ts. A dose runs evenly from its
+    start to its end; without a length, all of it falls on the start. Doses
+    without an amount, below 0, that end before they start, or of an unknown
+    stay are left out. Long doses are cut into stretches of
+    ``hours_at_once`` hours, which are dealt to many tasks and expanded there."""
+    hour = 60 * MICROS_PER_MINUTE
+    timed = std_doses.where("amount_std >= 0 AND (end_ts IS NULL OR end_ts >= start_ts)").join(admissions.select("stay_id", "admit_ts"), "stay_id")
+    start = F.unix_micros("start_ts") - F.unix_micros("admit_ts")
+    runs = timed.select(
+        "stay_id", "drug", "standard_unit", "amount_std", start.alias("low"), F.coalesce(F.unix_micros("end_ts") - F.unix_micros("admit_ts"), start).alias("high")
+    )
+    first = F.floor(F.col("low") / hour)
+    # A dose that ends on the hour doesn't run in the next one.
+    last = F.greatest(first, F.ceil(F.col("high") / hour) - 1)
+    hours = runs.withColumns({"first": first, "last": last})
+    short, long = hours.where(F.col("last") - F.col("first") < hours_at_once), hours.where(F.col("last") - F.col("first") >= hours_at_once)
+    cut = long.withColumn("first", F.explode(F.expr(f"sequence(first, last, {hours_at_once})")))
+    cut = cut.withColumn("last", F.least("last", F.col("first") + hours_at_once - 1)).repartition("stay_id", "drug", "first")
+    each = short.unionByName(cut).withColumn("hour", F.explode(F.sequence("first", "last")))
+    ran = F.least("high", (F.col("hour") + 1) * hour) - F.greatest("low", F.col("hour") * hour)
+    share = F.when(F.col("high") > F.col("low"), ran / (F.col("high") - F.col("low"))).otherwise(F.lit(1.0))
+    return each.groupBy("stay_id", "drug", F.col("hour").cast("int").alias("hour")).agg(
+        F.sum(F.col("amount_std") * share).alias("amount"), F.first("standard_unit").alias("standard_unit"), F.count(F.lit(1)).alias("n_doses")
+    )
+
+
+def highest_before(text: Column, unit: str) -> Column:
+    """The highest of several quantities in one text, each read as by ``quantity_before``."""
+    pieces = F.split(text, unit)
+    # What follows the last unit is no quantity.
+    named = F.when(F.size(pieces) > 1, F.slice(pieces, 1, F.greatest(F.size(pieces) - 1, F.lit(1)))).otherwise(pieces)
+    return F.array_max(F.transform(named, lambda p: parse_number(F.element_at(F.split(F.trim(p), r"\s+"), -1))))
+
+
+def latest_measures(readings: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """Per patient, each measure from the latest day that has one, the highest of that day.
+
+    ``readings`` has patient_id, ``taken`` (date) and the measures. One aggregate
+    serves all of them, so a patient with very many readings is no burden."""
+    dated = readings.where("taken IS NOT NULL")
+    latest = [F.max(F.when(F.col(n).isNotNull(), F.struct("taken", n)))[n].alias(n) for n in names]
+    return dated.groupBy("patient_id").agg(*latest)
+
+
+def patient_profile(patients: DataFrame, readings: DataFrame) -> DataFrame:
+    """One row per patient: sex as given, age at enrolment, latest body measures, and what follows from them.
+
+    ``readings`` has one row per reading with the raw texts and ``taken``. The
+    registry's weight stands in where no reading has one."""
+    texts = standardize_measurements(readings, keep=("taken", "height_text")).withColumn("height_cm", highest_before(F.col("height_text"), "cm"))
+    latest = latest_measures(texts, ("height_cm", "weight_kg", "systolic", "diastolic")).withColumnRenamed("weight_kg", "read_kg")
+    p = patients.join(latest, "patient_id", "left").withColumn("weight_kg", F.coalesce("read_kg", "weight_kg"))
+    base = F.when(F.col("sex").eqNullSafe("Male"), F.lit(50.0)).otherwise(F.lit(45.5))
+    return p.select(
+        "patient_id",
+        "sex",
+        (F.datediff(F.to_date("enrolled_ts"), F.col("birth_date")) / F.lit(DAYS_PER_YEAR)).alias("age_years"),
+        "height_cm",
+        "weight_kg",
+        F.try_divide(F.col("weight_kg"), F.pow(F.col("height_cm") / F.lit(100.0), 2)).alias("bmi"),
+        (F.lit(2.3 / 2.54) * (F.col("height_cm") - F.lit(152.4)) + base).alias("ideal_weight"),
+        "systolic",
+        "diastolic",
+    )

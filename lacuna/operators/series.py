@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lacuna.functions.columns import is_missing
@@ -86,3 +88,51 @@ def assemble_sequences(indexed: DataFrame, piece_minutes: int = SEQUENCE_PIECE_M
 def sequence_items(rows: Column) -> Column:
     """Sorted (minute, obs_id, value, code) rows as (minute, code, value) items."""
     return F.transform(rows, lambda s: F.struct(s["minute"].alias("minute"), s["code"].alias("code"), s["value"].alias("value")))
+
+
+HOURS_PER_PIECE = 720
+
+
+def hourly_grid(hourly: DataFrame, names: Sequence[str], piece_hours: int = HOURS_PER_PIECE) -> DataFrame:
+    """One row per stay and hour from 0 to its last in ``hourly``, each of ``names``
+    carried forward, with ``<name>_age``, the hours since it was measured.
+
+    ``hourly`` has one row per stay and hour with a value. A stay's hours are
+    filled piece by piece: each piece needs from the others only the last
+    values before it and the hour in which the next one begins, so a long
+    stay fills many tasks. Rows are made for gaps only, from the row before."""
+    piece = F.floor(F.col("hour") / piece_hours)
+    cells = hourly.select("stay_id", "hour", piece.alias("piece"), *[F.when(F.col(n).isNotNull(), F.struct("hour", n)).alias(n) for n in names])
+    ends = cells.groupBy("stay_id", "piece").agg(F.min("hour").alias("first"), *[F.max(n).alias(n) for n in names])
+    stay = Window.partitionBy("stay_id").orderBy("piece")
+    before = stay.rowsBetween(Window.unboundedPreceding, -1)
+    around = ends.select(
+        "stay_id",
+        "piece",
+        F.lead("first").over(stay).alias("__next"),
+        F.lag("first").over(stay).isNull().alias("__begins"),
+        *[F.last(n, ignorenulls=True).over(before).alias(f"__{n}") for n in names],
+    )
+    inside = Window.partitionBy("stay_id", "piece").orderBy("hour")
+    upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = cells.join(around, ["stay_id", "piece"]).select(
+        "stay_id",
+        F.col("hour").alias("measured"),
+        F.when(F.col("__begins") & F.lag("hour").over(inside).isNull(), F.lit(0)).otherwise(F.col("hour")).alias("low"),
+        F.coalesce(F.lead("hour").over(inside), "__next", F.col("hour") + 1).alias("high"),
+        *[F.coalesce(F.last(n, ignorenulls=True).over(upto), f"__{n}").alias(n) for n in names],
+    )
+    # Hours before a stay's first value come from its first row, and have none yet.
+    rows = filled.withColumn("hour", F.explode(F.sequence("low", F.col("high") - 1)))
+    known = F.col("hour") >= F.col("measured")
+    out = []
+    for n in names:
+        out += [F.when(known, F.col(f"{n}.{n}")).alias(n), F.when(known, F.col("hour") - F.col(f"{n}.hour")).cast("int").alias(f"{n}_age")]
+    return rows.select("stay_id", F.col("hour").cast("int").alias("hour"), *out)
+
+
+def hourly_means(values: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per stay and hour, the mean of each variable in ``names``; ``values`` has stay_id, minute, variable and value."""
+    hour = F.floor(F.col("minute") / 60).cast("int").alias("hour")
+    means = [F.avg(F.when(F.col("variable") == n, F.col("value"))).alias(n) for n in names]
+    return values.where(F.col("variable").isin(*names)).groupBy("stay_id", hour).agg(*means)

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lacuna.operators import assemble, measures, observations, series
+from lacuna.operators import assemble, clean, history, measures, observations, series
 from lacuna.operators.spec import read_spec
+from lacuna.plans.visits import RECODE_VALUES_SQL, SEX_PAIRS
 from lacuna.sources.tables import read_table
 
 
@@ -87,6 +88,38 @@ def current_observations(spark: SparkSession, root: str) -> DataFrame:
     return observations.current_observations(read_table(spark, root, "observations"))
 
 
+def visit_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per visit and observed variable, the latest value on record by then and its age."""
+    spec = read_table(spark, root, "variables").where("source_table = 'observations'")
+    found = history.visit_history(read_table(spark, root, "visits"), read_table(spark, root, "observations"), spec)
+    return found.select("visit_id", "variable", "value", "age_hours", "n_known")
+
+
+VITALS = ("heart_rate", "systolic_bp", "diastolic_bp", "resp_rate", "spo2", "temperature")
+
+
+def hourly_stay_grid(spark: SparkSession, root: str) -> DataFrame:
+    """One row per stay and hour with the last known value of each vital sign and its age in hours."""
+    indexed = series.index_by_minute(current_observations(spark, root), read_table(spark, root, "admissions"))
+    spec = read_table(spark, root, "variables").where(F.col("variable").isin(*VITALS))
+    return series.hourly_grid(series.hourly_means(history.of_variables(indexed, spec), VITALS), VITALS)
+
+
+def hourly_drug_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Per stay, drug and hour since admission, the amount given in that hour."""
+    doses = measures.standardize_doses(
+        read_table(spark, root, "doses"), read_table(spark, root, "patients"), _drug_units(spark, root), keep=("start_ts", "end_ts")
+    )
+    found = measures.hourly_amounts(doses, read_table(spark, root, "admissions"))
+    return found.select("stay_id", "drug", "hour", "amount", "standard_unit", "n_doses")
+
+
+def patient_profile(spark: SparkSession, root: str) -> DataFrame:
+    """One row per patient from the registry and the latest bedside readings."""
+    readings = _readings(spark, root).withColumn("taken", measures.parse_reading_date(F.col("taken_date")))
+    return measures.patient_profile(clean.recode_values(read_table(spark, root, "patients"), ["sex"], SEX_PAIRS), readings)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables registered as views under their names) for
 # the jobs above; the tests compare the two.
@@ -212,3 +245,73 @@ APPLY_VARIABLE_SPEC_SQL = (
     f"coalesce((NOT {_no_bound('acceptable_lo')} AND v < acceptable_lo) OR (NOT {_no_bound('acceptable_hi')} AND v > acceptable_hi), false) "
     "AS outlier_flag FROM k"
 )
+
+_RANGED = (
+    "(SELECT DISTINCT variable, upper(trim(unnest(codes))) AS code, CASE WHEN NOT isnan(non_null_lo) THEN non_null_lo END AS lo, "
+    "CASE WHEN NOT isnan(non_null_hi) THEN non_null_hi END AS hi, source_table FROM variables)"
+)
+
+VISIT_HISTORY_SQL = (
+    "WITH o AS (SELECT DISTINCT ON (obs_id, recorded_ts) * FROM observations), "
+    "known AS (SELECT v.visit_id, v.visit_ts, o.* FROM visits v JOIN o ON o.patient_id = v.patient_id AND o.recorded_ts <= v.visit_ts "
+    "AND o.charted_ts <= v.visit_ts WHERE NOT EXISTS (SELECT 1 FROM o n WHERE n.obs_id = o.obs_id AND n.recorded_ts > o.recorded_ts "
+    "AND n.recorded_ts <= v.visit_ts)), "
+    f"counted AS (SELECT k.*, s.variable FROM known k JOIN {_RANGED} s ON upper(trim(k.code)) = s.code AND s.source_table = 'observations' "
+    "WHERE k.value IS NOT NULL AND NOT isnan(k.value) AND (s.lo IS NULL OR k.value >= s.lo) AND (s.hi IS NULL OR k.value <= s.hi)), "
+    "latest AS (SELECT visit_id, variable, count(*) AS n, max({'t': charted_ts, 'i': obs_id, 'v': value}) AS r, any_value(visit_ts) AS at "
+    "FROM counted GROUP BY ALL) "
+    "SELECT v.visit_id, s.variable, l.r.v AS value, (epoch_us(l.at) - epoch_us(l.r.t)) / 3600000000.0 AS age_hours, coalesce(l.n, 0) AS n_known "
+    "FROM visits v CROSS JOIN (SELECT variable FROM variables WHERE source_table = 'observations') s "
+    "LEFT JOIN latest l ON l.visit_id = v.visit_id AND l.variable = s.variable"
+)
+
+_CURRENT = "(SELECT DISTINCT ON (obs_id) * FROM observations ORDER BY obs_id, recorded_ts DESC)"
+_FILLED = ", ".join(
+    f"last_value({v} IGNORE NULLS) OVER w AS {v}, CAST(g.hour - last_value(CASE WHEN {v} IS NOT NULL THEN g.hour END IGNORE NULLS) OVER w AS INTEGER) AS {v}_age"
+    for v in VITALS
+)
+
+HOURLY_STAY_GRID_SQL = (
+    f"WITH m AS (SELECT o.stay_id, s.variable, o.value, {_minutes('a.admit_ts', 'o.charted_ts')} AS minute FROM {_CURRENT} o "
+    f"JOIN admissions a ON o.stay_id = a.stay_id JOIN {_RANGED} s ON upper(trim(o.code)) = s.code "
+    "WHERE o.value IS NOT NULL AND NOT isnan(o.value) AND (s.lo IS NULL OR o.value >= s.lo) AND (s.hi IS NULL OR o.value <= s.hi)), "
+    "h AS (SELECT stay_id, CAST(minute // 60 AS INTEGER) AS hour, "
+    + ", ".join(f"avg(CASE WHEN variable = '{v}' THEN value END) AS {v}" for v in VITALS)
+    + f" FROM m WHERE minute >= 0 AND variable IN {VITALS} GROUP BY ALL), "
+    "g AS (SELECT stay_id, CAST(unnest(range(max(hour) + 1)) AS INTEGER) AS hour FROM h GROUP BY stay_id) "
+    f"SELECT g.stay_id, g.hour, {_FILLED} FROM g LEFT JOIN h ON g.stay_id = h.stay_id AND g.hour = h.hour "
+    "WINDOW w AS (PARTITION BY g.stay_id ORDER BY g.hour ROWS UNBOUNDED PRECEDING)"
+)
+
+HOURLY_DRUG_AMOUNTS_SQL = (
+    f"WITH d AS (SELECT s.*, (epoch_us(d.start_ts) - epoch_us(a.admit_ts)) AS low, epoch_us(coalesce(d.end_ts, d.start_ts)) - epoch_us(a.admit_ts) AS high "
+    f"FROM ({STANDARDIZE_DOSES_SQL}) s JOIN doses d ON s.dose_id = d.dose_id JOIN admissions a ON s.stay_id = a.stay_id "
+    "WHERE s.amount_std >= 0 AND (d.end_ts IS NULL OR d.end_ts >= d.start_ts)), "
+    "r AS (SELECT *, unnest(range(CAST(floor(low / 3600000000.0) AS BIGINT), greatest(CAST(floor(low / 3600000000.0) AS BIGINT) + 1, "
+    "CAST(ceil(high / 3600000000.0) AS BIGINT)))) AS hour FROM d) "
+    "SELECT stay_id, drug, CAST(hour AS INTEGER) AS hour, sum(CASE WHEN high > low THEN amount_std * (least(high, (hour + 1) * 3600000000) "
+    "- greatest(low, hour * 3600000000)) / (high - low) ELSE amount_std END) AS amount, any_value(standard_unit) AS standard_unit, "
+    "count(*) AS n_doses FROM r GROUP BY stay_id, drug, hour"
+)
+
+_HEIGHT = _number(r"regexp_split_to_array(trim(x), '\s+')[-1]")
+_HEIGHTS = (
+    "list_max(list_transform(CASE WHEN contains(height_text, 'cm') THEN string_split(height_text, 'cm')[:-2] ELSE [height_text] END, "
+    f"lambda x: {_HEIGHT}))"
+)
+
+
+def _latest(measure: str) -> str:
+    return f"max(CASE WHEN {measure} IS NOT NULL THEN {{'t': taken, 'v': {measure}}} END).v AS {measure}"
+
+
+PATIENT_PROFILE_SQL = (
+    f"WITH r AS (SELECT s.patient_id, s.weight_kg, s.systolic, s.diastolic, {_TAKEN} AS taken, {_HEIGHTS} AS height_cm "
+    f"FROM {_READINGS} r JOIN ({STANDARDIZE_MEASUREMENTS_SQL}) s ON r.reading_id = s.reading_id), "
+    f"l AS (SELECT patient_id, {', '.join(map(_latest, ['height_cm', 'weight_kg', 'systolic', 'diastolic']))} FROM r WHERE taken IS NOT NULL GROUP BY patient_id), "
+    "p AS (SELECT p.patient_id, x.sex, date_diff('day', p.birth_date, CAST(p.enrolled_ts AS DATE)) / 365.2425 AS age_years, l.height_cm, "
+    f"coalesce(l.weight_kg, p.weight_kg) AS weight_kg, l.systolic, l.diastolic FROM patients p JOIN ({RECODE_VALUES_SQL}) x ON p.patient_id = x.patient_id "
+    "LEFT JOIN l ON p.patient_id = l.patient_id) "
+    "SELECT patient_id, sex, age_years, height_cm, weight_kg, CASE WHEN height_cm <> 0 THEN weight_kg / power(height_cm / 100.0, 2) END AS bmi, "
+    "2.3 / 2.54 * (height_cm - 152.4) + CASE WHEN sex = 'Male' THEN 50.0 ELSE 45.5 END AS ideal_weight, systolic, diastolic FROM p"
+)
