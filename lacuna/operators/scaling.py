@@ -29,6 +29,15 @@ def fit_mean_std(df: DataFrame, features: Sequence[str], train_col: str | None =
     return wide.select(F.explode(F.array(*cells)).alias("p")).select("p.*")
 
 
+def fit_by_split(df: DataFrame, features: Sequence[str], train_cols: Sequence[str]) -> list[dict[str, list]]:
+    """For each split, per feature the mean and sample standard deviation over its
+    training rows, all from one pass over the table."""
+    values = [F.when(col(t), clean(col(f))) for t in train_cols for f in features]
+    found = df.agg(*[stat(v) for v in values for stat in (F.avg, F.stddev_samp)]).first()
+    pairs = iter(zip(found[::2], found[1::2], strict=True))
+    return [{f: list(next(pairs)) for f in features} for _ in train_cols]
+
+
 def fit_min_max(df: DataFrame, features: Sequence[str], train_col: str | None = None) -> DataFrame:
     """Per feature: offset = minimum, scale = maximum - minimum."""
     aggs = []

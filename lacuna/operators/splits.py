@@ -171,3 +171,23 @@ def sample_subset(df: DataFrame, key: str, label: str | None, ratio: float, seed
     narrow = labelled.select(col(label), col(key), u.alias("u"))
     bounds = _boundaries(narrow, [label], key, quotas, sum(counts.values()))
     return labelled.filter(_membership(u, col(key), [col(label)], bounds))
+
+
+def patient_splits(
+    df: DataFrame, entity: str, label: str, order: Sequence[str], test: float = 0.2, ratio: float = 0.8, n_splits: int = 3, seed: int = 0
+) -> DataFrame:
+    """Set whole entities apart for tests, and split the others several times, stratified.
+
+    Exactly round(test * m) of the m entities have ``is_test`` true. Of the n
+    others, each ``train_split_<k>`` marks floor(ratio * n), shared among the
+    classes by largest remainder; it is null for test rows. An entity's class is
+    the ``label`` of its first row by ``order``. ``df`` has no null labels."""
+    from lacuna.session import materialize
+
+    first = F.min_by(col(label), F.struct(*[col(c) for c in order])).alias("__class")
+    entities = materialize(df.groupBy(col(entity)).agg(first))
+    marked = materialize(holdout_split(entities, entity, test, seed))
+    others = marked.where("NOT is_test")
+    flags = {f"train_split_{k}": stratified_flag(others, entity, "__class", ratio, seed, k) for k in range(n_splits)}
+    marked = marked.withColumns({name: F.when(~F.col("is_test"), flag) for name, flag in flags.items()}).drop("__class")
+    return df.join(marked, entity)

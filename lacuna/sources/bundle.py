@@ -1,7 +1,8 @@
 """Dataset bundles: a table plus JSON metadata, in a folder Spark can reach.
 
 Layout: ``<path>/data`` (Parquet, or CSV with a header) holds the rows and
-their ``train_split_<k>`` flags; ``<path>/metadata`` holds one JSON
+their ``train_split_<k>`` flags; ``<path>/test`` may hold rows that no split
+uses; ``<path>/metadata`` holds one JSON
 document with the variable specs, the split count and ratios, and the
 per-split scaling parameters. Both are written and read through Spark, so
 a bundle may live on any shared filesystem.
@@ -14,8 +15,10 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 
-def save_dataset(df: DataFrame, path: str, metadata: dict, fmt: str = "parquet", mask: DataFrame | None = None) -> None:
-    """Write the rows (overwriting), an optional mask table and the metadata."""
+def save_dataset(
+    df: DataFrame, path: str, metadata: dict, fmt: str = "parquet", mask: DataFrame | None = None, test: DataFrame | None = None
+) -> None:
+    """Write the rows (overwriting), an optional mask table, an optional table of test rows, and the metadata."""
     path = path.rstrip("/")
     writer = df.write.mode("overwrite")
     if fmt == "parquet":
@@ -26,6 +29,8 @@ def save_dataset(df: DataFrame, path: str, metadata: dict, fmt: str = "parquet",
         raise ValueError(f"unknown bundle format {fmt!r}")
     if mask is not None:
         mask.write.mode("overwrite").parquet(f"{path}/mask")
+    if test is not None:
+        test.write.mode("overwrite").parquet(f"{path}/test")
     spark = df.sparkSession
     doc = json.dumps({**metadata, "format": fmt})
     spark.createDataFrame([(doc,)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/metadata")
