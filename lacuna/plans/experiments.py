@@ -16,10 +16,12 @@ from lacuna.functions.stats import moments, quantiles
 from lacuna.operators import assemble, baselines, bootstrap, measures, metrics, missing, modulated, network
 from lacuna.operators.clean import null_out_of_range
 from lacuna.operators.observations import current_observations
-from lacuna.operators.scaling import fit_mean_std, params_dict
+from lacuna.operators.quality import SIGNAL_SUFFIX, attach_quality
+from lacuna.operators.scaling import fit_by_split, fit_mean_std, params_dict
 from lacuna.operators.spec import read_spec
+from lacuna.operators.splits import patient_splits
 from lacuna.plans.models import MODEL_SEED, PRESET, labelled_split, network_rows
-from lacuna.session import shared_dir
+from lacuna.session import materialize, shared_dir
 from lacuna.sources.bundle import load_dataset, save_dataset
 from lacuna.sources.prediction_log import log_predictions, read_predictions
 from lacuna.sources.tables import read_table
@@ -139,6 +141,60 @@ def train_modulated_and_validate(spark: SparkSession, root: str, max_epochs: int
     return best_rows.select("visit_id", "prediction", F.col("target").cast("int").alias("dementia"))
 
 
+def save_network(spark: SparkSession, path: str, cfg: network.NetworkConfig, params: dict) -> None:
+    """Write a network, which is one small row, to ``path``."""
+    row = (network.params_to_json(params), cfg.to_json())
+    spark.createDataFrame([row], "params string, config string").coalesce(1).write.mode("overwrite").json(path)
+
+
+def load_network(spark: SparkSession, path: str) -> tuple[network.NetworkConfig, dict]:
+    saved = spark.read.schema("params string, config string").json(path).first()
+    return network.NetworkConfig.from_json(saved["config"]), network.params_from_json(saved["params"])
+
+
+def best_epoch(epochs: DataFrame) -> int:
+    """The epoch with the highest validation AUROC in a table of logged metrics, the earliest of equals."""
+    return epochs.where("auroc IS NOT NULL").orderBy(F.desc("auroc"), "epoch").first()["epoch"]
+
+
+def select_and_test_modulated(
+    spark: SparkSession, root: str, max_epochs: int = 30, patience: int = 5, path: str | None = None
+) -> DataFrame:
+    """Fit the modulated network, saving it after every epoch; read the one that
+    validated best back, and score patients it has never seen.
+
+    A fifth of the patients are for the test, and four fifths of the others for
+    training. ``path`` gets the networks and the validation metrics by epoch.
+    Training stops early once AUROC has not risen for more than ``patience`` epochs."""
+    base = path or _new_dir(spark, "runs")
+    v = read_table(spark, root, "visits").where("dementia IS NOT NULL")
+    v = patient_splits(v, "patient_id", "dementia", ["visit_ts", "visit_id"], n_splits=1, seed=MODEL_SEED)
+    v = attach_quality(v, read_table(spark, root, "quality"), "visit_id", FEATURES)
+    scaling = fit_by_split(v, FEATURES, ["train_split_0"])[0]
+    signals = {f: col(f + SIGNAL_SUFFIX) for f in FEATURES}
+    sides = ["patient_id", "dementia", "is_test", "train_split_0"]
+    rows = materialize(modulated.model_inputs(v, "visit_id", FEATURES, {f: tuple(s) for f, s in scaling.items()}, signals, (), "dementia", keep=sides))
+    valid = rows.where("NOT is_test AND NOT train_split_0")
+    n_valid = valid.count()
+    cfg = network.NetworkConfig(n_inputs=len(FEATURES), **PRESET)
+    fit = modulated.FitConfig(rounds=max_epochs, local_epochs=1, rate=0.01, seed=MODEL_SEED)
+    history: list[float] = []
+
+    def on_epoch(epoch: int, params: dict) -> bool:
+        save_network(spark, f"{base}/networks/{epoch}", cfg, params)
+        counts = metrics.score_counts(modulated.score(valid, cfg, params, "visit_id", ["label"]), [], "prediction", "label")
+        found = metrics.ranking_metrics(counts, [], cut=False, max_group_rows=n_valid).first()
+        row = (epoch, found and found["auroc"], found and found["average_precision"])
+        spark.createDataFrame([row], "epoch int, auroc double, average_precision double").coalesce(1).write.mode("append").parquet(f"{base}/epochs")
+        history.append(-1.0 if row[1] is None else row[1])
+        return len(history) - 1 - history.index(max(history)) > patience
+
+    modulated.fit_network(rows.where("train_split_0"), cfg, fit, "visit_id", on_epoch)
+    epoch = best_epoch(spark.read.parquet(f"{base}/epochs"))
+    scored = modulated.score(rows.where("is_test"), *load_network(spark, f"{base}/networks/{epoch}"), "visit_id", ["patient_id", "dementia"])
+    return scored.select("visit_id", "patient_id", F.lit(epoch).alias("epoch"), "prediction", "dementia")
+
+
 # Damage levels of the robustness sweep: random removal shares, quantile
 # levels (cells above are masked; lower is harsher) and masked feature counts.
 RANDOM_LEVELS = (0.0, 0.2, 0.4, 0.6, 0.8)

@@ -91,7 +91,8 @@ PRESET = {"hidden": (4, 2), "modulator": (8, 4), "activation": "relu", "modulato
 
 def network_rows(spark: SparkSession, root: str, v: DataFrame, fit_rows: DataFrame) -> tuple[DataFrame, int]:
     """Model rows for the network: scaled features (scaling fitted on
-    ``fit_rows``), the scanner code, and quality signals (1.0 where absent)."""
+    ``fit_rows``), the scanner code, and quality signals (1.0 for missing cells,
+    0.0 for present ones without a signal)."""
     v = ordinal_encode(v, "scanner", "scanner_code", among=read_table(spark, root, "visits"))
     v = attach_quality(v, read_table(spark, root, "quality"), "visit_id", FEATURES)
     params = params_dict(fit_mean_std(fit_rows, FEATURES))

@@ -1,5 +1,7 @@
 """Experiments whose output is open: structure, bounds and consistency."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from lacuna.plans import experiments, models
@@ -45,3 +47,22 @@ def test_stay_dataset_has_one_row_per_stay(spark, data_dir):
     stays = spark.read.parquet(f"{root}/admissions.parquet")
     assert out.count() == stays.count() and out.select("stay_id").distinct().count() == stays.count()
     assert {"heart_rate", "heart_rate__missing", "saline_total"} <= set(out.columns)
+
+
+def test_the_best_saved_epoch_scores_unseen_patients(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.1"
+    found = experiments.select_and_test_modulated(spark, root, max_epochs=12, path=scratch).toPandas()
+    epochs = spark.read.parquet(f"{scratch}/epochs").toPandas().sort_values("epoch")
+    assert list(epochs.epoch) == list(range(len(epochs))) and set(found.epoch) == {int(epochs.epoch[epochs.auroc.idxmax()])}
+    assert len(os.listdir(f"{scratch}/networks")) == len(epochs)
+    visits = spark.read.parquet(f"{root}/visits.parquet").where("dementia IS NOT NULL").select("visit_id", "patient_id", "dementia").toPandas()
+    assert found.patient_id.nunique() == round(0.2 * visits.patient_id.nunique())
+    own = visits[visits.patient_id.isin(found.patient_id)]
+    assert sorted(own.visit_id) == sorted(found.visit_id) and found.prediction.between(0, 1).all()
+    ranks, ill = found.prediction.rank(), found.dementia == 1
+    assert (ranks[ill].sum() - ill.sum() * (ill.sum() + 1) / 2) / (ill.sum() * (~ill).sum()) >= 0.70
+
+
+def test_equal_epochs_go_to_the_earliest(spark):
+    epochs = spark.createDataFrame([(0, 0.5), (1, None), (3, 0.8), (2, 0.8)], "epoch int, auroc double")
+    assert experiments.best_epoch(epochs) == 2
