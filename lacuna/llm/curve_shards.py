@@ -109,6 +109,22 @@ def cut_shards(docs: DataFrame, shards: int, order: list[str]) -> DataFrame:
     )
 
 
-def along_curve(docs: DataFrame, shards: int, names: list[str], numbers: list[str], ties: list[str]) -> DataFrame:
-    """Place every row on the curve over its metadata and cut ``shards`` runs."""
-    return cut_shards(with_curve_position(docs, names, numbers), shards, ["curve", *ties])
+def with_copies_together(placed: DataFrame, copies: str) -> DataFrame:
+    """Rows that are equal in ``copies`` all get the lowest ``curve`` among them."""
+    lowest = placed.groupBy(F.col(copies).alias("__copies")).agg(F.min("curve").alias("__curve"), F.count(F.lit(1)).alias("__n"))
+    again = lowest.where("__n > 1").drop("__n")
+    joined = placed.join(again, F.col(copies) == F.col("__copies"), "left")
+    return joined.withColumn("curve", F.coalesce("__curve", "curve")).drop("__copies", "__curve")
+
+
+def along_curve(
+    docs: DataFrame, shards: int, names: list[str], numbers: list[str], ties: list[str], copies: str | None = None
+) -> DataFrame:
+    """Place every row on the curve over its metadata and cut ``shards`` runs.
+
+    Rows equal in ``copies`` stay neighbours even if their metadata differ, so
+    only a cut between two shards can part them."""
+    placed = with_curve_position(docs, names, numbers)
+    if copies is None:
+        return cut_shards(placed, shards, ["curve", *ties])
+    return cut_shards(with_copies_together(placed, copies), shards, ["curve", copies, *ties])

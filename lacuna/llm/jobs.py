@@ -25,15 +25,16 @@ def judge_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, root: str, shards: int = 16) -> DataFrame:
-    """Every document's shard and slot along a curve over source, language and length."""
+    """Every document's shard and slot along a curve over source, language and length; copies stay together."""
     docs = documents(spark, root).select(
         "doc_id",
         "source",
         "lang",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.xxhash64("text").alias("text_hash"),
     )
-    return curve_shards.along_curve(docs, shards, ["source", "lang"], ["size"], ["text_crc32", "doc_id"]).select(
+    return curve_shards.along_curve(docs, shards, ["source", "lang"], ["size"], ["doc_id"], copies="text_hash").select(
         "doc_id",
         "size",
         "text_crc32",

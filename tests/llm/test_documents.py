@@ -192,6 +192,15 @@ def test_shards_differ_by_one_row(docs, rows):
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
 
 
+def test_copies_share_a_shard(spark):
+    made = [(i, f"text {i % 40}", "abcdefgh"[i % 7], i) for i in range(400)]
+    docs = spark.createDataFrame(made, "doc_id bigint, text string, source string, size int")
+    placed = curve_shards.along_curve(docs, 8, ["source"], ["size"], ["doc_id"], copies="text").toPandas()
+    assert sorted(placed.groupby("shard").size()) == [50] * 8
+    # 40 groups of 10 in 8 runs: each of the 7 cuts can part one group.
+    assert (placed.groupby("text")["shard"].nunique() > 1).sum() <= 7
+
+
 def test_mix_reaches_its_targets(spark):
     sized = spark.createDataFrame(
         [(i, s, n, i) for i, (s, n) in enumerate([("a", 3000)] * 3 + [("b", 50_000)] * 4 + [("c", 7)] * 5 + [(None, 90_000), (None, 0)])],
