@@ -22,7 +22,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -48,36 +48,39 @@ _CUT = re.compile(r"(?<=\S)(?= \S)")
 
 
 class Encoder:
-    """``encode`` gives the ids of stretches, which all start with a space; ``tokens`` has the bytes of each id."""
+    """``encode`` gives the ids of stretches, which all start with a space; ``tokens`` has the bytes of each id.
 
-    #: Stretches that are kept for later texts of the same task.
-    KEPT = 250_000
+    Keeps what it encoded: the ``ids`` of all stretches in a row, their ``sizes``,
+    and whether the ids give back the ``same`` bytes, which an ``exact`` vocabulary always does."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], tokens: list[bytes]):
-        self.encode, self.tokens = encode, tokens
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], tokens: list[bytes], exact: bool = False):
+        self.encode, self.tokens, self.exact = encode, tokens, exact
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
         self.ids, self.sizes, self.same = np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, bool)
 
-    def encoded(self, stretches: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The places of the stretches in three lists: the ids of all known ones in a row,
-        how many each has, and whether they give back its bytes."""
-        if len(self.known) > self.KEPT:
-            self.forget()
-        new = [s for s in stretches if s not in self.known]
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+    def add(self, stretches: list[str]) -> None:
         ids, sizes, same = [self.ids], [self.sizes], [self.same]
-        for k in range(0, len(new), 10_000):
-            some = new[k : k + 10_000]
+        for k in range(0, len(stretches), 10_000):
+            some = stretches[k : k + 10_000]
             found = self.encode(some)
             ids.append(np.fromiter(chain.from_iterable(found), np.int32))
             sizes.append(np.fromiter(map(len, found), np.int32, len(some)))
-            texts = (b"".join(map(self.tokens.__getitem__, x)) for x in found)
-            same.append(np.fromiter((t == s.encode("utf-8", "surrogatepass") for t, s in zip(texts, some, strict=True)), bool, len(some)))
+            same.append(np.ones(len(some), bool) if self.exact else self.gives_back(found, some))
         self.ids, self.sizes, self.same = map(np.concatenate, (ids, sizes, same))
-        return np.fromiter(map(self.known.__getitem__, stretches), np.int64, len(stretches)), self.ids, self.sizes, self.same
+
+    def gives_back(self, found: list[list[int]], stretches: list[str]) -> np.ndarray:
+        texts = (b"".join(map(self.tokens.__getitem__, x)) for x in found)
+        return np.fromiter((t == s.encode("utf-8", "surrogatepass") for t, s in zip(texts, stretches, strict=True)), bool, len(found))
+
+
+class Numbers(dict):
+    """Numbers new keys in the order in which they are asked for."""
+
+    def __missing__(self, key: str) -> int:
+        n = self[key] = len(self)
+        return n
 
 
 def byte_level_encoder(file: bytes) -> Encoder:
@@ -102,7 +105,7 @@ def byte_level_encoder(file: bytes) -> Encoder:
     for token, i in ranks.items():
         tokens[i] = token
     encode = tiktoken.Encoding("byte level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    return Encoder(lambda stretches: list(map(encode, stretches)), tokens)
+    return Encoder(lambda stretches: list(map(encode, stretches)), tokens, exact=True)
 
 
 def piece_encoder(file: bytes) -> Encoder:
@@ -138,10 +141,13 @@ def overlaps(first: tuple[np.ndarray, np.ndarray], second: tuple[np.ndarray, np.
 class Aligner:
     """Aligns texts batch by batch; ``columns`` are what it gives for each."""
 
+    #: Stretches that are kept for later texts of the same task.
+    KEPT = 400_000
+
     columns = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, pairs array<bigint>, links array<int>"
 
     def __init__(self, a: Encoder, b: Encoder):
-        self.sides = (a, b)
+        self.sides, self.known = (a, b), Numbers()
         self.sizes = [np.fromiter(map(len, s.tokens), np.int64, len(s.tokens)) for s in self.sides]
         self.ids = max(len(a.tokens), len(b.tokens))
         #: Each id's digits with what follows it: a token of its side, the other side, a group, nothing.
@@ -151,17 +157,24 @@ class Aligner:
         """Ids of both sides for all texts in a row, and how many each text has; none where either side's bytes aren't the text's."""
         cut = [_CUT.split(" " + t) if t else [] for t in texts]
         owner = np.repeat(np.arange(len(texts)), np.fromiter(map(len, cut), np.int64, len(texts)))
-        held = pa.array(list(chain.from_iterable(cut)), pa.large_string()).dictionary_encode()
-        which = held.indices.to_numpy()
-        sides = [s.encoded(held.dictionary.to_pylist()) for s in self.sides]
-        other = ~np.logical_and(*(same[at] for at, _, _, same in sides))[which]
-        kept = np.bincount(owner[other], minlength=len(texts))[owner] == 0
-        which, owner = which[kept], owner[kept]
+        if len(self.known) > self.KEPT:
+            self.known.clear()
+            for side in self.sides:
+                side.forget()
+        before = len(self.known)
+        which = np.fromiter(map(self.known.__getitem__, chain.from_iterable(cut)), np.int64, len(owner))
+        new = list(islice(self.known, before, None))
+        for side in self.sides:
+            side.add(new)
+        other = ~(self.sides[0].same & self.sides[1].same)[which]
+        if other.any():
+            kept = np.bincount(owner[other], minlength=len(texts))[owner] == 0
+            which, owner = which[kept], owner[kept]
         ids, counts = [], []
-        for at, all_ids, sizes, _ in sides:
-            n = sizes[at[which]].astype(np.int64)
-            first = (np.cumsum(sizes, dtype=np.int64) - sizes)[at[which]] - (np.cumsum(n) - n)
-            ids.append(all_ids[np.repeat(first, n) + np.arange(n.sum())].astype(np.int64))
+        for side in self.sides:
+            n = side.sizes[which].astype(np.int64)
+            first = (np.cumsum(side.sizes, dtype=np.int64) - side.sizes)[which] - (np.cumsum(n) - n)
+            ids.append(side.ids[np.repeat(first, n) + np.arange(n.sum())].astype(np.int64))
             counts.append(np.bincount(np.repeat(owner, n), minlength=len(texts)))
         return ids, counts
 
