@@ -1,101 +1,114 @@
 """Bootstrap replicates of ranking metrics, and their summaries.
 
-Exact resampling of n rows with replacement: rows get a dense index by a
-distributed rank; every row emits B draws (replicate b, draw j) whose
-target index is floor(u * n); counting the draws per (b, index) gives each
-row's multiplicity in each replicate, which becomes the weight of the
-shared weighted-metric plan. No group is ever collected into one task.
-
-When all resampled rows together number at most ``BROADCAST_ROWS`` (a
-bound on the broadcast's size: key, index, score and label per row), the
-draws instead look up their row in a broadcast copy and go straight to the
-per-score counts, which saves two shuffles of B x n rows. The draws are the
-same either way, so both paths give identical replicates.
+A resample of n rows with replacement only matters by how often each score is
+drawn for each class. Rows are therefore counted per distinct score first, and
+the scores of a group are cut into parts of bounded size. How many draws fall
+on each part and class follows from the parts' totals alone, so every task
+finds for itself what the parts above its own hold; it then deals its share of
+the draws among its scores and sends on one partial sum per replicate.
+
+What is shuffled is each distinct score, once per block of replicates, and one
+row per part and replicate; never a row per draw. Draws are keyed by seed,
+group, replicate and part, so a repeated task gives the same numbers.
 """
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lacuna.functions.keyed import uniform
-from lacuna.functions.ranking import rank_by_uniform
-from lacuna.session import materialize
-from lacuna.operators.metrics import ranking_metrics, score_counts
+from lacuna.functions.columns import col
+from lacuna.operators.metrics import score_counts
+from lacuna.session import materialize, ship_package
 
+#: Distinct scores that one task holds, about 10 MB with its working arrays.
+PART_SCORES = 100_000
+#: Bounds the table of part totals, which every task gets (16 bytes a part and group). Larger groups have larger parts.
+MOST_PARTS = 1 << 14
+#: Replicates are dealt in this many blocks, so that few scores still fill many tasks.
+BLOCKS = 8
 
-BROADCAST_ROWS = 1_000_000
 
+def _in_parts(counts: DataFrame, g: list[str], part_scores: int) -> DataFrame:
+    """``counts`` with ``part``: 0 for a group's highest scores, and so on, in parts of nearly equal size."""
+    largest = counts.groupBy(*g).count().agg(F.max("count")).first()[0] or 0
+    parts = min(MOST_PARTS, max(1, math.ceil(largest / part_scores)))
+    if parts == 1:
+        return counts.withColumn("part", F.lit(0))
+    shares = [i / parts for i in range(1, parts)]
+    bounds = counts.groupBy(*g).agg(F.percentile_approx("score", shares, max(10_000, 10 * parts)).alias("__bounds"))
+    above = F.size(F.filter("__bounds", lambda b: b >= F.col("score")))
+    return counts.join(bounds, g).withColumn("part", above).drop("__bounds")
 
-def _indexed(rows: DataFrame, g: list[str], key: str, seed: int) -> tuple[DataFrame, int, int]:
-    """Rows with a dense index ``__idx`` per group and the group size ``__n``;
-    also the total and the largest group size."""
-    sizes = rows.groupBy(*g).agg(F.count(F.lit(1)).alias("__n"))
-    counted = [r["__n"] for r in sizes.collect()]
-    n_total = sum(counted)
-    indexed = rank_by_uniform(rows.withColumn("__u", uniform(seed, "order", *[F.col(c) for c in g], F.col(key))), g, "__u", [key], n_total, "__idx")
-    return materialize(indexed.join(sizes, g)), n_total, max(counted, default=0)
 
-
-def _draws(indexed: DataFrame, g: list[str], replicates: int, seed: int) -> DataFrame:
-    """B draws per group row: replicate ``bootstrap`` and drawn index ``__idx``."""
-    return indexed.select(
-        *g, "__n", "__idx", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("bootstrap")
-    ).select(
-        *g,
-        "bootstrap",
-        F.floor(uniform(seed, "draw", *[F.col(c) for c in g], F.col("bootstrap"), F.col("__idx")) * F.col("__n")).cast("long").alias("__idx"),
-    )
+def _deal(rng: np.random.Generator, draws: int, weights: np.ndarray) -> np.ndarray:
+    """``draws`` dealt at random in proportion to ``weights``; nothing goes where the weight is 0."""
+    out, some = np.zeros(len(weights)), np.flatnonzero(weights)
+    if draws:
+        out[some] = rng.multinomial(draws, weights[some] / weights.sum())
+    return out
 
 
-def resample_weights(rows: DataFrame, group_cols: Sequence[str], key: str, replicates: int, seed: int) -> DataFrame:
-    """One row per group, replicate and drawn row with its draw count ``w``."""
-    g = list(group_cols)
-    indexed, _, _ = _indexed(rows, g, key, seed)
-    # Draws meet the indexed rows by key, then count per replicate and row.
-    counts = _draws(indexed, g, replicates, seed).groupBy(*g, "bootstrap", "__idx").agg(F.count(F.lit(1)).alias("w"))
-    return counts.join(indexed.drop("__u", "__n"), [*g, "__idx"])
-
-
-def resample_counts(
-    rows: DataFrame,
-    group_cols: Sequence[str],
-    key: str,
-    replicates: int,
-    seed: int,
-    score: str = "prediction",
-    label: str = "target",
-    broadcast_rows: int = BROADCAST_ROWS,
+def resample_metrics(
+    rows: DataFrame, group_cols: Sequence[str], replicates: int, seed: int, part_scores: int = PART_SCORES
 ) -> DataFrame:
-    """Per group, replicate and distinct score: positive and negative draw
-    counts; also the largest group size, which bounds every replicate's rows."""
+    """Per group and replicate ``bootstrap``: AUROC and average precision of
+    the resample, as ``ranking_metrics`` defines them; null where a class is absent."""
+    ship_package()
     g = list(group_cols)
-    indexed, n_total, n_max = _indexed(rows, g, key, seed)
-    if n_total <= broadcast_rows:
-        lookup = F.broadcast(indexed.select(*g, "__idx", score, label))
-        hits = _draws(indexed, g, replicates, seed).join(lookup, [*g, "__idx"])
-        return score_counts(hits, [*g, "bootstrap"], score, label), n_max
-    counts = _draws(indexed, g, replicates, seed).groupBy(*g, "bootstrap", "__idx").agg(F.count(F.lit(1)).alias("w"))
-    weighted = counts.join(indexed.drop("__u", "__n"), [*g, "__idx"])
-    return score_counts(weighted, [*g, "bootstrap"], score, label, weight="w"), n_max
+    counts = materialize(_in_parts(materialize(score_counts(rows, g)), g, part_scores).withColumn("__id", F.xxhash64(F.lit(seed), *map(col, g))))
+    found = defaultdict(dict)
+    for r in counts.groupBy("__id", "part").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")).collect():
+        found[r["__id"]][r["part"]] = (r["pos"], r["neg"])
+    # Per group one row of positives and one of negatives, a column for each part.
+    totals = {i: np.array([by_part.get(p, (0.0, 0.0)) for p in range(max(by_part) + 1)]).T for i, by_part in found.items()}
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in counts.schema.fields if f.name in g)
+
+    def run(cells: pd.DataFrame) -> pd.DataFrame:
+        cells = cells.sort_values("score", ascending=False)
+        group, part, block = (int(cells[c].iloc[0]) for c in ("__id", "part", "__block"))
+        pos, neg, sizes = cells["pos"].to_numpy(), cells["neg"].to_numpy(), totals[group]
+        out = []
+        for b in range(block, replicates, BLOCKS):
+            own = (group & (1 << 64) - 1, b)
+            # All tasks of a group and replicate deal its draws among parts and classes alike.
+            drawn = _deal(np.random.default_rng(own), int(sizes.sum()), sizes.ravel()).reshape(sizes.shape)
+            rng = np.random.default_rng((*own, part + 1))
+            p, n = _deal(rng, int(drawn[0, part]), pos), _deal(rng, int(drawn[1, part]), neg)
+            tp, fp = drawn[0, :part].sum() + np.cumsum(p), drawn[1, :part].sum() + np.cumsum(n)
+            precise = float(np.sum(p * tp / np.maximum(tp + fp, 1.0)))
+            out.append((b, *drawn.sum(axis=1), float(np.sum(n * (2 * tp - p))), precise))
+        result = pd.DataFrame(out, columns=["bootstrap", "P", "N", "won", "precise"])
+        for i, c in enumerate(g):
+            result.insert(i, c, [cells[c].iloc[0]] * len(result))
+        return result
+
+    blocks = F.explode(F.sequence(F.lit(0), F.lit(min(BLOCKS, replicates) - 1))).alias("__block")
+    sums = (
+        counts.select("*", blocks)
+        .groupBy("__id", "part", "__block")
+        .applyInPandas(run, f"{kinds}{', ' if g else ''}bootstrap int, P double, N double, won double, precise double")
+    )
+    return sums.groupBy(*g, "bootstrap").agg(
+        F.try_divide(F.sum("won"), 2.0 * F.first("P") * F.first("N")).alias("auroc"),
+        F.try_divide(F.sum("precise"), F.first("P")).alias("average_precision"),
+    )
 
 
 def bootstrap_metrics(
-    rows: DataFrame,
-    group_cols: Sequence[str],
-    replicates: int = 1000,
-    seed: int = 42,
-    key: str = "visit_id",
-    broadcast_rows: int = BROADCAST_ROWS,
+    rows: DataFrame, group_cols: Sequence[str], replicates: int = 1000, seed: int = 42, part_scores: int = PART_SCORES
 ) -> DataFrame:
     """Per group and kept replicate: AUROC and average precision of the
     resample. Replicates with one class only are skipped and the rest are
     numbered from 0 without gaps."""
     g = list(group_cols)
-    counts, n_max = resample_counts(rows, g, key, replicates, seed, broadcast_rows=broadcast_rows)
-    per = ranking_metrics(counts, [*g, "bootstrap"], max_group_rows=n_max).filter(F.col("auroc").isNotNull())
+    per = resample_metrics(rows, g, replicates, seed, part_scores).filter(F.col("auroc").isNotNull())
     order = Window.partitionBy(*g).orderBy("bootstrap")
     return per.select(
         *g,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lacuna.functions.columns import VISIT_FEATURES as FEATURES
 from lacuna.functions.columns import col, is_missing, missing_name
 from lacuna.operators import clean as cleaning
-from lacuna.operators import degrade, encoding, missing, scaling, splits
+from lacuna.operators import degrade, encoding, gaps, missing, scaling, splits
 from lacuna.operators.quality import SIGNAL_SUFFIX, attach_quality as attach
 from lacuna.operators.spec import read_spec
 from lacuna.sources.tables import read_table
@@ -128,6 +128,11 @@ def apply_scaling(spark: SparkSession, root: str) -> DataFrame:
     return scaling.apply_scaling(v, params, FEATURES, zero_missing=True)
 
 
+def explain_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per feature and other column, whether visits that lack the feature differ in that column."""
+    return gaps.explain_gaps(_visits(spark, root), FEATURES, ["dementia"])
+
+
 def one_hot_encode(spark: SparkSession, root: str) -> DataFrame:
     v = _visits(spark, root).select("visit_id", "site")
     return encoding.one_hot_encode(v, "site", include_null=True)
@@ -479,3 +484,17 @@ MASK_FEATURES_SQL = (
     + ", ".join(("true" if i < 2 else _miss(f)) + f" AS {f}__missing" for i, f in enumerate(FEATURES))
     + " FROM visits"
 )
+
+
+def _gap_sql(feature: str, other: str) -> str:
+    """Visits with and without ``feature``, compared by ``other``."""
+    f, o = (f"(CASE WHEN NOT isnan(CAST({c} AS DOUBLE)) THEN CAST({c} AS DOUBLE) END)" for c in (feature, other))
+    gone, here = f"FILTER ({f} IS NULL AND {o} IS NOT NULL)", f"FILTER ({f} IS NOT NULL AND {o} IS NOT NULL)"
+    return (
+        f"SELECT '{feature}' AS feature, '{other}' AS other, count(*) FILTER ({f} IS NULL AND {o} IS NULL) AS n_both_missing, "
+        f"count(*) {gone} AS n_missing, count(*) {here} AS n_present, avg({o}) {gone} AS mean_missing, avg({o}) {here} AS mean_present, "
+        f"(avg({o}) {gone} - avg({o}) {here}) / nullif(sqrt((var_samp({o}) {gone} + var_samp({o}) {here}) / 2), 0) AS difference FROM visits"
+    )
+
+
+EXPLAIN_GAPS_SQL = " UNION ALL ".join(_gap_sql(f, o) for f in FEATURES for o in [*FEATURES, "dementia"] if f != o)

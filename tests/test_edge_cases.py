@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lacuna.functions import ranking
 from lacuna.functions.keyed import uniform
-from lacuna.operators import assemble, bootstrap, clean, degrade, encoding, measures, metrics, series, splits
+from lacuna.operators import assemble, bootstrap, clean, comparison, degrade, encoding, gaps, measures, metrics, series, splits
 from tests.compare import assert_rows
 
 
@@ -35,12 +35,36 @@ def test_per_group_window_equals_bucketed_running_counts(spark):
     assert_rows(b, [tuple(r) for r in a.collect()])
 
 
-def test_bootstrap_paths_agree(spark):
-    df = _scores(spark).unionByName(_scores(spark).withColumn("g", F.lit(2)).withColumn("visit_id", F.col("visit_id") + 10))
-    small = bootstrap.bootstrap_metrics(df, ["g"], replicates=50, seed=3)
-    large = bootstrap.bootstrap_metrics(df, ["g"], replicates=50, seed=3, broadcast_rows=0)
-    assert small.count() > 0
-    assert_rows(small, [tuple(r) for r in large.collect()])
+def test_bootstrap_parts_have_the_spread_of_whole_resamples(spark):
+    # Made-up scores with ties; one group is cut into many parts, and both are held against plain resampling.
+    rng = np.random.default_rng(1)
+    target = rng.integers(0, 2, 400)
+    score = np.round(target * 0.3 + rng.random(400), 2)
+    df = spark.createDataFrame([(1, float(s), float(t)) for s, t in zip(score, target)], "g int, prediction double, target double")
+
+    def plain() -> tuple[float, float]:
+        drawn = rng.integers(0, 400, 400)
+        s, t = score[drawn], target[drawn]
+        p, n = s[t == 1], s[t == 0]
+        auroc = np.mean((p[:, None] > n) + 0.5 * (p[:, None] == n))
+        return auroc, np.mean([np.sum(p >= x) / np.sum(s >= x) for x in p])
+
+    expected = np.array([plain() for _ in range(600)])
+    for size in (7, 1000):
+        reps = bootstrap.bootstrap_metrics(df, ["g"], replicates=600, seed=3, part_scores=size).toPandas()
+        found = reps[["auroc", "auprc"]].to_numpy()
+        assert sorted(reps.bootstrap_fold) == list(range(600))
+        assert np.abs(found.mean(axis=0) - expected.mean(axis=0)).max() < 0.005
+        assert np.abs(found.std(axis=0) / expected.std(axis=0) - 1).max() < 0.15
+        again = bootstrap.bootstrap_metrics(df.repartition(5), ["g"], replicates=600, seed=3, part_scores=size).toPandas()
+        assert np.allclose(found[np.argsort(reps.bootstrap_fold)], again.sort_values("bootstrap_fold")[["auroc", "auprc"]])
+
+
+def test_bootstrap_skips_resamples_of_one_class(spark):
+    df = spark.createDataFrame([("a", 0.1, 0.0), ("a", 0.2, 1.0), ("b", 0.5, 1.0)], "g string, prediction double, target double")
+    reps = bootstrap.bootstrap_metrics(df, ["g"], replicates=64).toPandas()
+    assert set(reps.g) == {"a"} and 10 < len(reps) < 54 and (reps.auroc == 1).all() and (reps.auprc == 1).all()
+    assert bootstrap.bootstrap_metrics(df.where("g = 'c'"), ["g"]).count() == 0
 
 
 def test_metrics_unchanged_by_increasing_transform_and_partitioning(spark):
@@ -295,3 +319,54 @@ def test_keys_without_source_rows_stay_once_each(spark):
     out = assemble.assemble_variables(keys, source, "stay_id", ["LAC"])
     assert out.columns == ["stay_id", "obs_id", "value"]
     assert_rows(out, [(1, 10, 1.5), (1, 11, None), (2, None, None), (2, None, None), (3, None, None), (None, None, None)])
+
+
+def test_long_indicators_take_any_number_of_levels(spark):
+    df = spark.range(3).withColumn("s", F.when(F.col("id") < 2, F.concat(F.lit("L"), "id")))
+    many = spark.range(encoding.MAX_LEVELS + 10).select((F.col("id") + 3).alias("id"), F.concat(F.lit("M"), "id").alias("s"))
+    assert_rows(
+        encoding.one_hot_with_flags_long(df, "id", "s"),
+        [(0, "L0", 1, False), (0, "L1", 0, False), (1, "L0", 0, False), (1, "L1", 1, False), (2, "L0", 0, True), (2, "L1", 0, True)],
+    )
+    first = encoding.one_hot_with_flags_long(df.unionByName(many), "id", "s").where("id = 0")
+    assert first.agg(F.count("*"), F.sum("indicator")).first()[:] == (encoding.MAX_LEVELS + 12, 1)
+    assert encoding.one_hot_with_flags_long(df.where("id > 5"), "id", "s").count() == 0
+
+
+def _predicted(spark, rows):
+    return spark.createDataFrame(rows, "model string, split int, visit_id long, prediction double, target double")
+
+
+def test_models_are_compared_on_common_rows(spark):
+    # Made-up scores. The models differ in row 2, row 5 has one prediction only, and row 6 two targets.
+    a = [("a", 0, i, s, t) for i, s, t in [(1, 0.9, 1.0), (2, 0.3, 1.0), (3, 0.5, 0.0), (4, 0.1, 0.0), (5, 0.2, 1.0), (6, 0.2, 1.0)]]
+    b = [("B", 0, i, s, t) for i, s, t in [(1, 0.8, 1.0), (2, 0.7, 1.0), (3, 0.5, 0.0), (4, 0.1, 0.0), (6, 0.2, 0.0)]]
+    r = comparison.compare_models(_predicted(spark, a + b), ["split"], "visit_id").collect()
+    # Shares of a: 1, 0.5 and 0.5, 1; all shares of B are 1.
+    error = math.sqrt(0.125 / 2 + 0.125 / 2)
+    assert len(r) == 1 and r[0]["model_a"] == "B" and r[0]["n_rows"] == 4
+    assert np.allclose(r[0][4:], (1.0, 0.75, 0.25, error, math.erfc(0.25 / error / math.sqrt(2))))
+
+
+def test_no_test_without_both_classes_or_difference(spark):
+    one = _predicted(spark, [(m, 0, i, 0.1 * i, 1.0) for m in "ab" for i in range(3)])
+    r = comparison.compare_models(one, ["split"], "visit_id").first()
+    assert r["n_rows"] == 3 and r[4:] == (None,) * 5
+    alike = _predicted(spark, [(m, 0, i, 0.1 * i, float(i % 2)) for m in "ab" for i in range(6)])
+    r = comparison.compare_models(alike, ["split"], "visit_id").first()
+    assert r["difference"] == r["std_error"] == 0 and r["p_value"] is None
+    assert comparison.compare_models(one.where("model = 'a'"), ["split"], "visit_id").count() == 0
+    assert comparison.compare_models(one.where("split > 0"), ["split"], "visit_id").count() == 0
+
+
+def test_gaps_against_other_columns(spark):
+    rows = [(None, 0.712, 1), (None, 0.712, None), (2.0, 0.712, 0), (3.0, float("nan"), 1), (4.0, 0.712, 1), (float("nan"), None, 0)]
+    df = spark.createDataFrame(rows, "a double, b double, y int")
+    found = {(r["feature"], r["other"]): tuple(r[2:]) for r in gaps.explain_gaps(df, ["a", "b"], ["y"]).collect()}
+    # Equal values have no spread, so there is no difference to scale.
+    assert found["a", "b"] == (1, 2, 2, 0.712, 0.712, None)
+    assert found["b", "a"] == (1, 1, 2, 3.0, 3.0, None)
+    expected = (0.5 - 2 / 3) / math.sqrt((0.5 + 1 / 3) / 2)
+    assert found["a", "y"][:3] == (1, 2, 3) and math.isclose(found["a", "y"][5], expected)
+    empty = gaps.explain_gaps(df.where("y > 5"), ["a", "b"], ["y"]).collect()
+    assert len(empty) == 4 and all(r[2:] == (0, 0, 0, None, None, None) for r in empty)
