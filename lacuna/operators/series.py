@@ -136,3 +136,20 @@ def hourly_means(values: DataFrame, names: Sequence[str]) -> DataFrame:
     hour = F.floor(F.col("minute") / 60).cast("int").alias("hour")
     means = [F.avg(F.when(F.col("variable") == n, F.col("value"))).alias(n) for n in names]
     return values.where(F.col("variable").isin(*names)).groupBy("stay_id", hour).agg(*means)
+
+
+def hourly_levels_and_amounts(levels: DataFrame, amounts: DataFrame, vitals: Sequence[str], drugs: Sequence[str]) -> DataFrame:
+    """One row per stay and hour from 0 to its last in either table: each of
+    ``vitals`` as last known, null before its first value, and the amount of each of
+    ``drugs`` in that very hour, 0.0 if none.
+
+    ``levels`` has a row per stay and hour with means of ``vitals``, ``amounts``
+    one per stay, drug and hour. Hours before 0 are left out. A stay's gaps are
+    filled in pieces, as ``hourly_grid`` does."""
+    given = amounts.where(F.col("drug").isin(*drugs)).select("stay_id", "hour", *[F.when(F.col("drug") == d, F.col("amount")).alias(d) for d in drugs])
+    events = levels.select("stay_id", "hour", *vitals).unionByName(given, allowMissingColumns=True).where("hour >= 0")
+    names = [*vitals, *drugs]
+    filled = hourly_grid(events.groupBy("stay_id", "hour").agg(*[F.max(n).alias(n) for n in names]), names)
+    # What was given in an earlier hour has an age; only the hour's own amount counts.
+    now = [F.when(F.col(f"{d}_age") == 0, F.col(d)).otherwise(F.lit(0.0)).alias(d) for d in drugs]
+    return filled.select("stay_id", "hour", *vitals, *now)

@@ -98,11 +98,16 @@ def visit_history(spark: SparkSession, root: str) -> DataFrame:
 VITALS = ("heart_rate", "systolic_bp", "diastolic_bp", "resp_rate", "spo2", "temperature")
 
 
-def hourly_stay_grid(spark: SparkSession, root: str) -> DataFrame:
-    """One row per stay and hour with the last known value of each vital sign and its age in hours."""
+def hourly_vitals(spark: SparkSession, root: str) -> DataFrame:
+    """The mean of each vital sign per stay and hour that has any."""
     indexed = series.index_by_minute(current_observations(spark, root), read_table(spark, root, "admissions"))
     spec = read_table(spark, root, "variables").where(F.col("variable").isin(*VITALS))
-    return series.hourly_grid(series.hourly_means(history.of_variables(indexed, spec), VITALS), VITALS)
+    return series.hourly_means(history.of_variables(indexed, spec), VITALS)
+
+
+def hourly_stay_grid(spark: SparkSession, root: str) -> DataFrame:
+    """One row per stay and hour with the last known value of each vital sign and its age in hours."""
+    return series.hourly_grid(hourly_vitals(spark, root), VITALS)
 
 
 def hourly_drug_amounts(spark: SparkSession, root: str) -> DataFrame:

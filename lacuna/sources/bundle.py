@@ -31,9 +31,13 @@ def save_dataset(
         mask.write.mode("overwrite").parquet(f"{path}/mask")
     if test is not None:
         test.write.mode("overwrite").parquet(f"{path}/test")
-    spark = df.sparkSession
-    doc = json.dumps({**metadata, "format": fmt})
-    spark.createDataFrame([(doc,)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/metadata")
+    save_metadata(df.sparkSession, path, {**metadata, "format": fmt})
+
+
+def save_metadata(spark: SparkSession, path: str, metadata: dict) -> None:
+    """Write a bundle's metadata, or replace it by what was learned from the saved rows."""
+    doc = json.dumps(metadata)
+    spark.createDataFrame([(doc,)], "value string").coalesce(1).write.mode("overwrite").text(f"{path.rstrip('/')}/metadata")
 
 
 def load_metadata(spark: SparkSession, path: str) -> dict:

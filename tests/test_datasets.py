@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from lacuna.operators.regress import fit_joint_moments, impute_from_others
+from lacuna.operators.series import hourly_levels_and_amounts
 from lacuna.operators.splits import largest_remainder, round_share
 from lacuna.plans import datasets
 from lacuna.sources.exchange import model_ready, read_exchange, write_exchange
-from tests.compare import assert_same, duck
+from tests.compare import assert_rows, assert_same, duck
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -96,3 +97,29 @@ def test_estimates_of_exact_relations(spark):
     assert found[-1]["b"] == pytest.approx(15, rel=0.1) and found[-2]["a"] == pytest.approx(df.agg(F.avg("a")).first()[0])
     empty = df.where("a > 1000")
     assert impute_from_others(empty, fit_joint_moments(empty, ["a", "b", "c"])).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_hours_of_stays(spark, data_dir, scratch, folder):
+    root = f"{data_dir}/{folder}"
+    found = datasets.build_timeseries_dataset(spark, root, f"{scratch}/hours")
+    assert_same(found.drop("train_split_0"), duck(root), datasets.TIMESERIES_ROWS_SQL)
+    sides = found.select("patient_id", "train_split_0").distinct().toPandas()
+    assert sides.patient_id.is_unique and sides.train_split_0.sum() == len(sides) * 4 // 5
+
+    saved = spark.read.parquet(f"{scratch}/hours/data")
+    assert saved.where("spo2__missing <> (spo2 IS NULL)").count() == 0
+    metadata = json.loads(spark.read.text(f"{scratch}/hours/metadata").first()[0])
+    assert metadata["number_of_splits"] == 1 and metadata["variables"]["spo2"]["codes"] == ["SPO2"]
+    trained = saved.where("train_split_0").agg(F.avg("spo2"), F.stddev("spo2"), F.avg("heparin"), F.stddev("heparin")).first()
+    scaling = metadata["mean_std_normalization"][0]
+    assert [*scaling["spo2"], *scaling["heparin"]] == pytest.approx(list(trained))
+
+
+def test_hours_between_and_after_events(spark):
+    levels = spark.createDataFrame([(1, 2, 80.0), (3, 0, 60.0)], "stay_id long, hour int, pulse double")
+    amounts = spark.createDataFrame([(1, "x", 4, 5.0), (1, "x", -1, 9.0), (2, "x", -3, 1.0), (3, "y", 7, 1.0)], "stay_id long, drug string, hour int, amount double")
+    found = hourly_levels_and_amounts(levels, amounts, ["pulse"], ["x"])
+    expected = [(1, 0, None, 0.0), (1, 1, None, 0.0), (1, 2, 80.0, 0.0), (1, 3, 80.0, 0.0), (1, 4, 80.0, 5.0), (3, 0, 60.0, 0.0)]
+    assert_rows(found, expected)
+    assert hourly_levels_and_amounts(levels.limit(0), amounts.limit(0), ["pulse"], ["x"]).count() == 0
