@@ -32,7 +32,7 @@ from lacuna.llm.anchors import Windows
 from lacuna.llm.batches import small, with_computed
 from lacuna.llm.repeats import compared, merged, occurrences, repeated, spans
 
-#: Slices of one anchor that a shard takes; more are dealt string by string.
+#: Slices of one anchor that a shard takes; more are compared string by string.
 HOT = 5000
 #: Slices of a shard, of about 300 bytes each.
 SHARD_SLICES = 30_000
@@ -130,8 +130,8 @@ def find_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
     spec = Windows("byte", window, min(32, window))
     keyed = docs.where(F.octet_length("text") >= window).select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
     again = repeated(occurrences(keyed, spec), F.count(F.lit(1)) > 1)
-    distinct, texts, slices = compared(again, keyed, spec, HOT)
-    shards = max(1, distinct.where("rivals > 1").count() // SHARD_SLICES)
+    found = compared(again, keyed, spec, HOT)
+    shards = max(1, found.n_slices // SHARD_SLICES)
 
     run_type = pa.schema(
         [("shard", pa.int64()), ("shared", pa.list_(pa.int32())), ("rests", pa.list_(pa.binary())), ("befores", pa.list_(pa.binary()))]
@@ -165,13 +165,13 @@ def find_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
 
     kinds = ", ".join(["shard bigint, shared array<int>, rests array<binary>, befores array<binary>", *(f"{c} array<bigint>" for c in _ENTRY)])
     answers = (
-        slices.withColumn("shard", F.pmod("shard_key", F.lit(shards)))
+        found.slices.withColumn("shard", F.pmod("anchor", F.lit(shards)))
         .mapInArrow(sort_runs, kinds)
         .groupBy("shard")
         .applyInArrow(merge, "anchor bigint, slice bigint, low bigint, high bigint")
     )
-    settled = distinct.select("anchor", "slice", (F.col("copies") > 1).alias("whole"))
-    return texts.join(spans(again, settled, answers, spec, F.lit(True)), "key")
+    settled = found.distinct.select("anchor", "slice", (F.col("copies") > 1).alias("whole"))
+    return found.texts.join(spans(again, settled, found.everywhere(answers, F.lit(True)), spec, F.lit(True)), "key")
 
 
 def without_spans(text: str, found: list[dict]) -> tuple[int, int, bytes]:

@@ -30,7 +30,7 @@ from lacuna.llm.repeats import compared, merged, occurrences, repeated, spans
 from lacuna.llm.suffix_automaton import SuffixAutomaton
 from lacuna.llm.words import words_of
 
-#: Slices of one anchor that a shard takes; more are dealt window by window.
+#: Slices of one anchor that a shard takes; more are compared window by window.
 HOT = 1000
 #: Slices of a shard: its automaton holds about 70 words of each.
 SHARD_SLICES = 3000
@@ -64,22 +64,22 @@ def find_earlier_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text"
     )
     again = repeated(occurrences(keyed, spec), F.min("doc_id") < F.max("doc_id"))
-    distinct, texts, slices = compared(again, keyed, spec, HOT)
-    shards = max(1, distinct.where("rivals > 1").count() // SHARD_SLICES)
+    found = compared(again, keyed, spec, HOT)
+    shards = max(1, found.n_slices // SHARD_SLICES)
 
     def search(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [r for b in shard for r in zip(*(c.to_pylist() for c in b.columns[:5]), strict=True)]
-        found = list(zip(*earlier_windows(rows, window), strict=True)) or [()] * 4
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], ["anchor", "slice", "low", "high"])
+        seen = list(zip(*earlier_windows(rows, window), strict=True)) or [()] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in seen], ["anchor", "slice", "low", "high"])
 
     answers = (
-        slices.select("anchor", "slice", "doc_id", "shift", "piece", F.pmod("shard_key", F.lit(shards)).alias("shard"))
+        found.slices.select("anchor", "slice", "doc_id", "shift", "piece", F.pmod("anchor", F.lit(shards)).alias("shard"))
         .groupBy("shard")
         .applyInArrow(search, "anchor bigint, slice bigint, low bigint, high bigint")
     )
-    settled = distinct.select("anchor", "slice", "first_doc", F.lit(False).alias("whole"))
-    found = spans(again, settled, answers, spec, F.col("doc_id") == F.col("first_doc"))
-    return texts.join(found, "key")
+    settled = found.distinct.select("anchor", "slice", "first_doc", F.lit(False).alias("whole"))
+    answers = found.everywhere(answers, F.col("doc_id") > F.col("first_doc"))
+    return found.texts.join(spans(again, settled, answers, spec, F.col("doc_id") == F.col("first_doc")), "key")
 
 
 def without_spans(text: str, found: list[dict]) -> tuple[int, str]:

@@ -7,13 +7,16 @@
 4. ``spans``: what the comparison found, back at each occurrence.
 
 The anchor of a passage that very many texts share has a slice for every
-context the passage stands in. Such an anchor's slices are cut into single
-windows that go to tasks by their own hash, so no task gets them all.
+context the passage stands in. Of such an anchor's slices, every window is
+hashed, and only two places of each distinct window are compared: the first
+and the last by document. What is found there holds for all of its places.
+So what a task compares grows with the passage, not with those who share it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -75,13 +78,60 @@ def repeated(found: DataFrame, twice: Column) -> DataFrame:
     return written(found.join(anchors, "anchor"))
 
 
-def compared(again: DataFrame, keyed: DataFrame, spec: Windows, hot: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Distinct slices, the texts they stand in, and the slices to compare with their text.
+def _hashed_windows(texts: DataFrame, slices: DataFrame, spec: Windows) -> DataFrame:
+    """Each window of ``slices``: ``window`` (its hash), its slice and place there (``shift``), and ``doc_id``, ``key`` and ``start`` in the text."""
+    names = ["window", "anchor", "slice", "shift", "doc_id", "key", "start"]
+    wanted = slices.groupBy("first.key").agg(F.collect_list(F.struct("anchor", "slice", "first.start", "first.n")).alias("slices"))
 
-    The first has ``copies``, ``first_doc`` and ``rivals`` (distinct slices of
-    the anchor). The last has for each slice or, above ``hot`` rivals, each of
-    its windows: ``shard_key``, ``shift`` (windows before it in the slice),
-    ``windows`` and ``piece``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher()
+        for batch in small(batches):
+            for key, doc, text, found in zip(*(batch.column(c).to_pylist() for c in ("key", "doc_id", "text", "slices")), strict=True):
+                raw = spec.units(text)
+                words = raw.split() if spec.unit == "word" else None
+                for s in found:
+                    piece = spec.cut(raw, words, s["start"], s["n"])
+                    stops = np.arange(1, len(piece) + 1) if words is None else np.append(np.flatnonzero(np.frombuffer(piece, np.uint8) == 32), len(piece))
+                    starts = np.append(0, stops[:-1] + (words is not None))
+                    hasher.read(piece)
+                    shift = np.arange(s["n"])
+                    hashes = hasher.of(starts[: s["n"]], stops[spec.window - 1 :]).view(np.int64)
+                    same = [np.full(s["n"], v, np.int64) for v in (s["anchor"], s["slice"], doc, key)]
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (hashes, *same[:2], shift, *same[2:], s["start"] + shift)], names)
+
+    return texts.join(wanted, "key").mapInArrow(run, ", ".join(f"{c} bigint" for c in names))
+
+
+@dataclass(frozen=True)
+class Compared:
+    """What is settled, and what is to be compared with its text.
+
+    ``distinct`` has all distinct slices with ``copies``, ``first_doc`` and
+    ``rivals`` (distinct slices of the anchor), ``texts`` those they stand in.
+    ``slices``, ``n_slices`` of them, are to be compared: ``shift`` and
+    ``windows`` say which windows ``piece`` has, and equal ones have the same
+    ``anchor``. Above a number of rivals there are single windows instead,
+    with their hash as ``anchor`` and a ``shift`` of -1; ``windows`` has all
+    places of these."""
+
+    distinct: DataFrame
+    texts: DataFrame
+    slices: DataFrame
+    n_slices: int
+    windows: DataFrame
+
+    def everywhere(self, answers: DataFrame, twice: Column) -> DataFrame:
+        """``answers`` (anchor, slice, low, high), with those for single windows passed on to
+        all places that meet ``twice``, which may use ``doc_id`` and ``first_doc``."""
+        answers = written(answers)
+        found = answers.where("low < 0").select(F.col("anchor").alias("window")).distinct()
+        first = self.windows.groupBy("window").agg(F.min("doc_id").alias("first_doc")).join(found, "window")
+        places = self.windows.join(first, "window").where(twice)
+        return answers.where("low >= 0").union(places.select("anchor", "slice", "shift", "shift"))
+
+
+def compared(again: DataFrame, keyed: DataFrame, spec: Windows, hot: int) -> Compared:
+    """Find what must be compared; anchors with more than ``hot`` distinct slices are compared by window."""
     distinct = again.groupBy("anchor", "slice").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "key", "start", "n", "at")).alias("first")
     )
@@ -90,11 +140,17 @@ def compared(again: DataFrame, keyed: DataFrame, spec: Windows, hot: int) -> tup
         distinct.join(rivals, "anchor").select("anchor", "slice", "copies", "rivals", F.col("first.doc_id").alias("first_doc"), "first")
     )
     texts = written(rows_of_keys(keyed.select("key", "doc_id", "text"), again))
-    wanted = (
-        distinct.where("rivals > 1")
-        .groupBy("first.key")
-        .agg(F.collect_list(F.struct("anchor", "slice", "copies", "rivals", "first.start", "first.n", "first.at")).alias("slices"))
+    windows = written(_hashed_windows(texts, distinct.where(F.col("rivals") > hot), spec))
+    place = F.struct("doc_id", "key", "start")
+    ends = windows.groupBy("window").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low <> high")
+    single = ends.select("window", F.explode(F.array("low", "high")).alias("p")).select(
+        "p.key", F.col("window").alias("anchor"), F.lit(0).cast("long").alias("slice"), "p.start", *[F.lit(v).cast("long").alias(c) for c, v in (("n", 1), ("at", 0), ("shift", -1))]
+    )
+    several = distinct.where((F.col("rivals") > 1) & (F.col("rivals") <= hot)).select(
+        "first.key", "anchor", "slice", "first.start", "first.n", "first.at", F.lit(0).cast("long").alias("shift")
     )
+    entries = written(several.union(single))
+    wanted = entries.groupBy("key").agg(F.collect_list(F.struct("anchor", "slice", "start", "n", "at", "shift")).alias("slices"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small(batches):
@@ -103,11 +159,7 @@ def compared(again: DataFrame, keyed: DataFrame, spec: Windows, hot: int) -> tup
                 raw = spec.units(text)
                 words = raw.split() if spec.unit == "word" else None
                 for s in slices:
-                    head = (s["anchor"], s["slice"], s["copies"], doc)
-                    if s["rivals"] <= hot:
-                        rows.append((*head, s["at"], 0, s["n"], False, spec.cut(raw, words, s["start"], s["n"])))
-                    else:
-                        rows += [(*head, 0, t, 1, True, spec.cut(raw, words, s["start"] + t, 1)) for t in range(s["n"])]
+                    rows.append((s["anchor"], s["slice"], doc, s["at"], s["shift"], s["n"], spec.cut(raw, words, s["start"], s["n"])))
                     if len(rows) > 20_000:
                         yield pa.RecordBatch.from_pylist(named(rows), arrow)
                         rows = []
@@ -116,14 +168,11 @@ def compared(again: DataFrame, keyed: DataFrame, spec: Windows, hot: int) -> tup
     def named(rows: list[tuple]) -> list[dict]:
         return [dict(zip(arrow.names, r, strict=True)) for r in rows]
 
-    kinds = [("anchor", "bigint"), ("slice", "bigint"), ("copies", "bigint"), ("doc_id", "bigint"), ("at", "bigint"), ("shift", "bigint")]
-    kinds += [("windows", "bigint"), ("alone", "boolean"), ("piece", "binary")]
-    types = {"bigint": pa.int64(), "boolean": pa.bool_(), "binary": pa.binary()}
-    arrow = pa.schema([(n, types[t]) for n, t in kinds])
+    numbers = ("anchor", "slice", "doc_id", "at", "shift", "windows")
+    arrow = pa.schema([*((n, pa.int64()) for n in numbers), ("piece", pa.binary())])
     # ``texts`` meets its spans by the same key later, so that it is shuffled once for both joins.
-    slices = texts.join(wanted, "key").mapInArrow(cut, ", ".join(f"{n} {t}" for n, t in kinds))
-    shard_key = F.when(F.col("alone"), F.xxhash64("piece")).otherwise(F.col("anchor"))
-    return distinct, texts, slices.withColumn("shard_key", shard_key)
+    slices = texts.join(wanted, "key").mapInArrow(cut, ", ".join(f"{n} bigint" for n in numbers) + ", piece binary")
+    return Compared(distinct, texts, slices, entries.count(), windows)
 
 
 def spans(again: DataFrame, settled: DataFrame, answers: DataFrame, spec: Windows, same: Column) -> DataFrame:

@@ -11,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from lacuna.llm.anchors import Windows
+from lacuna.llm.repeats import compared, occurrences, repeated
 from lacuna.llm import byte_repeats, chat_format, curve_shards, decontamination, jaccard_join, language_id, mixing, passage_dedup
 from lacuna.llm import quality_rules, token_counts
 
@@ -79,9 +81,26 @@ def test_earlier_passages(docs, rows):
         kept = " ".join(x for x, g in zip(w, gone) if not g)
         want[(i, len(w), sum(gone), sha256(kept.encode()).hexdigest())] += 1
     assert Counter(map(tuple, passage_dedup.passage_digests(docs).collect())) == want
+    hot = passage_dedup.HOT
+    try:
+        passage_dedup.HOT = 1  # every shared anchor is compared window by window
+        assert Counter(map(tuple, passage_dedup.passage_digests(docs).collect())) == want
+    finally:
+        passage_dedup.HOT = hot
     assert passage_dedup.passage_digests(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("n_texts", [60, 240])
+def test_what_is_compared_grows_with_a_passage_and_not_with_its_texts(spark, n_texts):
+    passage = " ".join(f"p{k}" for k in range(80))
+    made = [(i, f"{' '.join(f'a{i}.{k}' for k in range(60))} {passage} {' '.join(f'b{i}.{k}' for k in range(60))}") for i in range(n_texts)]
+    docs = spark.createDataFrame(made, "doc_id long, text string").withColumn("key", F.xxhash64("doc_id", "text"))
+    spec = Windows("word", 50, 8)
+    again = repeated(occurrences(docs, spec), F.min("doc_id") < F.max("doc_id"))
+    # Of the passage's 31 windows two places each.
+    assert compared(again, docs, spec, 20).n_slices <= 62
+
+
 def test_classes_of_similar_documents(docs, rows):
     sets = []
     for r in rows:
