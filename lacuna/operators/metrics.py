@@ -4,7 +4,7 @@ AUROC, average precision and the ROC and precision-recall curves share one
 plan: aggregate to one row per group and distinct score with its positive
 and negative weight, take running sums from the highest score down
 (bucketed, see ``lacuna.functions.ranking``), then aggregate or project.
-Weights let the same plan score bootstrap replicates.
+With weights, a row counts several times.
 """
 
 from __future__ import annotations
