@@ -30,10 +30,15 @@ from lacuna.sources.tables import SCHEMAS
 VERSION_PREFIX = "version="
 
 
-def observation_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def observation_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Observation rows arriving as Parquet files: ``path`` is a folder that
-    files land in, or one file (watched through a one-file pattern)."""
-    reader = spark.readStream.schema(SCHEMAS["observations"]).option("maxFilesPerTrigger", files_per_batch)
+    files land in, or one file (watched through a one-file pattern).
+
+    All files that wait make one batch, unless ``files_per_batch`` bounds it. Each
+    batch reads again what it adds to, so many small ones make a backlog costly."""
+    reader = spark.readStream.schema(SCHEMAS["observations"])
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     fs, p = _fs(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         folder, name = path.rstrip("/").rsplit("/", 1)

@@ -33,6 +33,10 @@ def is_outlier(code: Column, value: Column, specs: list[VariableSpec]) -> Column
     )
 
 
+def month_of(day: Column) -> Column:
+    return F.year(day) * 100 + F.month(day)
+
+
 def messages(rows: DataFrame, specs: list[VariableSpec]) -> DataFrame:
     """One row per message (obs_id and recorded_ts) with its group and its faults."""
     code, day = normal_key("code"), F.to_date("charted_ts")
@@ -45,7 +49,7 @@ def messages(rows: DataFrame, specs: list[VariableSpec]) -> DataFrame:
         is_missing("value").alias("missing"),
         is_outlier(code, F.col("value"), specs).alias("outlier"),
         (F.unix_micros("recorded_ts") - F.unix_micros("charted_ts") > MICROS_PER_DAY).alias("late"),
-        (F.year(day) * 100 + F.month(day)).alias("month"),
+        month_of(day).alias("month"),
     ).dropDuplicates(["obs_id", "recorded_ts"])
 
 
@@ -53,7 +57,8 @@ def _read(spark: SparkSession, table: str, before: int | None, schema: str, newe
     versions = [v for v in committed_versions(spark, table) if before is None or v < before]
     paths = [f"{table}/{VERSION_PREFIX}{v}" for v in (versions[-1:] if newest else versions)]
     if not paths:
-        return spark.createDataFrame([], schema)
+        # The limit tells the optimiser that there are no rows to join with.
+        return spark.createDataFrame([], schema).limit(0)
     # Each version is a table of its own, so that its month folders are read as a column.
     parts = [spark.read.schema(schema).parquet(p) for p in paths]
     out = parts[0]
@@ -65,17 +70,13 @@ def _read(spark: SparkSession, table: str, before: int | None, schema: str, newe
 def count_batch(rows: DataFrame, batch: int, store: str, specs: list[VariableSpec]) -> None:
     """Add the new messages among ``rows`` to the stored counts, as version ``batch``."""
     spark = rows.sparkSession
-    found = messages(rows, specs).persist()
-    try:
-        months = [r[0] for r in found.select("month").distinct().collect()]
-        if not months:
-            return
-        seen = _read(spark, f"{store}/seen", batch, _SEEN_SCHEMA).where(F.col("month").isin(months))
-        new = found.join(seen.select("obs_id", "recorded_ts"), ["obs_id", "recorded_ts"], "left_anti")
-        here = f"{store}/seen/{VERSION_PREFIX}{batch}"
-        new.repartition("month", F.pmod("obs_id", F.lit(8))).write.mode("overwrite").partitionBy("month").parquet(here)
-    finally:
-        found.unpersist()
+    months = [r[0] for r in rows.select(month_of(F.to_date("charted_ts"))).distinct().collect()]
+    if not months:
+        return
+    seen = _read(spark, f"{store}/seen", batch, _SEEN_SCHEMA).where(F.col("month").isin(months))
+    new = messages(rows, specs).join(seen.select("obs_id", "recorded_ts"), ["obs_id", "recorded_ts"], "left_anti")
+    here = f"{store}/seen/{VERSION_PREFIX}{batch}"
+    new.repartition("month", F.pmod("obs_id", F.lit(8))).write.mode("overwrite").partitionBy("month").parquet(here)
     new = spark.read.schema(_SEEN_SCHEMA).parquet(here)
     known = seen.select("obs_id", *GROUP).distinct().withColumn("known", F.lit(True))
     # An observation counts once in its group, whichever batches its messages come in.

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from lacuna.operators.spec import VariableSpec
 from lacuna.sources.tables import SCHEMAS
 from lacuna.streaming import quality_counts
-from lacuna.streaming.observations import observation_stream
+from lacuna.streaming.observations import committed_versions, observation_stream
 from tests.compare import assert_rows
 
 T0 = datetime(2021, 1, 31, 23)
@@ -49,3 +49,11 @@ def test_a_batch_run_again_counts_once(spark, scratch):
     for k in (0, 1, 1, 2, 2):
         quality_counts.count_batch(spark.createDataFrame(BATCHES[k], SCHEMAS["observations"]), k, f"{scratch}/store", SPECS)
     assert_rows(quality_counts.read_counts(spark, f"{scratch}/store"), WANT)
+
+
+def test_files_that_wait_are_counted_in_one_batch(spark, scratch):
+    for rows in BATCHES:
+        spark.createDataFrame(rows, SCHEMAS["observations"]).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    quality_counts.count_stream(observation_stream(spark, f"{scratch}/in"), f"{scratch}/store", f"{scratch}/checkpoint", SPECS).awaitTermination()
+    assert committed_versions(spark, f"{scratch}/store/counts") == [0]
+    assert_rows(quality_counts.read_counts(spark, f"{scratch}/store"), WANT)
