@@ -107,22 +107,18 @@ def read_current(spark: SparkSession, target: str) -> DataFrame:
 def _merge_batch(target: str, buckets: int):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        updates = normalise(batch.select(*CURRENT_COLUMNS)).withColumn("__bucket", bucket_of(F.col("obs_id"), buckets))
-        updates = updates.persist()
-        try:
-            touched = {r[0] for r in updates.select("__bucket").distinct().collect()}
-            if not touched:
-                return
-            current = _read_buckets(spark, bucket_paths(spark, target, before=batch_id, only=touched))
-            merged = merge_latest(current, updates.drop("__bucket"))
-            (
-                merged.withColumn("bucket", bucket_of(F.col("obs_id"), buckets))
-                .write.mode("overwrite")
-                .partitionBy("bucket")
-                .parquet(f"{target}/{VERSION_PREFIX}{batch_id}")
-            )
-        finally:
-            updates.unpersist()
+        bucket = bucket_of(F.col("obs_id"), buckets)
+        touched = {r[0] for r in batch.select(bucket).distinct().collect()}
+        if not touched:
+            return
+        current = _read_buckets(spark, bucket_paths(spark, target, before=batch_id, only=touched))
+        merged = merge_latest(current, normalise(batch.select(*CURRENT_COLUMNS)))
+        (
+            merged.withColumn("bucket", bucket)
+            .write.mode("overwrite")
+            .partitionBy("bucket")
+            .parquet(f"{target}/{VERSION_PREFIX}{batch_id}")
+        )
 
     return merge
 

@@ -90,6 +90,15 @@ def test_minute_series_stream_restarts_exactly_once(spark, data_dir, scratch):
     assert got.exceptAll(want).count() == 0
 
 
+def test_waiting_files_are_merged_in_one_batch(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    read_table(spark, root, "observations").repartition(4).write.parquet(f"{scratch}/in")
+    streams.upsert_stream(streams.observation_stream(spark, f"{scratch}/in"), f"{scratch}/current", f"{scratch}/ckpt").awaitTermination()
+    assert streams.committed_versions(spark, f"{scratch}/current") == [0]
+    want = current_observations(read_table(spark, root, "observations"))
+    assert streams.read_current(spark, f"{scratch}/current").exceptAll(want).count() == 0
+
+
 def test_load_table_reads_by_extension_with_nan_as_null(spark, scratch):
     # Made-up rows: a NaN cell, a null cell and a key written as text in JSON.
     df = spark.createDataFrame(
