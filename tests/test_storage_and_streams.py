@@ -99,6 +99,15 @@ def test_waiting_files_are_merged_in_one_batch(spark, data_dir, scratch):
     assert streams.read_current(spark, f"{scratch}/current").exceptAll(want).count() == 0
 
 
+def test_waiting_files_join_the_admissions_once(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    read_table(spark, root, "observations").repartition(4).write.parquet(f"{scratch}/in")
+    stream = streams.observation_stream(spark, f"{scratch}/in")
+    query = streams.minute_series_stream(stream, read_table(spark, root, "admissions"), f"{scratch}/series", f"{scratch}/ckpt")
+    query.awaitTermination()
+    assert [p["batchId"] for p in query.recentProgress if p["numInputRows"]] == [0]
+
+
 def test_load_table_reads_by_extension_with_nan_as_null(spark, scratch):
     # Made-up rows: a NaN cell, a null cell and a key written as text in JSON.
     df = spark.createDataFrame(
