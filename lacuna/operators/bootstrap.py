@@ -7,7 +7,7 @@ on each part and class follows from the parts' totals alone, so every task
 finds for itself what the parts above its own hold; it then deals its share of
 the draws among its scores and sends on one partial sum per replicate.
 
-What is shuffled is each distinct score, once per block of replicates, and one
+What is shuffled is each distinct score, at most once per block of replicates, and one
 row per part and replicate; never a row per draw. Draws are keyed by seed,
 group, replicate and part, so a repeated task gives the same numbers.
 """
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -31,8 +31,11 @@ from lacuna.session import materialize, ship_package
 PART_SCORES = 100_000
 #: Bounds the table of part totals, which every task gets (16 bytes a part and group). Larger groups have larger parts.
 MOST_PARTS = 1 << 14
-#: Replicates are dealt in this many blocks, so that few scores still fill many tasks.
+#: Replicates are dealt in up to this many blocks, so that few parts still fill many tasks.
 BLOCKS = 8
+#: Tasks to aim for. With more parts than that, a part's replicates stay in one block and its scores are shuffled once.
+TASKS = 256
+MOST_TASKS = 4096
 
 
 def _in_parts(counts: DataFrame, g: list[str], part_scores: int) -> DataFrame:
@@ -55,32 +58,47 @@ def _deal(rng: np.random.Generator, draws: int, weights: np.ndarray) -> np.ndarr
     return out
 
 
+#: Up to this many rows a score, drawing row by row is faster than drawing a count for each score.
+ROWS_PER_SCORE = 4
+
+
+def _dealer(weights: np.ndarray) -> Callable[[np.random.Generator, int], np.ndarray]:
+    """``_deal`` for many calls with the same whole ``weights``."""
+    rows = int(weights.sum())
+    if rows > ROWS_PER_SCORE * len(weights):
+        return lambda rng, draws: _deal(rng, draws, weights)
+    places = np.repeat(np.arange(len(weights)), weights.astype(int))
+    return lambda rng, draws: np.bincount(places[rng.integers(0, rows, draws)] if draws else places[:0], minlength=len(weights)).astype(float)
+
+
 def resample_metrics(
-    rows: DataFrame, group_cols: Sequence[str], replicates: int, seed: int, part_scores: int = PART_SCORES
+    counts: DataFrame, group_cols: Sequence[str], replicates: int, seed: int, part_scores: int = PART_SCORES
 ) -> DataFrame:
-    """Per group and replicate ``bootstrap``: AUROC and average precision of
-    the resample, as ``ranking_metrics`` defines them; null where a class is absent."""
+    """Per group and replicate ``bootstrap`` of the rows behind ``counts`` (as from
+    ``score_counts``, stored): AUROC and average precision of the resample, as ``ranking_metrics`` defines them; null where a class is absent."""
     ship_package()
     g = list(group_cols)
-    counts = materialize(_in_parts(materialize(score_counts(rows, g)), g, part_scores).withColumn("__id", F.xxhash64(F.lit(seed), *map(col, g))))
+    counts = materialize(_in_parts(counts, g, part_scores).withColumn("__id", F.xxhash64(F.lit(seed), *map(col, g))))
     found = defaultdict(dict)
     for r in counts.groupBy("__id", "part").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")).collect():
         found[r["__id"]][r["part"]] = (r["pos"], r["neg"])
     # Per group one row of positives and one of negatives, a column for each part.
     totals = {i: np.array([by_part.get(p, (0.0, 0.0)) for p in range(max(by_part) + 1)]).T for i, by_part in found.items()}
+    parts = sum(map(len, found.values()))
+    blocks = min(BLOCKS, replicates, max(1, math.ceil(TASKS / max(1, parts))))
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in counts.schema.fields if f.name in g)
 
     def run(cells: pd.DataFrame) -> pd.DataFrame:
         cells = cells.sort_values("score", ascending=False)
         group, part, block = (int(cells[c].iloc[0]) for c in ("__id", "part", "__block"))
-        pos, neg, sizes = cells["pos"].to_numpy(), cells["neg"].to_numpy(), totals[group]
+        deal_pos, deal_neg, sizes = _dealer(cells["pos"].to_numpy()), _dealer(cells["neg"].to_numpy()), totals[group]
         out = []
-        for b in range(block, replicates, BLOCKS):
+        for b in range(block, replicates, blocks):
             own = (group & (1 << 64) - 1, b)
             # All tasks of a group and replicate deal its draws among parts and classes alike.
             drawn = _deal(np.random.default_rng(own), int(sizes.sum()), sizes.ravel()).reshape(sizes.shape)
             rng = np.random.default_rng((*own, part + 1))
-            p, n = _deal(rng, int(drawn[0, part]), pos), _deal(rng, int(drawn[1, part]), neg)
+            p, n = deal_pos(rng, int(drawn[0, part])), deal_neg(rng, int(drawn[1, part]))
             tp, fp = drawn[0, :part].sum() + np.cumsum(p), drawn[1, :part].sum() + np.cumsum(n)
             precise = float(np.sum(p * tp / np.maximum(tp + fp, 1.0)))
             out.append((b, *drawn.sum(axis=1), float(np.sum(n * (2 * tp - p))), precise))
@@ -89,10 +107,12 @@ def resample_metrics(
             result.insert(i, c, [cells[c].iloc[0]] * len(result))
         return result
 
-    blocks = F.explode(F.sequence(F.lit(0), F.lit(min(BLOCKS, replicates) - 1))).alias("__block")
+    # The work lies in the replicates, not in the bytes, so the number of tasks is given.
+    place = ["__id", "part", "__block"]
     sums = (
-        counts.select("*", blocks)
-        .groupBy("__id", "part", "__block")
+        counts.select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("__block"))
+        .repartition(max(1, min(MOST_TASKS, parts * blocks)), *place)
+        .groupBy(*place)
         .applyInPandas(run, f"{kinds}{', ' if g else ''}bootstrap int, P double, N double, won double, precise double")
     )
     return sums.groupBy(*g, "bootstrap").agg(
@@ -107,8 +127,15 @@ def bootstrap_metrics(
     """Per group and kept replicate: AUROC and average precision of the
     resample. Replicates with one class only are skipped and the rest are
     numbered from 0 without gaps."""
+    return bootstrap_counted(materialize(score_counts(rows, group_cols)), group_cols, replicates, seed, part_scores)
+
+
+def bootstrap_counted(
+    counts: DataFrame, group_cols: Sequence[str], replicates: int = 1000, seed: int = 42, part_scores: int = PART_SCORES
+) -> DataFrame:
+    """``bootstrap_metrics`` of rows that ``score_counts`` has counted, stored by the caller."""
     g = list(group_cols)
-    per = resample_metrics(rows, g, replicates, seed, part_scores).filter(F.col("auroc").isNotNull())
+    per = resample_metrics(counts, g, replicates, seed, part_scores).filter(F.col("auroc").isNotNull())
     order = Window.partitionBy(*g).orderBy("bootstrap")
     return per.select(
         *g,

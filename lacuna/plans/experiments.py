@@ -237,8 +237,10 @@ def _score_both(damaged: DataFrame, groups: list[str], cfg, params, logistic) ->
 def _report(scored: DataFrame, groups: list[str], replicates: int) -> DataFrame:
     g = ["model", *groups]
     rows = scored.withColumn("target", F.col("dementia").cast("double"))
-    point = metrics.ranking_metrics(metrics.score_counts(rows, g), g)
-    reps = bootstrap.bootstrap_metrics(rows, g, replicates, BOOTSTRAP_SEED)
+    # Both need the counted scores; without this, every row would be damaged and scored twice.
+    counts = materialize(metrics.score_counts(rows, g))
+    point = metrics.ranking_metrics(counts, g)
+    reps = bootstrap.bootstrap_counted(counts, g, replicates, BOOTSTRAP_SEED)
     spread = reps.groupBy(*g).agg(
         F.count(F.lit(1)).alias("replicates"),
         F.avg("auroc").alias("auroc_mean"),

@@ -60,6 +60,20 @@ def test_bootstrap_parts_have_the_spread_of_whole_resamples(spark):
         assert np.allclose(found[np.argsort(reps.bootstrap_fold)], again.sort_values("bootstrap_fold")[["auroc", "auprc"]])
 
 
+def test_few_rows_a_score_are_drawn_row_by_row():
+    class NoCounts:
+        """Draws rows, and fails when asked for a count per score."""
+
+        integers = np.random.default_rng(1).integers
+
+    weights = np.array([1.0, 0.0, 3.0, 2.0])
+    deal = bootstrap._dealer(weights)
+    drawn = np.array([deal(NoCounts, 6) for _ in range(4000)])
+    assert (drawn.sum(axis=1) == 6).all() and (drawn[:, 1] == 0).all()
+    assert np.allclose(drawn.mean(axis=0), weights, atol=0.1)
+    assert deal(NoCounts, 0).tolist() == [0.0] * 4
+
+
 def test_bootstrap_skips_resamples_of_one_class(spark):
     df = spark.createDataFrame([("a", 0.1, 0.0), ("a", 0.2, 1.0), ("b", 0.5, 1.0)], "g string, prediction double, target double")
     reps = bootstrap.bootstrap_metrics(df, ["g"], replicates=64).toPandas()
