@@ -132,10 +132,13 @@ def hourly_grid(hourly: DataFrame, names: Sequence[str], piece_hours: int = HOUR
 
 
 def hourly_means(values: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per stay and hour, the mean of each variable in ``names``; ``values`` has stay_id, minute, variable and value."""
-    hour = F.floor(F.col("minute") / 60).cast("int").alias("hour")
+    """Per stay and hour, the mean of each variable in ``names``; ``values`` has stay_id, minute, variable and value.
+
+    The rows are dealt by stay and hour first: a join on the stay before this
+    would otherwise leave all rows of a stay in one task."""
     means = [F.avg(F.when(F.col("variable") == n, F.col("value"))).alias(n) for n in names]
-    return values.where(F.col("variable").isin(*names)).groupBy("stay_id", hour).agg(*means)
+    hourly = values.where(F.col("variable").isin(*names)).select("stay_id", F.floor(F.col("minute") / 60).cast("int").alias("hour"), "variable", "value")
+    return hourly.repartition("stay_id", "hour").groupBy("stay_id", "hour").agg(*means)
 
 
 def hourly_levels_and_amounts(levels: DataFrame, amounts: DataFrame, vitals: Sequence[str], drugs: Sequence[str]) -> DataFrame:

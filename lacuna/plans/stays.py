@@ -100,7 +100,8 @@ VITALS = ("heart_rate", "systolic_bp", "diastolic_bp", "resp_rate", "spo2", "tem
 
 def hourly_vitals(spark: SparkSession, root: str) -> DataFrame:
     """The mean of each vital sign per stay and hour that has any."""
-    indexed = series.index_by_minute(current_observations(spark, root), read_table(spark, root, "admissions"))
+    current = observations.current_observations(read_table(spark, root, "observations"), observations.STAY_COLUMNS)
+    indexed = series.index_by_minute(current, read_table(spark, root, "admissions"))
     spec = read_table(spark, root, "variables").where(F.col("variable").isin(*VITALS))
     return series.hourly_means(history.of_variables(indexed, spec), VITALS)
 

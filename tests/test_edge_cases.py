@@ -326,6 +326,16 @@ def test_pieces_of_a_stay_are_dealt_to_many_tasks_after_a_join(spark):
     assert pieces.agg(F.sum("n_rows"), F.count("*")).first()[:] == (4000, 1200)
 
 
+def test_hours_of_a_stay_are_dealt_to_many_tasks_after_a_join(spark):
+    # Made-up rows of three stays, joined by stay without a broadcast.
+    rows = spark.range(3600).select((F.col("id") % 3).alias("stay_id"), F.col("id").cast("int").alias("minute"), F.lit("hr").alias("variable"), F.lit(1.0).alias("value"))
+    joined = rows.join(spark.createDataFrame([(0,), (1,), (2,)], "stay_id long").hint("merge"), "stay_id")
+    hourly = series.hourly_means(joined, ["hr"])
+    plan = hourly._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(stay_id#\d+L?, hour#\d+", plan)
+    assert hourly.agg(F.sum("hr"), F.count("*")).first()[:] == (180.0, 180)
+
+
 def test_keys_without_source_rows_stay_once_each(spark):
     # Made-up keys: matched, unmatched, repeated and null.
     keys = spark.createDataFrame([(1,), (2,), (2,), (3,), (None,)], "stay_id long")
