@@ -15,7 +15,7 @@ from lacuna.functions.keyed import gaussian, uniform
 from lacuna.functions.stats import moments, quantiles
 from lacuna.operators import assemble, baselines, bootstrap, measures, metrics, missing, modulated, network
 from lacuna.operators.clean import null_out_of_range
-from lacuna.operators.observations import current_observations
+from lacuna.operators.observations import STAY_COLUMNS, current_observations
 from lacuna.operators.quality import SIGNAL_SUFFIX, attach_quality
 from lacuna.operators.scaling import fit_by_split, fit_mean_std, params_dict
 from lacuna.operators.spec import read_spec
@@ -71,7 +71,7 @@ def build_stay_dataset(spark: SparkSession, root: str, path: str | None = None)
     spec = read_spec(read_table(spark, root, "variables"))
     obs_vars = [n for n, s in spec.items() if s.source_table == "observations"]
     drugs = {c.lower(): s.standard_unit for s in spec.values() if s.category == "medication" for c in s.codes}
-    current = current_observations(read_table(spark, root, "observations"))
+    current = current_observations(read_table(spark, root, "observations"), STAY_COLUMNS)
     long = assemble.apply_variable_spec(current, read_table(spark, root, "admissions"), spec)
     per_obs = long.repartition("stay_id", "obs_id").groupBy("stay_id").agg(
         *[F.avg(F.when(F.col("variable") == F.lit(n), F.col("value"))).alias(n) for n in obs_vars]
@@ -86,7 +86,8 @@ def build_stay_dataset(spark: SparkSession, root: str, path: str | None = None)
         .join(per_obs, "stay_id", "left")
         .join(per_drug, "stay_id", "left")
     )
-    stays = missing.flag_missing(stays, obs_vars)
+    # The fills are fitted in several passes over the stays; stored, these are assembled once.
+    stays = materialize(missing.flag_missing(stays, obs_vars))
     stays = missing.impute_by_spec(stays, spec, obs_vars)
     meta = {"variables": {n: spec[n].to_json() for n in obs_vars}, "drugs": drugs, "number_of_splits": 0}
     path = path or _new_dir(spark, "datasets")

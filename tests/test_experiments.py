@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from lacuna.plans import experiments, models
-from lacuna.session import shared_dir
+from lacuna.session import materialize, shared_dir
 
 
 def test_robustness_evaluation_structure(spark, data_dir):
@@ -49,6 +49,16 @@ def test_stay_dataset_has_one_row_per_stay(spark, data_dir):
     assert {"heart_rate", "heart_rate__missing", "saline_total"} <= set(out.columns)
 
 
+def test_stays_are_assembled_once(spark, data_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr(experiments, "materialize", lambda df: stored.append(materialize(df)) or stored[-1])
+    fitted = []
+    fill = experiments.missing.impute_by_spec
+    monkeypatch.setattr(experiments.missing, "impute_by_spec", lambda df, *rest: fitted.append(df) or fill(df, *rest))
+    experiments.build_stay_dataset(spark, f"{data_dir}/sf0.001")
+    assert len(stored) == 1 and fitted == stored
+
+
 def test_the_best_saved_epoch_scores_unseen_patients(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.1"
     found = experiments.select_and_test_modulated(spark, root, max_epochs=12, path=scratch).toPandas()
