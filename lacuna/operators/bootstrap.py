@@ -58,14 +58,15 @@ def _deal(rng: np.random.Generator, draws: int, weights: np.ndarray) -> np.ndarr
     return out
 
 
-#: Up to this many rows a score, drawing row by row is faster than drawing a count for each score.
+#: From this many scores on, with up to so many rows each, rows are drawn one by one, which is faster than a count for each score.
+MANY_SCORES = 10_000
 ROWS_PER_SCORE = 4
 
 
-def _dealer(weights: np.ndarray) -> Callable[[np.random.Generator, int], np.ndarray]:
+def _dealer(weights: np.ndarray, many: int = MANY_SCORES) -> Callable[[np.random.Generator, int], np.ndarray]:
     """``_deal`` for many calls with the same whole ``weights``."""
     rows = int(weights.sum())
-    if rows > ROWS_PER_SCORE * len(weights):
+    if len(weights) < many or rows > ROWS_PER_SCORE * len(weights):
         return lambda rng, draws: _deal(rng, draws, weights)
     places = np.repeat(np.arange(len(weights)), weights.astype(int))
     return lambda rng, draws: np.bincount(places[rng.integers(0, rows, draws)] if draws else places[:0], minlength=len(weights)).astype(float)

@@ -67,7 +67,7 @@ def test_few_rows_a_score_are_drawn_row_by_row():
         integers = np.random.default_rng(1).integers
 
     weights = np.array([1.0, 0.0, 3.0, 2.0])
-    deal = bootstrap._dealer(weights)
+    deal = bootstrap._dealer(weights, many=1)
     drawn = np.array([deal(NoCounts, 6) for _ in range(4000)])
     assert (drawn.sum(axis=1) == 6).all() and (drawn[:, 1] == 0).all()
     assert np.allclose(drawn.mean(axis=0), weights, atol=0.1)
