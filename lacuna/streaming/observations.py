@@ -135,10 +135,13 @@ def upsert_stream(stream: DataFrame, target: str, checkpoint: str, buckets: int
 
 
 def minute_series(stream: DataFrame, admissions: DataFrame) -> DataFrame:
-    """Minute-indexed rows of a stream of observations (stream-static join)."""
+    """Minute-indexed rows of a stream of observations (stream-static join).
+
+    Both sides are shuffled: a broadcast would take the admissions through the
+    Spark driver with every batch."""
     obs = stream.filter(F.col("stay_id").isNotNull() & ~is_missing(F.col("value")))
     return (
-        obs.join(admissions.select("stay_id", "admit_ts"), "stay_id")
+        obs.join(admissions.select("stay_id", "admit_ts").hint("merge"), "stay_id")
         .withColumn("minute", whole_minutes(F.col("admit_ts"), F.col("charted_ts")))
         .filter(F.col("minute") >= 0)
         .select("obs_id", "stay_id", "code", "minute", "value")

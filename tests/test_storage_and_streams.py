@@ -108,6 +108,13 @@ def test_waiting_files_join_the_admissions_once(spark, data_dir, scratch):
     assert [p["batchId"] for p in query.recentProgress if p["numInputRows"]] == [0]
 
 
+def test_minute_series_shuffles_the_admissions(spark, data_dir):
+    # A broadcast would take all of them through the Spark driver.
+    observations, admissions = (read_table(spark, f"{data_dir}/sf0.001", t) for t in ("observations", "admissions"))
+    plan = streams.minute_series(observations, admissions)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_load_table_reads_by_extension_with_nan_as_null(spark, scratch):
     # Made-up rows: a NaN cell, a null cell and a key written as text in JSON.
     df = spark.createDataFrame(
