@@ -105,21 +105,21 @@ def train_modulated_and_validate(spark: SparkSession, root: str, max_epochs: int
     epoch's validation predictions."""
     v = labelled_split(spark, root)
     rows, d = network_rows(spark, root, v, v.filter("is_train"))
-    rows = rows.withColumn("target", F.col("dementia").cast("double"))
+    # Counting, training and validation each read the rows; stored, these are prepared once.
+    rows = materialize(rows.select("visit_id", "x", "m", "label", "is_train", F.col("label").alias("target")))
     cfg = network.NetworkConfig(n_inputs=d, **PRESET)
     fit = modulated.FitConfig(rounds=max_epochs, local_epochs=1, rate=0.01, seed=MODEL_SEED, patience=patience)
     run = uuid.uuid4().hex
     base = _new_dir(spark, "runs")
     log, ckpt = f"{base}/predictions", f"{base}/checkpoints"
-    valid = rows.filter(~F.col("is_train")).cache()
+    valid = rows.filter(~F.col("is_train"))
     n_valid = valid.count()
     best = {"auc": None, "epoch": -1, "params": None, "bad": 0}
 
     def on_epoch(epoch: int, params: dict) -> bool:
         scored = modulated.score(valid, cfg, params, "visit_id", ["target"])
         log_predictions(scored, log, run, "modulated", 0, epoch)
-        spark.createDataFrame([(epoch, network.params_to_json(params), cfg.to_json())], "epoch int, params string, config string") \
-            .coalesce(1).write.mode("overwrite").json(f"{ckpt}/epoch={epoch}")
+        save_network(spark, f"{ckpt}/epoch={epoch}", cfg, params)
         logged = read_predictions(spark, log, "modulated", 0, epoch)
         auc = metrics.ranking_metrics(metrics.score_counts(logged, []), [], cut=False, max_group_rows=n_valid).first()["auroc"]
         if auc is not None and (best["auc"] is None or auc > best["auc"]):
@@ -130,22 +130,17 @@ def train_modulated_and_validate(spark: SparkSession, root: str, max_epochs: int
             best["bad"] += 1
         return best["bad"] > patience
 
-    try:
-        modulated.fit_network(rows.filter("is_train"), cfg, fit, "visit_id", on_epoch)
-        all_preds = read_predictions(spark, log)
-        summary = metrics.epoch_summary(all_preds)
-        summary.write.mode("overwrite").parquet(f"{base}/epoch_summary")
-        metrics.split_matrix(spark.read.parquet(f"{base}/epoch_summary"), [0]).write.mode("overwrite").parquet(f"{base}/split_matrix")
-    finally:
-        valid.unpersist()
+    modulated.fit_network(rows.filter("is_train"), cfg, fit, "visit_id", on_epoch)
+    metrics.epoch_summary(read_predictions(spark, log)).write.mode("overwrite").parquet(f"{base}/epoch_summary")
+    metrics.split_matrix(spark.read.parquet(f"{base}/epoch_summary"), [0]).write.mode("overwrite").parquet(f"{base}/split_matrix")
     best_rows = read_predictions(spark, log, "modulated", 0, best["epoch"])
     return best_rows.select("visit_id", "prediction", F.col("target").cast("int").alias("dementia"))
 
 
 def save_network(spark: SparkSession, path: str, cfg: network.NetworkConfig, params: dict) -> None:
     """Write a network, which is one small row, to ``path``."""
-    row = (network.params_to_json(params), cfg.to_json())
-    spark.createDataFrame([row], "params string, config string").coalesce(1).write.mode("overwrite").json(path)
+    row = [F.lit(network.params_to_json(params)).alias("params"), F.lit(cfg.to_json()).alias("config")]
+    spark.range(0, 1, 1, 1).select(*row).write.mode("overwrite").json(path)
 
 
 def load_network(spark: SparkSession, path: str) -> tuple[network.NetworkConfig, dict]:
@@ -185,9 +180,10 @@ def select_and_test_modulated(
         save_network(spark, f"{base}/networks/{epoch}", cfg, params)
         counts = metrics.score_counts(modulated.score(valid, cfg, params, "visit_id", ["label"]), [], "prediction", "label")
         found = metrics.ranking_metrics(counts, [], cut=False, max_group_rows=n_valid).first()
-        row = (epoch, found and found["auroc"], found and found["average_precision"])
-        spark.createDataFrame([row], "epoch int, auroc double, average_precision double").coalesce(1).write.mode("append").parquet(f"{base}/epochs")
-        history.append(-1.0 if row[1] is None else row[1])
+        auc, precision = (found["auroc"], found["average_precision"]) if found else (None, None)
+        row = [F.lit(epoch).alias("epoch"), F.lit(auc).cast("double").alias("auroc"), F.lit(precision).cast("double").alias("average_precision")]
+        spark.range(0, 1, 1, 1).select(*row).write.mode("append").parquet(f"{base}/epochs")
+        history.append(-1.0 if auc is None else auc)
         return len(history) - 1 - history.index(max(history)) > patience
 
     modulated.fit_network(rows.where("train_split_0"), cfg, fit, "visit_id", on_epoch)
@@ -216,6 +212,7 @@ def _fit_both(net_rows: DataFrame, base_rows: DataFrame, cfg, fit, key: str):
 def _fitted_models(spark, root):
     v = labelled_split(spark, root)
     rows, d = network_rows(spark, root, v, v.filter("is_train"))
+    rows = materialize(rows)
     cfg = network.NetworkConfig(n_inputs=d, **PRESET)
     fit = modulated.FitConfig(rounds=40, local_epochs=2, rate=0.01, seed=MODEL_SEED, patience=3)
     params, logistic = _fit_both(rows.filter("is_train"), v.filter("is_train"), cfg, fit, "visit_id")

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from lacuna.plans import experiments, models
@@ -41,6 +42,26 @@ def test_training_run_writes_logs_checkpoints_and_summaries(spark, data_dir):
     assert runs.filter("model = 'modulated'").count() >= 1
 
 
+class Trained(Exception):
+    """Ends a job where its training begins."""
+
+
+def _files_read_by_training(monkeypatch, place, name, job, *args) -> list[str]:
+    def fit(train, *rest, **options):
+        raise Trained(train.inputFiles())
+
+    monkeypatch.setattr(place, name, fit)
+    with pytest.raises(Trained) as begun:
+        job(*args)
+    return begun.value.args[0]
+
+
+@pytest.mark.parametrize("job", [experiments.train_modulated_and_validate, models.fit_modulated, models.score_modulated])
+def test_training_reads_stored_rows(spark, data_dir, monkeypatch, job):
+    # Read from the tables, they would be joined and scaled again for each pass.
+    assert _files_read_by_training(monkeypatch, experiments.modulated, "fit_network", job, spark, f"{data_dir}/sf0.001") == []
+
+
 def test_stay_dataset_has_one_row_per_stay(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     out = experiments.build_stay_dataset(spark, root)
