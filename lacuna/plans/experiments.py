@@ -324,6 +324,8 @@ def noise_robustness_evaluation(spark: SparkSession, root: str, replicates: int
         "row_key", FEATURES, params, {f: col(f + "_signal") for f in FEATURES}, ["scanner_code"], "dementia",
         keep=["visit_id", "level", "dementia", *FEATURES],
     )
+    # Both fits and both models read the noised visits several times; stored, these are noised once.
+    rows = materialize(rows)
     cfg = network.NetworkConfig(n_inputs=len(FEATURES) + 1, **PRESET)
     fit = modulated.FitConfig(rounds=40, local_epochs=2, rate=0.01, seed=MODEL_SEED, patience=3)
     train = rows.filter(F.col("level") < 0)

@@ -62,6 +62,11 @@ def test_training_reads_stored_rows(spark, data_dir, monkeypatch, job):
     assert _files_read_by_training(monkeypatch, experiments.modulated, "fit_network", job, spark, f"{data_dir}/sf0.001") == []
 
 
+def test_visits_are_noised_once(spark, data_dir, monkeypatch):
+    job = experiments.noise_robustness_evaluation
+    assert _files_read_by_training(monkeypatch, experiments, "_fit_both", job, spark, f"{data_dir}/sf0.001") == []
+
+
 def test_stay_dataset_has_one_row_per_stay(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     out = experiments.build_stay_dataset(spark, root)
